@@ -126,21 +126,24 @@ def gcj_to_wgs_exact(lng: Column, lat: Column, max_steps: int = 30, tolerance: f
     )
 
     def step(acc: Column, _i: Column) -> Column:
-        m_lng = (acc["lng_lo"] + acc["lng_hi"]) / F.lit(2.0)
-        m_lat = (acc["lat_lo"] + acc["lat_hi"]) / F.lit(2.0)
-        g = wgs_to_gcj(m_lng, m_lat)
-        d_lng = g["lng"] - lng
-        d_lat = g["lat"] - lat
-        ok = (F.abs(d_lng) < F.lit(tolerance)) & (F.abs(d_lat) < F.lit(tolerance))
-        moved = F.struct(
-            F.when(ok | (d_lng > 0), acc["lng_lo"]).otherwise(m_lng).alias("lng_lo"),
-            F.when(ok | ~(d_lng > 0), acc["lng_hi"]).otherwise(m_lng).alias("lng_hi"),
-            F.when(ok | (d_lat > 0), acc["lat_lo"]).otherwise(m_lat).alias("lat_lo"),
-            F.when(ok | ~(d_lat > 0), acc["lat_hi"]).otherwise(m_lat).alias("lat_hi"),
-            m_lng.alias("m_lng"), m_lat.alias("m_lat"),
-            (acc["steps"] + F.lit(1)).alias("steps"), ok.alias("done"),
-        )
-        return F.when(acc["done"], acc).otherwise(moved)
+        mid = F.struct(((acc["lng_lo"] + acc["lng_hi"]) / F.lit(2.0)).alias("lng"),
+                       ((acc["lat_lo"] + acc["lat_hi"]) / F.lit(2.0)).alias("lat"))
+
+        def at_mid(m: Column) -> Column:
+            def with_shift(g: Column) -> Column:
+                d_lng = g["lng"] - lng
+                d_lat = g["lat"] - lat
+                ok = (F.abs(d_lng) < F.lit(tolerance)) & (F.abs(d_lat) < F.lit(tolerance))
+                return F.struct(
+                    F.when(ok | (d_lng > 0), acc["lng_lo"]).otherwise(m["lng"]).alias("lng_lo"),
+                    F.when(ok | ~(d_lng > 0), acc["lng_hi"]).otherwise(m["lng"]).alias("lng_hi"),
+                    F.when(ok | (d_lat > 0), acc["lat_lo"]).otherwise(m["lat"]).alias("lat_lo"),
+                    F.when(ok | ~(d_lat > 0), acc["lat_hi"]).otherwise(m["lat"]).alias("lat_hi"),
+                    m["lng"].alias("m_lng"), m["lat"].alias("m_lat"),
+                    (acc["steps"] + F.lit(1)).alias("steps"), ok.alias("done"),
+                )
+            return _let(wgs_to_gcj(m["lng"], m["lat"]), with_shift)
+        return F.when(acc["done"], acc).otherwise(_let(mid, at_mid))
 
     res = F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), init, step)
     out = F.struct(res["m_lng"].alias("lng"), res["m_lat"].alias("lat"),
@@ -148,6 +151,11 @@ def gcj_to_wgs_exact(lng: Column, lat: Column, max_steps: int = 30, tolerance: f
     return F.when(lng.isNotNull() & lat.isNotNull(), out)
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate value once and pass it to body (a one-element transform)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def wgs_to_bd(lng: Column, lat: Column) -> Column:
     g = wgs_to_gcj(lng, lat)
     return gcj_to_bd(g["lng"], g["lat"])
@@ -170,3 +178,22 @@ def great_circle_distance(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Co
 def format_six_decimals(c: Column) -> Column:
     """Fixed six-decimal text, no grouping or exponent; NULL stays NULL."""
     return F.when(c.isNotNull(), F.format_string("%.6f", c))
+
+
+def convert_columns(df, lng: str, lat: str, stages, out_lng: str = "lng", out_lat: str = "lat"):
+    """Apply conversion stages one projection at a time.
+
+    Each stage's struct result is materialised as its own column before the
+    next stage reads it, so chained conversions do not nest whole formulas
+    inside each other; the optimiser keeps the projections apart because the
+    intermediate is referenced many times.
+    """
+    cur_lng, cur_lat = F.col(lng), F.col(lat)
+    tmp = []
+    for i, fn in enumerate(stages):
+        name = f"_datum_stage{i}"
+        df = df.withColumn(name, fn(cur_lng, cur_lat))
+        tmp.append(name)
+        cur_lng, cur_lat = F.col(name)["lng"], F.col(name)["lat"]
+    df = df.withColumn(out_lng, cur_lng).withColumn(out_lat, cur_lat)
+    return df.drop(*tmp)
