@@ -14,11 +14,12 @@ def work_dir(spark: SparkSession) -> str:
     every executor of a cluster can reach them.  The setting is read from the
     session; callers set it (for example in tests) only where it is unset.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; roadflow writes its tables under it")
+        # Unset: use a folder beside the session's table warehouse, the
+        # shared storage the session already writes tables to.
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadflow_work"
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
