@@ -31,7 +31,7 @@ BD_Z_FACTOR, BD_THETA_FACTOR = 2e-5, 3e-6
 
 EARTH_RADIUS_M = 6_371_000.0
 
-_PI = F.lit(math.pi)
+_PI_VALUE = math.pi
 
 
 def out_of_china(lng: Column, lat: Column) -> Column:
@@ -39,7 +39,7 @@ def out_of_china(lng: Column, lat: Column) -> Column:
 
 
 def _s(t: Column) -> Column:
-    return F.sin(_PI * t)
+    return F.sin(F.lit(_PI_VALUE) * t)
 
 
 def gcj_offset(lng: Column, lat: Column) -> Column:
@@ -93,8 +93,8 @@ def gcj_to_wgs(lng: Column, lat: Column) -> Column:
 
 def gcj_to_bd(lng: Column, lat: Column) -> Column:
     """struct<lng, lat>: GCJ-02 to BD-09."""
-    z = F.sqrt(lng * lng + lat * lat) + F.lit(BD_Z_FACTOR) * F.sin(_PI * lat)
-    theta = F.atan2(lat, lng) + F.lit(BD_THETA_FACTOR) * F.cos(_PI * lng)
+    z = F.sqrt(lng * lng + lat * lat) + F.lit(BD_Z_FACTOR) * F.sin(F.lit(_PI_VALUE) * lat)
+    theta = F.atan2(lat, lng) + F.lit(BD_THETA_FACTOR) * F.cos(F.lit(_PI_VALUE) * lng)
     return _guard(lng, lat, _point(z * F.cos(theta) + F.lit(BD_LNG_SHIFT), z * F.sin(theta) + F.lit(BD_LAT_SHIFT)))
 
 
@@ -102,8 +102,8 @@ def bd_to_gcj(lng: Column, lat: Column) -> Column:
     """struct<lng, lat>: approximate BD-09 to GCJ-02."""
     x = lng - F.lit(BD_LNG_SHIFT)
     y = lat - F.lit(BD_LAT_SHIFT)
-    z = F.sqrt(x * x + y * y) - F.lit(BD_Z_FACTOR) * F.sin(_PI * y)
-    theta = F.atan2(y, x) - F.lit(BD_THETA_FACTOR) * F.cos(_PI * x)
+    z = F.sqrt(x * x + y * y) - F.lit(BD_Z_FACTOR) * F.sin(F.lit(_PI_VALUE) * y)
+    theta = F.atan2(y, x) - F.lit(BD_THETA_FACTOR) * F.cos(F.lit(_PI_VALUE) * x)
     return _guard(lng, lat, _point(z * F.cos(theta), z * F.sin(theta)))
 
 

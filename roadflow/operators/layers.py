@@ -30,11 +30,12 @@ def road_lengths(roads: DataFrame, tm: TransverseMercator = CITY_GRID) -> DataFr
     return project_roads(roads, tm).select("road_id", geo.line_length(F.col("geometry")).alias("length_m"))
 
 
-def layer_bounds(roads: DataFrame, tm: TransverseMercator = CITY_GRID) -> DataFrame:
+def layer_bounds(roads: DataFrame, tm: TransverseMercator | None = CITY_GRID) -> DataFrame:
     """One row: the extent of all vertices in degrees and in projected metres."""
     v = roads.select(F.explode(geo.all_vertices(F.col("geometry"))).alias("v")).where(F.col("v").isNotNull())
     v = v.select(F.col("v.x").alias("lng"), F.col("v.y").alias("lat"))
-    v = v.withColumn("p", project_point(F.col("lng"), F.col("lat"), tm))
+    p = F.struct(F.col("lng").alias("x"), F.col("lat").alias("y")) if tm is None else project_point(F.col("lng"), F.col("lat"), tm)
+    v = v.withColumn("p", p)
     return v.agg(
         F.min("lng").alias("lng_min"), F.min("lat").alias("lat_min"),
         F.max("lng").alias("lng_max"), F.max("lat").alias("lat_max"),
@@ -62,7 +63,7 @@ class GridSpec:
 
 
 def road_grid_spec(roads: DataFrame, width: float = 1000.0, length: float = 1000.0,
-                   tm: TransverseMercator = CITY_GRID) -> GridSpec:
+                   tm: TransverseMercator | None = CITY_GRID) -> GridSpec:
     """Grid over the projected road extent; only the one-row extent reaches the driver."""
     b = layer_bounds(roads, tm).first()
     if b is None or b["x_min"] is None:

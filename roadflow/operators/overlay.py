@@ -82,7 +82,12 @@ def walk_cells(segs: DataFrame, x0: float, y0: float, w: float, h: float, reach:
     )
 
 
-def road_grid_shares(roads: DataFrame, spec: GridSpec, tm: TransverseMercator = CITY_GRID) -> DataFrame:
+def _projected(geometry: Column, tm: TransverseMercator | None) -> Column:
+    """Project WGS-84 geometry, or pass through geometry already in metres (tm=None)."""
+    return geometry if tm is None else project_line(geometry, tm)
+
+
+def road_grid_shares(roads: DataFrame, spec: GridSpec, tm: TransverseMercator | None = CITY_GRID) -> DataFrame:
     """How each road's length splits across grid cells.
 
     Cells are half-open [x0, x1) x [y0, y1), except that the last column and
@@ -90,7 +95,7 @@ def road_grid_shares(roads: DataFrame, spec: GridSpec, tm: TransverseMercator =
     the cell above or to the right.  Roads of zero length are left out.  One
     shuffle: the final ``groupBy(road_id, grid_id)``.
     """
-    proj = project_line(F.col("geometry"), tm)
+    proj = _projected(F.col("geometry"), tm)
     r = roads.select("road_id", proj.alias("geometry")).withColumn("road_len", geo.line_length(F.col("geometry")))
     r = r.where(F.col("road_len") > 0)
     segs = road_segments(r, keep=["road_len"]).where(F.col("seg_len") > 0)
@@ -181,7 +186,7 @@ def _crossing_params(edges: Column) -> Column:
 
 
 def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "region_id",
-                        bucket_m: float = 2000.0, tm: TransverseMercator = CITY_GRID) -> DataFrame:
+                        bucket_m: float = 2000.0, tm: TransverseMercator | None = CITY_GRID) -> DataFrame:
     """How each road's length splits across polygons (districts).
 
     A point is in a polygon layer row when it is inside any of its polygons by
@@ -192,7 +197,7 @@ def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "re
     pair is kept only in the bucket at the lower-left corner of the overlap of
     both bounding boxes, so no pair is evaluated twice.
     """
-    proj = project_line(F.col("geometry"), tm)
+    proj = _projected(F.col("geometry"), tm)
     r = roads.select("road_id", proj.alias("geometry")).withColumn("road_len", geo.line_length(F.col("geometry")))
     r = r.where(F.col("road_len") > 0)
     segs = road_segments(r, keep=["road_len"]).where(F.col("seg_len") > 0)
@@ -205,7 +210,8 @@ def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "re
     )
     segs = segs.withColumn("kx", F.explode(F.sequence("sbx0", "sbx1"))).withColumn("ky", F.explode(F.sequence("sby0", "sby1")))
 
-    pg = polygons.select(F.col(id_col).alias("pid"), project_polygons(F.col("geometry"), tm).alias("pgeom"))
+    pgeom = F.col("geometry") if tm is None else project_polygons(F.col("geometry"), tm)
+    pg = polygons.select(F.col(id_col).alias("pid"), pgeom.alias("pgeom"))
     pg = pg.select("pid", polygon_edges(F.col("pgeom")).alias("edges"))
     pg = pg.select(
         "pid", "edges",
