@@ -11,7 +11,7 @@ here is a nested loop and each stage is an ordinary shuffle or broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import geometry as geo
@@ -185,6 +185,16 @@ def _crossing_params(edges: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), inside)))
 
 
+#: Polygon layers with at most this many edges are broadcast to the segments.
+MAX_BROADCAST_EDGES = 2_000_000
+
+
+def _small_layer(edges: DataFrame) -> bool:
+    """Check the polygon layer's size (one small aggregation) before broadcasting it."""
+    n = edges.agg(F.sum(F.size("edges"))).first()[0]
+    return n is not None and n <= MAX_BROADCAST_EDGES
+
+
 def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "region_id",
                         bucket_m: float = 2000.0, tm: TransverseMercator | None = CITY_GRID) -> DataFrame:
     """How each road's length splits across polygons (districts).
@@ -195,7 +205,10 @@ def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "re
     outside all polygons is lost.  Candidate (segment, polygon) pairs come from
     a bucket equi-join: polygons emit the buckets of their bounding box, and a
     pair is kept only in the bucket at the lower-left corner of the overlap of
-    both bounding boxes, so no pair is evaluated twice.
+    both bounding boxes, so no pair is evaluated twice.  Each segment is cut at
+    the crossings of all its candidate polygons (one shuffle by segment, which
+    the per-piece owner resolution reuses); polygon edges are joined back by
+    broadcast when the layer's edge count is below a checked bound.
     """
     proj = _projected(F.col("geometry"), tm)
     r = roads.select("road_id", proj.alias("geometry")).withColumn("road_len", geo.line_length(F.col("geometry")))
@@ -230,43 +243,38 @@ def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "re
         & (F.least("ay", "by") <= F.col("py1")) & (F.greatest("ay", "by") >= F.col("py0"))
     )
 
-    ts = _crossing_params(F.col("edges"))
-    cand = cand.withColumn("ts", ts)
+    # Split each segment at the crossings of every candidate polygon, so all
+    # candidates see the same pieces; edges stay out of this shuffle.
+    seg_key = ["road_id", "part", "seg"]
+    cand = cand.select(*seg_key, "road_len", "ax", "ay", "bx", "by", "seg_len", "pid",
+                       _crossing_params(F.col("edges")).alias("ts"))
+    w = Window.partitionBy(*seg_key)
+    cand = cand.withColumn("ts", F.array_sort(F.array_distinct(F.flatten(F.collect_list("ts").over(w)))))
+    edges = pg.select("pid", "edges")
+    if _small_layer(edges):
+        edges = F.broadcast(edges)
+    cand = cand.join(edges, "pid")
     n = F.size("ts") - F.lit(1)
     intervals = F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: F.struct(F.element_at("ts", i).alias("t0"), F.element_at("ts", i + 1).alias("t1")),
     )
-    pieces = cand.select("road_id", "road_len", "part", "seg", "ax", "ay", "bx", "by", "seg_len", "pid", "edges",
+    pieces = cand.select(*seg_key, "road_len", "ax", "ay", "bx", "by", "seg_len", "pid", "edges",
                          F.explode(intervals).alias("iv"))
     tm_ = (F.col("iv.t0") + F.col("iv.t1")) / F.lit(2.0)
     mx = F.col("ax") + (F.col("bx") - F.col("ax")) * tm_
     my = F.col("ay") + (F.col("by") - F.col("ay")) * tm_
     pieces = pieces.select(
-        "road_id", "road_len", "pid", "edges",
+        *seg_key, "road_len", "pid", "edges", F.col("iv.t0").alias("t0"),
         mx.alias("mx"), my.alias("my"),
         ((F.col("iv.t1") - F.col("iv.t0")) * F.col("seg_len")).alias("piece"),
     ).where(F.col("piece") > 0)
-    pieces = pieces.withColumn("on_edge", _point_on_edges(F.col("mx"), F.col("my"), F.col("edges")))
-    pieces = pieces.where(F.col("on_edge") | _point_inside(F.col("mx"), F.col("my"), F.col("edges")))
-
-    # Border pieces go to the lowest id whose polygons hold the midpoint.
-    border = pieces.where("on_edge").select("road_id", "road_len", "pid", "mx", "my", "piece")
-    border = border.withColumn("kx", F.floor(F.col("mx") / b)).withColumn("ky", F.floor(F.col("my") / b))
-    others = pg_keys.select(F.col("pid").alias("other"), F.col("edges").alias("oedges"), "kx", "ky",
-                            "px0", "px1", "py0", "py1")
-    shadowed = border.join(others, ["kx", "ky"]).where(
-        (F.col("other") < F.col("pid")) & F.col("mx").between(F.col("px0"), F.col("px1"))
-        & F.col("my").between(F.col("py0"), F.col("py1"))
-        & (_point_on_edges(F.col("mx"), F.col("my"), F.col("oedges"))
-           | _point_inside(F.col("mx"), F.col("my"), F.col("oedges")))
-    ).select("road_id", "pid", "mx", "my").distinct()
-    border_kept = border.join(shadowed, ["road_id", "pid", "mx", "my"], "left_anti") \
-        .select("road_id", "road_len", "pid", "piece")
-    inner = pieces.where(~F.col("on_edge")).select("road_id", "road_len", "pid", "piece")
-
-    agg = inner.unionByName(border_kept).groupBy("road_id", "pid").agg(
-        F.sum("piece").alias("length_m"), F.max("road_len").alias("road_len"))
+    held = _point_on_edges(F.col("mx"), F.col("my"), F.col("edges")) | _point_inside(F.col("mx"), F.col("my"), F.col("edges"))
+    pieces = pieces.where(held)
+    # A piece held by several polygons (a shared border) goes to the lowest id.
+    owned = pieces.groupBy(*seg_key, "t0").agg(
+        F.min("pid").alias("pid"), F.first("piece").alias("piece"), F.first("road_len").alias("road_len"))
+    agg = owned.groupBy("road_id", "pid").agg(F.sum("piece").alias("length_m"), F.max("road_len").alias("road_len"))
     return agg.where(F.col("length_m") > 0).select(
         "road_id", F.col("pid").alias(id_col), "length_m", (F.col("length_m") / F.col("road_len")).alias("ratio"),
     )
