@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 _MANTISSA = float(1 << 53)
 
 
-def uniform(seed: int, cols: list[str]) -> Column:
-    """Deterministic uniform number in [0, 1) per row from the seed and key columns."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+def uniform(seed: int, cols: list[str], purpose: str = "") -> Column:
+    """Deterministic uniform number in [0, 1) per row from the seed and key columns.
+
+    ``purpose`` salts the hash so that, with one seed, a sample and a split
+    drawn from the same rows are independent of each other.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(purpose), *[F.col(c) for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_MANTISSA)
 
 
 def holdout_flag(seed: int, cols: list[str], share: float = 0.2) -> Column:
-    return uniform(seed, cols) < F.lit(share)
+    return uniform(seed, cols, "holdout") < F.lit(share)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> DataFrame:
@@ -33,7 +37,7 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> DataF
     total = df.count()
     if total <= n:
         return df
-    u = uniform(seed, key_cols)
+    u = uniform(seed, key_cols, "sample")
     p = n / total
     p_hi = min(1.0, p + 8.0 * math.sqrt(p * (1.0 - p) / total) + 16.0 / total)
     cand = df.withColumn("_u", u).where(F.col("_u") < F.lit(p_hi))
