@@ -119,7 +119,9 @@ def latest_interval_rows(counts: DataFrame) -> DataFrame:
 def camera_hourly_flow(counts: DataFrame) -> DataFrame:
     """Hourly counts per camera name and direction from the latest revision of each interval."""
     c = counts.withColumn("camera_name", clean_name(F.col("camera_name"))).where(F.col("camera_name").isNotNull())
-    c = latest_interval_rows(distinct_count_rows(c))
+    # Copies share their device and interval, so one exchange keyed by the
+    # interval serves both the duplicate removal and the latest-row choice.
+    c = latest_interval_rows(c.repartition("device_code", "analysis_time").dropDuplicates())
     c = c.where((F.col("small_plates") >= 0) & (F.col("large_plates") >= 0))
     c = c.withColumn("date", F.to_date("analysis_time")).withColumn("hour", F.hour("analysis_time"))
     g = c.groupBy("camera_name", "camera_direction", "date", "hour").agg(

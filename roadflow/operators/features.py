@@ -27,8 +27,9 @@ def encode_road_features(roads: DataFrame) -> DataFrame:
     )
 
 
-def minmax_scale(df: DataFrame, cols: tuple[str, ...] = SCALED_FEATURES, key: str = "road_id") -> DataFrame:
-    """(v - min) / (max - min) per column; a constant column gives 0."""
+def minmax_scale(df: DataFrame, cols: tuple[str, ...] = SCALED_FEATURES, key: str = "road_id",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """(v - min) / (max - min) per column; a constant column gives 0.  ``keep`` columns pass through."""
     stats = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
                    *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols]).first()
     out = []
@@ -38,7 +39,7 @@ def minmax_scale(df: DataFrame, cols: tuple[str, ...] = SCALED_FEATURES, key: st
             out.append(F.lit(0.0).alias(c))
         else:
             out.append(((F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)).alias(c))
-    return df.select(key, *out)
+    return df.select(key, *[F.col(k).alias(f"_keep_{k}") for k in keep], *out)
 
 
 def pca_axes(df: DataFrame, cols: tuple[str, ...], k: int = 2) -> tuple[np.ndarray, np.ndarray]:
@@ -70,9 +71,12 @@ def pca_axes(df: DataFrame, cols: tuple[str, ...], k: int = 2) -> tuple[np.ndarr
     return mu, axes
 
 
-def road_pca(roads: DataFrame, k: int = 2, prefix: str = "road") -> DataFrame:
-    """road_id and k principal components (road0, road1, ...) of the scaled features."""
-    scaled = minmax_scale(encode_road_features(roads))
+def road_pca(roads: DataFrame, k: int = 2, prefix: str = "road", keep: tuple[str, ...] = ()) -> DataFrame:
+    """road_id and k principal components (road0, road1, ...) of the scaled features.
+
+    ``keep`` names encoded columns (such as road_rank) carried through unscaled.
+    """
+    scaled = minmax_scale(encode_road_features(roads), keep=keep)
     mu, axes = pca_axes(scaled, SCALED_FEATURES, k)
     comps = []
     for a_idx, a in enumerate(axes):
@@ -80,11 +84,9 @@ def road_pca(roads: DataFrame, k: int = 2, prefix: str = "road") -> DataFrame:
         for c, m, w in zip(SCALED_FEATURES, mu, a):
             expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
         comps.append(expr.alias(f"{prefix}{a_idx}"))
-    return scaled.select("road_id", *comps)
+    return scaled.select("road_id", *[F.col(f"_keep_{c}").alias(c) for c in keep], *comps)
 
 
 def road_descriptors(roads: DataFrame) -> DataFrame:
     """road_id, road0, road1 and the non-feature road_rank carried beside them."""
-    pcs = road_pca(roads)
-    ranks = roads.select("road_id", road_rank(F.col("road_class")).alias("road_rank"))
-    return pcs.join(ranks, "road_id")
+    return road_pca(roads, keep=("road_rank",))

@@ -47,8 +47,28 @@ def clean_volume(vol: DataFrame) -> DataFrame:
 
 
 def joined_hours(cong: DataFrame, vol: DataFrame) -> DataFrame:
-    """Cleaned congestion and volume joined on the hourly key, with PCU."""
-    j = clean_congestion(cong).join(clean_volume(vol), HOUR_KEY)
+    """Cleaned congestion and volume joined on the hourly key, with PCU.
+
+    Both tables are tagged, stacked and shuffled once by road and date.  Inside
+    that partitioning the exact repeats of each table are removed, each hourly
+    key is resolved (largest valid level; exactly one complete volume row) and
+    keys present in both tables are kept, which is the inner join.  The
+    road-day fault rule that follows reuses the same partitioning, so the
+    whole training table costs one exchange of the raw rows.
+    """
+    c = cong.select(*HOUR_KEY, F.col("cong"), F.lit(None).cast("long").alias("small"),
+                    F.lit(None).cast("long").alias("large"), F.lit(0).alias("_src"))
+    v = vol.select(*HOUR_KEY, F.lit(None).cast("double").alias("cong"), "small", "large", F.lit(1).alias("_src"))
+    u = by_road_day(c.unionByName(v)).dropDuplicates()
+    is_c = (F.col("_src") == 0) & F.col("cong").isNotNull() & ~F.isnan("cong")
+    is_v = (F.col("_src") == 1) & F.col("small").isNotNull() & F.col("large").isNotNull()
+    g = u.groupBy(*HOUR_KEY).agg(
+        F.max(F.when(is_c, F.col("cong"))).alias("cong"),
+        F.count(F.when(is_v, F.lit(1))).alias("_nv"),
+        F.min(F.when(is_v, F.col("small"))).alias("small"),
+        F.min(F.when(is_v, F.col("large"))).alias("large"),
+    )
+    j = g.where(F.col("cong").isNotNull() & (F.col("_nv") == 1)).drop("_nv")
     return j.withColumn("pcu", pcu(F.col("small"), F.col("large")))
 
 

@@ -94,13 +94,18 @@ def faulty_road_days(spark: SparkSession, root: str) -> DataFrame:
     return traffic.faulty_road_days(cong, vol)
 
 
-def build_prediction_input(spark: SparkSession, root: str, training: DataFrame | None = None) -> DataFrame:
-    """Scoring input for every road and surviving day, written by month."""
+def build_prediction_input(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring input for every road and surviving day, written by month.
+
+    The training table is written first; its days are read back from it, so
+    the joins behind it run once.
+    """
     cong, vol, roads = _inputs(spark, root)
     desc = features.road_descriptors(roads)
-    t = training if training is not None else traffic.training_table(cong, vol, desc)
+    path = run_dir(spark, "prediction_input")
+    t = write_by_month(traffic.training_table(cong, vol, desc), f"{path}/training")
     p = traffic.prediction_input(cong, desc, t)
-    return write_by_month(p, f"{run_dir(spark, 'prediction_input')}/table")
+    return write_by_month(p, f"{path}/table")
 
 
 def refresh_training_months(spark: SparkSession, root: str, months: list[tuple[int, int]] | None = None,
