@@ -120,11 +120,22 @@ def name_rollup(spark: SparkSession, root: str) -> EmissionRollup:
 
 
 def grid_emission_year_total(spark: SparkSession, root: str) -> DataFrame:
-    """Tonnes of NOx a year per 1 km cell; also writes the WGS-84 cell layer."""
-    out = grid_rollup(spark, root).year_total()
+    """Tonnes of NOx a year per 1 km cell; also writes the WGS-84 cell layer.
+
+    The rollup is written once as a table and both the layer and the
+    returned rows are read from it.
+    """
+    out = _materialise(spark, grid_rollup(spark, root).year_total(), "grid_year_total")
+    write_grid_layer(spark, root, out, "grid_year_total_layer")
     return out
 
 
+def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_grid_layer(spark: SparkSession, root: str, rollup: DataFrame, name: str) -> str:
     roads = read_table(spark, root, "roads")
     cells = layers.cell_polygons(layers.grid_cells(spark, layers.road_grid_spec(roads)))
@@ -167,8 +178,11 @@ def _areas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_emission_year_density(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly tonnes per km² per district."""
-    return per_area(region_rollup(spark, root).year_total(), _areas(spark, root), "region_id", _T)
+    """Yearly tonnes per km² per district; also writes the WGS-84 district layer."""
+    out = per_area(region_rollup(spark, root).year_total(), _areas(spark, root), "region_id", _T)
+    out = _materialise(spark, out, "region_year_density")
+    write_region_layer(spark, root, out, "region_year_density_layer")
+    return out
 
 
 def region_emission_day_density(spark: SparkSession, root: str, day_factor: float = 365.0) -> DataFrame:
@@ -201,7 +215,9 @@ def road_name_emission_map(spark: SparkSession, root: str) -> DataFrame:
     """Yearly tonnes per street name with the dissolved geometry of its roads."""
     totals = name_rollup(spark, root).year_total()
     shapes = layers.dissolve_roads_by_name(read_table(spark, root, "roads")).select("road_name", "geometry")
-    return totals.join(shapes, "road_name").select("road_name", *_T, "geometry")
+    out = _materialise(spark, totals.join(shapes, "road_name").select("road_name", *_T, "geometry"), "road_name_year_total")
+    write_features(out, run_dir(spark, "road_name_year_total_layer"), geometry_type="MultiLineString")
+    return out
 
 
 def road_name_day_average(spark: SparkSession, root: str, day_factor: float = 365.0) -> DataFrame:
@@ -225,13 +241,15 @@ def export_emission_layers_geojson(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per written layer with its folder and feature count.
     """
-    grid = grid_emission_year_total(spark, root)
-    regions = region_emission_year_density(spark, root)
-    names = road_name_emission_map(spark, root)
-    out = []
-    out.append(("grid", write_grid_layer(spark, root, grid, "grid_year_total")))
-    out.append(("region", write_region_layer(spark, root, regions, "region_year_density")))
-    p = run_dir(spark, "road_name_year_total")
+    grid = _materialise(spark, grid_rollup(spark, root).year_total(), "grid_year_total")
+    regions = _materialise(spark, per_area(region_rollup(spark, root).year_total(), _areas(spark, root),
+                                           "region_id", _T), "region_year_density")
+    totals = name_rollup(spark, root).year_total()
+    shapes = layers.dissolve_roads_by_name(read_table(spark, root, "roads")).select("road_name", "geometry")
+    names = totals.join(shapes, "road_name").select("road_name", *_T, "geometry")
+    out = [("grid", write_grid_layer(spark, root, grid, "grid_year_total_layer")),
+           ("region", write_region_layer(spark, root, regions, "region_year_density_layer"))]
+    p = run_dir(spark, "road_name_year_total_layer")
     write_features(names, p, geometry_type="MultiLineString")
     out.append(("road_name", p))
     counts = [(layer, path, spark.read.text(path).count()) for layer, path in out]
