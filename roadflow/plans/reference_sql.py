@@ -129,3 +129,97 @@ SELECT year, month, day, date,
        CAST((day - 1 + isodow(date_trunc('month', date)) - 1) // 7 AS INTEGER) AS week_calendar
 FROM d WHERE date IS NOT NULL
 """
+
+_VALID_DATE = "CAST(try_strptime(printf('%04d-%02d-%02d', year, month, day), '%Y-%m-%d') AS DATE)"
+
+CAMERA_HOURLY_FLOW = f"""
+WITH c AS (SELECT DISTINCT workbook, sheet, row_no, device_code, trim(camera_name, {_PAD}) AS camera_name,
+                  camera_direction, analysis_time, small_plates, large_plates, other_plates, total_flow, loaded_at
+           FROM camera_counts WHERE camera_name IS NOT NULL AND trim(camera_name, {_PAD}) <> ''),
+l AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY device_code, analysis_time
+                                                  ORDER BY loaded_at DESC, workbook DESC, sheet DESC, row_no DESC) AS rn
+                     FROM c) WHERE rn = 1)
+SELECT camera_name, camera_direction, CAST(analysis_time AS DATE) AS date, CAST(hour(analysis_time) AS INTEGER) AS hour,
+       CAST(SUM(small_plates) AS BIGINT) AS small, CAST(SUM(large_plates) AS BIGINT) AS large,
+       CAST(SUM(COALESCE(other_plates, 0)) AS BIGINT) AS other,
+       CAST(SUM(small_plates) + 2 * SUM(large_plates) AS BIGINT) AS pcu,
+       COUNT(DISTINCT device_code) AS devices, COUNT(*) AS intervals
+FROM l WHERE small_plates >= 0 AND large_plates >= 0
+GROUP BY camera_name, camera_direction, CAST(analysis_time AS DATE), hour(analysis_time)
+"""
+
+_VALID_KEY = f"""month BETWEEN 1 AND 12 AND {_VALID_DATE} IS NOT NULL AND hour BETWEEN 0 AND 23
+  AND isodow({_VALID_DATE}) - 1 = weekday AND road_id IN (SELECT road_id FROM roads)"""
+
+INGEST_HOURLY_VOLUME = f"""
+SELECT road_id, year, month, day, weekday, hour, small, large, small + 2 * large AS pcu
+FROM (SELECT DISTINCT * FROM hourly_volume) WHERE {_VALID_KEY}
+"""
+
+INGEST_HOURLY_CONGESTION = f"""
+SELECT road_id, year, month, day, weekday, hour, MAX(cong) AS cong
+FROM (SELECT DISTINCT * FROM hourly_congestion)
+WHERE {_VALID_KEY} AND cong IS NOT NULL AND NOT isnan(cong) AND cong >= 1
+GROUP BY road_id, year, month, day, weekday, hour
+"""
+
+INGEST_ROAD_EMISSIONS = f"""
+WITH e AS (SELECT DISTINCT road_id, year, month, day, weekday, hour,
+                  NULLIF(trim(road_name, {_PAD}), '') AS road_name,
+                  CASE WHEN isnan(nox_small) THEN NULL ELSE nox_small END AS nox_small,
+                  CASE WHEN isnan(nox_large) THEN NULL ELSE nox_large END AS nox_large,
+                  CASE WHEN isnan(nox_total) THEN NULL ELSE nox_total END AS nox_total
+           FROM road_emissions)
+SELECT * FROM e WHERE {_VALID_KEY}
+"""
+
+ROAD_CLASS_MIX_PROFILE = """
+WITH v AS (SELECT DISTINCT * FROM hourly_volume WHERE small IS NOT NULL AND large IS NOT NULL),
+s AS (SELECT road_id, CAST(small AS DOUBLE) / (small + 2 * large) AS small_share FROM v WHERE small + 2 * large > 0),
+t AS (SELECT road_id, CASE road_class WHEN 'rd00' THEN '高速公路' WHEN 'rd01' THEN '国道' WHEN 'rd02' THEN '都市高速环线'
+                                      WHEN 'rd03' THEN '省道' WHEN 'rd04' THEN '县道' WHEN 'rd05' THEN '乡镇道路' ELSE '0' END
+             AS road_type FROM roads)
+SELECT road_type, AVG(small_share) AS small_share_mean, AVG(1 - small_share) AS large_share_mean, COUNT(*) AS rows
+FROM s JOIN t USING (road_id) GROUP BY road_type
+"""
+
+TRUTH_PREDICTION_FIT = """
+WITH v AS (SELECT DISTINCT * FROM hourly_volume WHERE small IS NOT NULL AND large IS NOT NULL),
+y AS (SELECT road_id, hour, CAST(small + 2 * large AS DOUBLE) AS y FROM v),
+p AS (SELECT road_id, hour, AVG(y) AS p FROM y GROUP BY road_id, hour)
+SELECT COUNT(*) AS rows, regr_slope(p, y) AS slope, regr_intercept(p, y) AS intercept
+FROM y JOIN p USING (road_id, hour)
+"""
+
+
+def _gcj_offset(lng: str, lat: str) -> tuple[str, str]:
+    x, y = f"({lng} - 105.0)", f"({lat} - 35.0)"
+    c = f"(20.0 * sin(pi() * 6.0 * {x}) + 20.0 * sin(pi() * 2.0 * {x}))"
+    north = (f"(-100.0 + 2.0 * {x} + 3.0 * {y} + 0.2 * {y} * {y} + 0.1 * {x} * {y} + 0.2 * sqrt(abs({x})) "
+             f"+ 2.0 / 3.0 * ({c} + 20.0 * sin(pi() * {y}) + 40.0 * sin(pi() * {y} / 3.0) "
+             f"+ 160.0 * sin(pi() * {y} / 12.0) + 320.0 * sin(pi() * {y} / 30.0)))")
+    east = (f"(300.0 + {x} + 2.0 * {y} + 0.1 * {x} * {x} + 0.1 * {x} * {y} + 0.1 * sqrt(abs({x})) "
+            f"+ 2.0 / 3.0 * ({c} + 20.0 * sin(pi() * {x}) + 40.0 * sin(pi() * {x} / 3.0) "
+            f"+ 150.0 * sin(pi() * {x} / 12.0) + 300.0 * sin(pi() * {x} / 30.0)))")
+    w = f"(1.0 - 0.00669342162296594323 * pow(sin(radians({lat})), 2))"
+    dlat = f"degrees({north} * pow({w}, 1.5) / (6378245.0 * (1.0 - 0.00669342162296594323)))"
+    dlng = f"degrees({east} * sqrt({w}) / (6378245.0 * cos(radians({lat}))))"
+    return dlng, dlat
+
+
+_OUTSIDE = "(lng NOT BETWEEN 72.004 AND 137.8347 OR lat NOT BETWEEN 0.8293 AND 55.8271)"
+_DLNG, _DLAT = _gcj_offset("lng", "lat")
+
+DATUM_WGS_TO_GCJ = f"""
+SELECT camera_id,
+       CASE WHEN {_OUTSIDE} THEN lng ELSE lng + {_DLNG} END AS lng,
+       CASE WHEN {_OUTSIDE} THEN lat ELSE lat + {_DLAT} END AS lat
+FROM camera_sites
+"""
+
+DATUM_GCJ_TO_WGS = f"""
+SELECT camera_id,
+       CASE WHEN {_OUTSIDE} THEN lng ELSE lng - {_DLNG} END AS lng,
+       CASE WHEN {_OUTSIDE} THEN lat ELSE lat - {_DLAT} END AS lat
+FROM camera_sites
+"""

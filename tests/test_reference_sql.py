@@ -5,9 +5,9 @@ import math
 import duckdb
 import pytest
 
-from roadflow.plans import ingest, reference_sql, traffic_tables
+from roadflow.plans import cameras, ingest, reference_sql, traffic_tables
 
-TABLES = ["roads", "hourly_volume", "hourly_congestion", "road_emissions", "camera_counts"]
+TABLES = ["roads", "hourly_volume", "hourly_congestion", "road_emissions", "camera_counts", "camera_sites"]
 
 CASES = {
     "HEAVY_VEHICLE_SHARE": traffic_tables.heavy_vehicle_share,
@@ -22,6 +22,14 @@ CASES = {
     "ENCODE_ROAD_FEATURES": traffic_tables.encode_road_features,
     "CAMERA_WORKBOOK_QUALITY": ingest.camera_workbook_quality,
     "CALENDAR_KEYS": traffic_tables.calendar_keys,
+    "CAMERA_HOURLY_FLOW": ingest.camera_hourly_flow,
+    "INGEST_HOURLY_VOLUME": ingest.ingest_hourly_volume,
+    "INGEST_HOURLY_CONGESTION": ingest.ingest_hourly_congestion,
+    "INGEST_ROAD_EMISSIONS": ingest.ingest_road_emissions,
+    "ROAD_CLASS_MIX_PROFILE": traffic_tables.road_class_mix_profile,
+    "TRUTH_PREDICTION_FIT": traffic_tables.truth_prediction_fit,
+    "DATUM_WGS_TO_GCJ": cameras.datum_wgs_to_gcj,
+    "DATUM_GCJ_TO_WGS": cameras.datum_gcj_to_wgs,
 }
 
 
