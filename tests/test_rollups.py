@@ -103,3 +103,19 @@ def test_top_cells(case):
     top = top_cells(case[3].year_total(), k=1).collect()
     assert [(r["rank"], r.grid_id) for r in top] == [(1, 2)]
     assert top[0].share == pytest.approx(0.07421667 / (0.05231667 + 0.07421667), rel=1e-6)
+
+
+def test_street_name_units(spark):
+    from roadflow.operators.rollups import EmissionRollup
+    from roadflow.sources.tables import SCHEMAS
+    # Road 1 is named by the file on one day and only by the layer on the other; road 2 has no name.
+    rows = [(1, 2021, 7, 1, 3, 7, " 甲路", 10.0, 5.0, 15.0), (1, 2021, 7, 2, 4, 7, None, 20.0, 5.0, 25.0),
+            (2, 2021, 7, 1, 3, 7, None, 1.0, 1.0, 2.0)]
+    facts = spark.createDataFrame(rows, SCHEMAS["road_emissions"])
+    names = spark.createDataFrame([(1, "甲路"), (2, None)], "road_id long, layer_name string")
+    from roadflow.functions.text import clean_name
+    f = facts.join(names, "road_id", "left").withColumn(
+        "road_name", F.coalesce(clean_name(F.col("road_name")), F.col("layer_name"))).where("road_name IS NOT NULL")
+    out = EmissionRollup(distinct_facts(f.drop("layer_name")), "road_name", ("road_name", "road_id")).year_total(factor=1.0)
+    got = {r.road_name: r.nox_total_t for r in out.collect()}
+    assert got == pytest.approx({"甲路": 20.0})

@@ -58,3 +58,18 @@ def test_pca_laws(spark):
     assert pcs.road0.var() >= pcs.road1.var()
     scaled = features.minmax_scale(features.encode_road_features(roads.join(extra, "road_id"))).toPandas()
     assert scaled.drop(columns="road_id").min().min() == 0.0 and scaled.drop(columns="road_id").max().max() == 1.0
+
+
+def test_refresh_training_months_is_idempotent(spark, sf0001, scratch):
+    from roadflow.plans import traffic_tables
+    keys = ["road_id", "year", "month", "day", "weekday", "hour"]
+    months = [(r.year, r.month) for r in spark.read.parquet(f"{sf0001}/hourly_volume.parquet")
+              .select("year", "month").distinct().collect()]
+    first, rest = months[:1], months[1:]
+    # A first run stops after one month; the rerun lists every month, the first one again.
+    traffic_tables.refresh_training_months(spark, sf0001, first, f"{scratch}/t")
+    got = traffic_tables.refresh_training_months(spark, sf0001, rest + first, f"{scratch}/t")
+    want = traffic_tables.training_rows(spark, sf0001)
+    g = sorted(tuple(r[k] for k in keys) for r in got.collect())
+    assert g == sorted(tuple(r[k] for k in keys) for r in want.collect())
+    assert len(g) == len(set(g))
