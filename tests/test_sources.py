@@ -46,3 +46,13 @@ def test_layer_projection_round_trip(spark, sf0001):
         for part_a, part_b in zip(r.geometry, r.b):
             for a, b in zip(part_a, part_b):
                 assert (b.x, b.y) == pytest.approx((a.x, a.y), abs=1e-9)
+
+
+def test_union_by_name_and_limit(spark):
+    from roadflow.operators.frames import limit_rows, union_by_name
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([(2, 5.0)], "k int, b double")
+    u = union_by_name([a, b])
+    assert sorted(tuple(r) for r in u.collect()) == [(1, "x", None), (2, None, 5.0)]
+    assert [r.k for r in limit_rows(u, 1, ["k"]).collect()] == [1]
+    assert limit_rows(u, None, ["k"]).count() == 2
