@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import WORKDAY
-from roadflow.functions.projection import unproject_line, unproject_polygons
+from roadflow.functions.projection import unproject_polygons
 from roadflow.functions.text import clean_name
 from roadflow.operators import layers, overlay
 from roadflow.operators.rollups import EmissionRollup, distinct_facts, per_area, top_cells, with_small_share

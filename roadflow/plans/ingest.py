@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import cleaning
+from roadflow.operators import cleaning, layers
 from roadflow.session import run_dir
 from roadflow.sources.tables import read_table
 from roadflow.sources.text_files import read_emission_csv
@@ -72,8 +72,7 @@ def approx_distinct_devices_per_camera(spark: SparkSession, root: str) -> DataFr
 
 def validate_road_layer(spark: SparkSession, root: str) -> DataFrame:
     """Per-road checks; invalid roads are also written to a quarantine."""
-    from roadflow.operators.layers import validate_road_layer as check
-    v = check(read_table(spark, root, "roads"))
+    v = layers.validate_road_layer(read_table(spark, root, "roads"))
     base = run_dir(spark, "road_layer")
     v.write.mode("overwrite").parquet(f"{base}/checked")
     v = spark.read.parquet(f"{base}/checked")
