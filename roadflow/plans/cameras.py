@@ -23,30 +23,37 @@ def _convert(spark: SparkSession, root: str, *stages) -> DataFrame:
 
 
 def datum_wgs_to_gcj(spark: SparkSession, root: str) -> DataFrame:
+    """Site positions shifted from WGS-84 to GCJ-02; NULL stays NULL, outside China unchanged."""
     return _convert(spark, root, datum.wgs_to_gcj)
 
 
 def datum_gcj_to_wgs(spark: SparkSession, root: str) -> DataFrame:
+    """Site positions taken as GCJ-02, less the offset evaluated at the GCJ point."""
     return _convert(spark, root, datum.gcj_to_wgs)
 
 
 def datum_gcj_to_bd(spark: SparkSession, root: str) -> DataFrame:
+    """Site positions taken as GCJ-02, converted to BD-09."""
     return _convert(spark, root, datum.gcj_to_bd)
 
 
 def datum_bd_to_gcj(spark: SparkSession, root: str) -> DataFrame:
+    """Site positions taken as BD-09, converted approximately to GCJ-02."""
     return _convert(spark, root, datum.bd_to_gcj)
 
 
 def datum_wgs_to_bd(spark: SparkSession, root: str) -> DataFrame:
+    """Site positions from WGS-84 to BD-09 in two stages, through GCJ-02."""
     return _convert(spark, root, datum.wgs_to_gcj, datum.gcj_to_bd)
 
 
 def datum_bd_to_wgs(spark: SparkSession, root: str) -> DataFrame:
+    """Site positions from BD-09 to WGS-84 in two approximate stages, as geocodes are converted."""
     return _convert(spark, root, datum.bd_to_gcj, datum.gcj_to_wgs)
 
 
 def datum_gcj_to_wgs_exact(spark: SparkSession, root: str) -> DataFrame:
+    """GCJ-02 site positions inverted to WGS-84 by bisection, with the step count and convergence flag."""
     s = read_table(spark, root, "camera_sites").select("camera_id", "lng", "lat")
     # The search result is materialised as one column before its fields are read.
     s = s.withColumn("_r", datum.gcj_to_wgs_exact(F.col("lng"), F.col("lat")))
@@ -55,6 +62,7 @@ def datum_gcj_to_wgs_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def format_site_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Six-decimal text of each site's longitude and latitude."""
     s = read_table(spark, root, "camera_sites")
     return s.select("camera_id", datum.format_six_decimals(F.col("lng")).alias("lng_text"),
                     datum.format_six_decimals(F.col("lat")).alias("lat_text"))
@@ -150,15 +158,18 @@ def geocode_displacement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def camera_direction_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Projected position and direction-shaped box (xmin, ymin, xmax, ymax) of every located site."""
     return cameras.direction_boxes(read_table(spark, root, "camera_sites"))
 
 
 def clip_roads_to_camera_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Length of each road inside each camera box, 0 for roads that only touch it."""
     boxes = cameras.direction_boxes(read_table(spark, root, "camera_sites"))
     return cameras.clip_roads_to_boxes(boxes, read_table(spark, root, "roads"))
 
 
 def roads_near_cameras(spark: SparkSession, root: str, radius: float = 100.0) -> DataFrame:
+    """Every road within the radius of each located site, with the planar distance."""
     boxes = cameras.direction_boxes(read_table(spark, root, "camera_sites")).select("camera_id", "x", "y")
     return cameras.roads_near_points(boxes, read_table(spark, root, "roads"), radius)
 

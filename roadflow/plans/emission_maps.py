@@ -88,6 +88,7 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_rollup(spark: SparkSession, root: str, width: float = 1000.0, length: float = 1000.0) -> EmissionRollup:
+    """Rollups of the deduplicated hourly emissions to grid cells, weighted by road length shares."""
     roads = read_table(spark, root, "roads")
     spec = layers.road_grid_spec(roads, width, length)
     weights = overlay.road_grid_shares(roads, spec)
@@ -95,6 +96,7 @@ def grid_rollup(spark: SparkSession, root: str, width: float = 1000.0, length: f
 
 
 def region_rollup(spark: SparkSession, root: str) -> EmissionRollup:
+    """Rollups of the deduplicated hourly emissions to districts, weighted by road length shares."""
     weights = road_region_shares(spark, root)
     return EmissionRollup(_facts(spark, root), "region_id", ("road_id",), weights)
 
@@ -113,6 +115,7 @@ def named_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_rollup(spark: SparkSession, root: str) -> EmissionRollup:
+    """Rollups of the named hourly emissions by street name, one unit per (name, road)."""
     return EmissionRollup(named_facts(spark, root), "road_name", ("road_name", "road_id"), None)
 
 
@@ -137,6 +140,7 @@ def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def write_grid_layer(spark: SparkSession, root: str, rollup: DataFrame, name: str) -> str:
+    """Write a per-cell table with WGS-84 cell polygons as GeoJSON; returns the folder."""
     roads = read_table(spark, root, "roads")
     cells = layers.cell_polygons(layers.grid_cells(spark, layers.road_grid_spec(roads)))
     cells = cells.select("grid_id", unproject_polygons(F.col("geometry")).alias("geometry"))
@@ -146,18 +150,22 @@ def write_grid_layer(spark: SparkSession, root: str, rollup: DataFrame, name: st
 
 
 def grid_emission_day_average(spark: SparkSession, root: str, day_factor: float = 365.0) -> DataFrame:
+    """Average daily NOx per cell for workdays and weekends, times day_factor / 1000."""
     return grid_rollup(spark, root).day_average(day_factor)
 
 
 def grid_emission_peak_hour_average(spark: SparkSession, root: str) -> DataFrame:
+    """Average NOx grams per peak hour per cell, for both peaks and both day types."""
     return grid_rollup(spark, root).peak_hour_average()
 
 
 def grid_emission_hourly_profile(spark: SparkSession, root: str, day_type: str = WORKDAY) -> DataFrame:
+    """Average NOx grams per hour of day per cell for one day type."""
     return grid_rollup(spark, root).hourly_profile(day_type)
 
 
 def grid_small_vehicle_share(spark: SparkSession, root: str, day_type: str = WORKDAY) -> DataFrame:
+    """The hourly cell profile with the small-vehicle share of NOx."""
     return with_small_share(grid_rollup(spark, root).hourly_profile(day_type))
 
 
@@ -186,22 +194,27 @@ def region_emission_year_density(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_emission_day_density(spark: SparkSession, root: str, day_factor: float = 365.0) -> DataFrame:
+    """Average daily NOx per km² per district for workdays and weekends."""
     return per_area(region_rollup(spark, root).day_average(day_factor), _areas(spark, root), "region_id", _KG)
 
 
 def region_emission_peak_hour_density(spark: SparkSession, root: str) -> DataFrame:
+    """Average peak-hour NOx grams per km² per district."""
     return per_area(region_rollup(spark, root).peak_hour_average(), _areas(spark, root), "region_id", _G)
 
 
 def region_emission_hourly_density(spark: SparkSession, root: str, day_type: str = WORKDAY) -> DataFrame:
+    """Average NOx grams per km² per hour of day per district for one day type."""
     return per_area(region_rollup(spark, root).hourly_profile(day_type), _areas(spark, root), "region_id", _G)
 
 
 def region_small_vehicle_share(spark: SparkSession, root: str, day_type: str = WORKDAY) -> DataFrame:
+    """The hourly district profile with the small-vehicle share of NOx."""
     return with_small_share(region_emission_hourly_density(spark, root, day_type))
 
 
 def write_region_layer(spark: SparkSession, root: str, rollup: DataFrame, name: str) -> str:
+    """Write a per-district table with its WGS-84 polygons as GeoJSON; returns the folder."""
     regions = read_table(spark, root, "regions").select("region_id", "geometry")
     path = run_dir(spark, name)
     write_features(rollup.join(regions, "region_id"), path, geometry_type="MultiPolygon")
@@ -221,18 +234,22 @@ def road_name_emission_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def road_name_day_average(spark: SparkSession, root: str, day_factor: float = 365.0) -> DataFrame:
+    """Average daily NOx per street name for workdays and weekends, times day_factor / 1000."""
     return name_rollup(spark, root).day_average(day_factor)
 
 
 def road_name_peak_hour_average(spark: SparkSession, root: str) -> DataFrame:
+    """Average peak-hour NOx grams per street name."""
     return name_rollup(spark, root).peak_hour_average()
 
 
 def road_name_hourly_profile(spark: SparkSession, root: str, day_type: str = WORKDAY) -> DataFrame:
+    """Average NOx grams per hour of day per street name for one day type."""
     return name_rollup(spark, root).hourly_profile(day_type)
 
 
 def road_name_small_vehicle_share(spark: SparkSession, root: str, day_type: str = WORKDAY) -> DataFrame:
+    """The hourly street-name profile with the small-vehicle share of NOx."""
     return with_small_share(name_rollup(spark, root).hourly_profile(day_type))
 
 

@@ -19,6 +19,7 @@ from roadflow.sources.text_files import read_emission_csv
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write partitioned by the given columns, replacing only the partitions present."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -32,11 +33,13 @@ def _publish(spark: SparkSession, name: str, clean: DataFrame, quarantine: DataF
 
 
 def ingest_hourly_volume(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Distinct hourly volume rows with valid keys and known roads, with PCU; the rest quarantined."""
     good, bad = cleaning.ingest_volume(read_table(spark, root, "hourly_volume"), read_table(spark, root, "roads"))
     return _publish(spark, "hourly_volume", good, bad, ["year", "month"], path)
 
 
 def ingest_hourly_congestion(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The largest valid congestion level per hourly key; invalid rows quarantined."""
     good, bad = cleaning.ingest_congestion(read_table(spark, root, "hourly_congestion"), read_table(spark, root, "roads"))
     return _publish(spark, "hourly_congestion", good, bad, ["year", "month"], path)
 
@@ -50,6 +53,7 @@ def ingest_road_emissions(spark: SparkSession, root: str, path: str | None = Non
 
 
 def ingest_camera_workbooks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Distinct workbook rows with trimmed names and valid counts, by month; the rest quarantined."""
     good, bad = cleaning.ingest_camera_counts(read_table(spark, root, "camera_counts"))
     part = good.withColumn("year", F.year("analysis_time")).withColumn("month", F.month("analysis_time"))
     base = path or run_dir(spark, "camera_counts")
@@ -59,14 +63,17 @@ def ingest_camera_workbooks(spark: SparkSession, root: str, path: str | None = N
 
 
 def camera_hourly_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts per camera name and direction from the latest revision of each interval."""
     return cleaning.camera_hourly_flow(read_table(spark, root, "camera_counts"))
 
 
 def camera_workbook_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per-workbook counts of repeats, missing names, bad counts, total mismatches and late rows."""
     return cleaning.workbook_quality(read_table(spark, root, "camera_counts"))
 
 
 def approx_distinct_devices_per_camera(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and approximate distinct device count per trimmed camera name."""
     return cleaning.distinct_devices_per_camera(read_table(spark, root, "camera_counts"))
 
 

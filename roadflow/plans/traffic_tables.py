@@ -35,18 +35,22 @@ def write_by_month(df: DataFrame, path: str) -> DataFrame:
 
 
 def encode_road_features(spark: SparkSession, root: str) -> DataFrame:
+    """Road class rank and numeric road features with missing values set to 0."""
     return features.encode_road_features(read_table(spark, root, "roads"))
 
 
 def road_feature_minmax(spark: SparkSession, root: str) -> DataFrame:
+    """The encoded road features scaled to 0..1 over all roads."""
     return features.minmax_scale(features.encode_road_features(read_table(spark, root, "roads")))
 
 
 def road_feature_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Two principal components (road0, road1) of the scaled road features per road."""
     return features.road_pca(read_table(spark, root, "roads"))
 
 
 def decode_road_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Road rank and its display label per road."""
     roads = read_table(spark, root, "roads")
     r = road_rank(F.col("road_class"))
     return roads.select("road_id", r.alias("road_rank"), road_type(r).alias("road_type"))
@@ -68,6 +72,7 @@ def calendar_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Day type and peak period of every distinct hourly emission key."""
     e = read_table(spark, root, "road_emissions").select(*traffic.HOUR_KEY).distinct()
     return e.select(*traffic.HOUR_KEY, day_type(F.col("weekday")).alias("day_type"), peak(F.col("hour")).alias("peak"))
 
@@ -76,6 +81,7 @@ def period_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The training table as a lazy plan (road descriptors, congestion, counts, calendar features)."""
     cong, vol, roads = _inputs(spark, root)
     return traffic.training_table(cong, vol, features.road_descriptors(roads))
 
@@ -90,6 +96,7 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def faulty_road_days(spark: SparkSession, root: str) -> DataFrame:
+    """Road-days with an hour of zero traffic while congestion shows slow traffic."""
     cong, vol, _ = _inputs(spark, root)
     return traffic.faulty_road_days(cong, vol)
 
@@ -144,21 +151,25 @@ def refresh_training_months(spark: SparkSession, root: str, months: list[tuple[i
 
 
 def vehicle_mix_labels(spark: SparkSession, root: str) -> DataFrame:
+    """PCU and small-vehicle share of every distinct observed row with a defined share."""
     return traffic.vehicle_mix_labels(read_table(spark, root, "hourly_volume"))
 
 
 def heavy_vehicle_share(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals of large and small vehicles and the large-vehicle share of the observed counts."""
     v = traffic.distinct_volume(read_table(spark, root, "hourly_volume"))
     return traffic.heavy_vehicle_share(v, ["year", "month"])
 
 
 def hourly_flow_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean small and large vehicle counts by hour of day over distinct rows."""
     v = traffic.distinct_volume(read_table(spark, root, "hourly_volume"))
     return v.groupBy("hour").agg(F.avg("small").alias("small_mean"), F.avg("large").alias("large_mean"),
                                  F.count("*").alias("rows"))
 
 
 def road_class_mix_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean small and large vehicle shares of PCU by road type."""
     v = traffic.positive_shares(read_table(spark, root, "hourly_volume"))
     j = v.join(traffic.road_types(read_table(spark, root, "roads")), "road_id")
     return j.groupBy("road_type").agg(F.avg("small_share").alias("small_share_mean"),
@@ -166,6 +177,7 @@ def road_class_mix_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekday_mix_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean small and large vehicle shares of PCU by weekday."""
     v = traffic.positive_shares(read_table(spark, root, "hourly_volume"))
     return v.groupBy("weekday").agg(F.avg("small_share").alias("small_share_mean"),
                                     F.avg("large_share").alias("large_share_mean"), F.count("*").alias("rows"))
@@ -191,10 +203,12 @@ def _stand_in_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regression_metrics_query(spark: SparkSession, root: str) -> DataFrame:
+    """MAPE, MSLE, RMSE and R² of stand-in road-hour mean predictions against observed PCU."""
     return regression_metrics(_stand_in_predictions(spark, root))
 
 
 def truth_prediction_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of the stand-in predictions on observed PCU."""
     return least_squares_line(_stand_in_predictions(spark, root))
 
 
@@ -210,6 +224,7 @@ def approx_hourly_pcu_quantiles(spark: SparkSession, root: str, accuracy: int =
 
 
 def congestion_data_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Road-days with fewer than 24 hours of valid congestion, with the count of missing hours."""
     cong = read_table(spark, root, "hourly_congestion")
     ok = F.col("cong").isNotNull() & ~F.isnan("cong") & F.col("hour").between(0, 23)
     g = traffic.by_road_day(cong).groupBy(*traffic.ROAD_DAY).agg(
@@ -218,6 +233,7 @@ def congestion_data_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def congestion_volume_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Mean PCU, rows and roads per road type and half-level congestion band."""
     t = training_rows(spark, root)
     t = t.withColumn("pcu", traffic.pcu(F.col("small"), F.col("large")))
     t = t.withColumn("cong_band", F.floor(F.col("cong") * 2) / F.lit(2.0))
@@ -240,11 +256,13 @@ def sampled_road_profiles(spark: SparkSession, root: str, k: int = 10, seed: int
 
 
 def holdout_split(spark: SparkSession, root: str, seed: int = 26, share: float = 0.2) -> DataFrame:
+    """The seeded, partition-independent hold-out flag of every training row."""
     t = training_rows(spark, root)
     return t.select(*traffic.HOUR_KEY, holdout_flag(seed, traffic.HOUR_KEY, share).alias("is_test"))
 
 
 def sample_training_rows(spark: SparkSession, root: str, n: int = 100_000, seed: int = 26) -> DataFrame:
+    """A seeded sample of exactly min(n, rows) congested training rows."""
     path = run_dir(spark, "training_sample_source")
     t = write_by_month(training_rows(spark, root), path)
     return sample_exact(t.where(F.col("cong") > 1), n, seed, traffic.HOUR_KEY)
