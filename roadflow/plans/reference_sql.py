@@ -223,3 +223,30 @@ SELECT camera_id,
        CASE WHEN {_OUTSIDE} THEN lat ELSE lat - {_DLAT} END AS lat
 FROM camera_sites
 """
+
+# Street-name rollups, written in the row-by-row order (units first, then names).
+_NAMED_FACTS = f"""
+WITH f AS (SELECT DISTINCT * FROM road_emissions),
+r AS (SELECT road_id, NULLIF(trim(road_name, {_PAD}), '') AS layer_name FROM roads),
+n AS (SELECT f.*, COALESCE(NULLIF(trim(f.road_name, {_PAD}), ''), r.layer_name) AS name
+      FROM f LEFT JOIN r USING (road_id))
+"""
+
+ROAD_NAME_DAY_AVERAGE = _NAMED_FACTS + """,
+d AS (SELECT name, road_id, year, month, day,
+             CASE WHEN weekday BETWEEN 0 AND 4 THEN '工作日' WHEN weekday BETWEEN 5 AND 6 THEN '双休日' END AS day_type,
+             SUM(COALESCE(nox_small, 0)) AS s, SUM(COALESCE(nox_large, 0)) AS l, SUM(COALESCE(nox_total, 0)) AS t
+      FROM n WHERE name IS NOT NULL GROUP BY ALL),
+u AS (SELECT name, road_id, day_type, AVG(s) AS s, AVG(l) AS l, AVG(t) AS t
+      FROM d WHERE day_type IS NOT NULL GROUP BY ALL)
+SELECT name AS road_name, day_type, SUM(s) * 365 / 1000 AS nox_small_kg, SUM(l) * 365 / 1000 AS nox_large_kg,
+       SUM(t) * 365 / 1000 AS nox_total_kg
+FROM u GROUP BY name, day_type
+"""
+
+ROAD_NAME_HOURLY_PROFILE = _NAMED_FACTS + """,
+u AS (SELECT name, road_id, hour, AVG(nox_small) AS s, AVG(nox_large) AS l, AVG(nox_total) AS t
+      FROM n WHERE name IS NOT NULL AND weekday BETWEEN 0 AND 4 GROUP BY ALL)
+SELECT name AS road_name, hour, SUM(s) AS nox_small_g, SUM(l) AS nox_large_g, SUM(t) AS nox_total_g
+FROM u GROUP BY name, hour
+"""

@@ -54,3 +54,19 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     df = CASES[name](spark, root)
     got = [tuple(r) for r in df.collect()]
     assert _rows(got) == _rows(expected)
+
+
+@pytest.mark.parametrize("name,job", [("ROAD_NAME_DAY_AVERAGE", "road_name_day_average"),
+                                      ("ROAD_NAME_HOURLY_PROFILE", "road_name_hourly_profile")])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_street_name_rollups_match_sql(spark, data_dir, name, job, scale):
+    from roadflow.plans import emission_maps
+    root = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    want = {tuple(r[:2]): r[2:] for r in con.execute(getattr(reference_sql, name)).fetchall()}
+    got = {tuple(r[:2]): tuple(r[2:]) for r in getattr(emission_maps, job)(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9), k
