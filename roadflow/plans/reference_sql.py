@@ -250,3 +250,30 @@ u AS (SELECT name, road_id, hour, AVG(nox_small) AS s, AVG(nox_large) AS l, AVG(
 SELECT name AS road_name, hour, SUM(s) AS nox_small_g, SUM(l) AS nox_large_g, SUM(t) AS nox_total_g
 FROM u GROUP BY name, hour
 """
+
+# Grid rollups in the row-by-row order: every hourly row is first scaled by the
+# road's share of each cell (a view named weights), then aggregated.
+_ALLOCATED = """
+WITH f AS (SELECT DISTINCT * FROM road_emissions),
+a AS (SELECT f.road_id, w.grid_id, f.year, f.month, f.day, f.weekday, f.hour,
+             f.nox_small * w.ratio AS s, f.nox_large * w.ratio AS l, f.nox_total * w.ratio AS t
+      FROM f JOIN weights w USING (road_id))
+"""
+
+GRID_YEAR_TOTAL_ALLOCATED = _ALLOCATED + """,
+d AS (SELECT road_id, grid_id, year, month, day, SUM(COALESCE(s, 0)) AS s, SUM(COALESCE(l, 0)) AS l,
+             SUM(COALESCE(t, 0)) AS t FROM a GROUP BY ALL),
+u AS (SELECT road_id, grid_id, AVG(s) AS s, AVG(l) AS l, AVG(t) AS t FROM d GROUP BY ALL)
+SELECT grid_id, SUM(s) * 365 / 1e6 AS nox_small_t, SUM(l) * 365 / 1e6 AS nox_large_t, SUM(t) * 365 / 1e6 AS nox_total_t
+FROM u GROUP BY grid_id
+"""
+
+GRID_PEAK_HOUR_ALLOCATED = _ALLOCATED + """,
+p AS (SELECT *, CASE WHEN weekday BETWEEN 0 AND 4 THEN '工作日' WHEN weekday BETWEEN 5 AND 6 THEN '双休日' END AS day_type,
+             CASE WHEN hour IN (7, 8, 9) THEN '早高峰' WHEN hour IN (17, 18, 19) THEN '晚高峰' END AS peak FROM a),
+h AS (SELECT road_id, grid_id, day_type, peak, hour, AVG(s) AS s, AVG(l) AS l, AVG(t) AS t
+      FROM p WHERE day_type IS NOT NULL AND peak IS NOT NULL GROUP BY ALL),
+u AS (SELECT road_id, grid_id, day_type, peak, AVG(s) AS s, AVG(l) AS l, AVG(t) AS t FROM h GROUP BY ALL)
+SELECT grid_id, day_type, peak, SUM(s) AS nox_small_g, SUM(l) AS nox_large_g, SUM(t) AS nox_total_g
+FROM u GROUP BY grid_id, day_type, peak
+"""

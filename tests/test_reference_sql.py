@@ -70,3 +70,22 @@ def test_street_name_rollups_match_sql(spark, data_dir, name, job, scale):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9), k
+
+
+@pytest.mark.parametrize("name,job,keys", [("GRID_YEAR_TOTAL_ALLOCATED", "year_total", 1),
+                                           ("GRID_PEAK_HOUR_ALLOCATED", "peak_hour_average", 3)])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_grid_rollups_match_row_by_row_allocation(spark, data_dir, name, job, keys, scale):
+    from roadflow.plans import emission_maps
+    root = f"{data_dir}/{scale}"
+    roll = emission_maps.grid_rollup(spark, root)
+    weights = roll.weights.toPandas()
+    con = duckdb.connect()
+    con.register("weights", weights)
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    want = {tuple(r[:keys]): r[keys:] for r in con.execute(getattr(reference_sql, name)).fetchall()}
+    got = {tuple(r[:keys]): tuple(r[keys:]) for r in getattr(roll, job)().collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
