@@ -89,3 +89,23 @@ def test_grid_rollups_match_row_by_row_allocation(spark, data_dir, name, job, ke
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_region_density_matches_row_by_row_allocation(spark, data_dir, scale):
+    from roadflow.operators import layers
+    from roadflow.plans import emission_maps
+    from roadflow.sources.tables import read_table
+    root = f"{data_dir}/{scale}"
+    roll = emission_maps.region_rollup(spark, root)
+    con = duckdb.connect()
+    con.register("weights", roll.weights.withColumnRenamed("region_id", "grid_id").toPandas())
+    areas = {r.region_id: r.area_km2 for r in layers.region_areas(read_table(spark, root, "regions")).collect()}
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    want = {r[0]: tuple(v / areas[r[0]] for v in r[1:]) for r in con.execute(reference_sql.GRID_YEAR_TOTAL_ALLOCATED).fetchall()}
+    got = {r.region_id: (r.nox_small_t, r.nox_large_t, r.nox_total_t)
+           for r in emission_maps.region_emission_year_density(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12), k
