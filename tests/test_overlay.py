@@ -127,3 +127,17 @@ def test_lengths_areas_and_validation(spark):
     from roadflow.functions.geometry import line_length
     lens = {r.road_id: r.l for r in roads.select("road_id", line_length(F.col("geometry")).alias("l")).collect()}
     assert lens[5] == pytest.approx(60 + math.hypot(10, 10)) and lens[6] == 0.0 and lens[8] == 0.0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_grid_shares_cover_every_road_on_the_tables(spark, data_dir, scale):
+    from roadflow.plans import emission_maps
+    root = f"{data_dir}/{scale}"
+    shares = emission_maps.road_grid_shares(spark, root)
+    sums = {r.road_id: r.s for r in shares.groupBy("road_id").agg(F.sum("ratio").alias("s")).collect()}
+    lengths = {r.road_id: r.length_m for r in emission_maps.road_lengths(spark, root).collect()}
+    assert {k for k, v in lengths.items() if v > 0} == set(sums)
+    assert all(abs(v - 1) < 1e-9 for v in sums.values())
+    regions = emission_maps.road_region_shares(spark, root)
+    rs = {r.road_id: r.s for r in regions.groupBy("road_id").agg(F.sum("ratio").alias("s")).collect()}
+    assert all(v <= 1 + 1e-9 for v in rs.values())
