@@ -62,3 +62,33 @@ def test_roads_near_points_against_brute_force(spark):
             if d <= 60.0:
                 want[(cid, rid)] = d
     assert got == pytest.approx(want)
+
+
+def test_bucket_join_finds_every_pair_on_the_tables(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from roadflow.functions.projection import project_line
+    from roadflow.sources.tables import read_table
+    roads = read_table(spark, sf001, "roads")
+    boxes = cameras.direction_boxes(read_table(spark, sf001, "camera_sites"))
+    got = {(r.camera_id, r.road_id): r.clipped_m for r in cameras.clip_roads_to_boxes(boxes, roads).collect()}
+    proj = roads.select("road_id", project_line(F.col("geometry")).alias("g")).collect()
+    want = {}
+    for b in boxes.collect():
+        for r in proj:
+            for part in r.g or []:
+                for a, c in zip(part[:-1], part[1:]):
+                    t0, t1 = 0.0, 1.0
+                    ok = True
+                    for p, d, lo, hi in ((a.x, c.x - a.x, b.xmin, b.xmax), (a.y, c.y - a.y, b.ymin, b.ymax)):
+                        if d == 0:
+                            ok = ok and lo <= p <= hi
+                        else:
+                            u, v = sorted(((lo - p) / d, (hi - p) / d))
+                            t0, t1 = max(t0, u), min(t1, v)
+                    if ok and t0 <= t1:
+                        key = (b.camera_id, r.road_id)
+                        want[key] = want.get(key, 0.0) + (t1 - t0) * ((c.x - a.x) ** 2 + (c.y - a.y) ** 2) ** 0.5
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-6), k
