@@ -92,3 +92,30 @@ def test_bucket_join_finds_every_pair_on_the_tables(spark, sf001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-6), k
+
+
+def test_proximity_finds_every_pair_on_the_tables(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from roadflow.functions.projection import project_line
+    from roadflow.plans import cameras as camera_jobs
+    from roadflow.sources.tables import read_table
+    got = {(r.camera_id, r.road_id): r.distance_m for r in camera_jobs.roads_near_cameras(spark, sf001).collect()}
+    boxes = cameras.direction_boxes(read_table(spark, sf001, "camera_sites")).collect()
+    proj = read_table(spark, sf001, "roads").select("road_id", project_line(F.col("geometry")).alias("g")).collect()
+    want = {}
+    for b in boxes:
+        for r in proj:
+            best = None
+            for part in r.g or []:
+                for a, c in zip(part[:-1], part[1:]):
+                    ex, ey = c.x - a.x, c.y - a.y
+                    l2 = ex * ex + ey * ey
+                    t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((b.x - a.x) * ex + (b.y - a.y) * ey) / l2))
+                    d = math.hypot(b.x - a.x - t * ex, b.y - a.y - t * ey)
+                    best = d if best is None else min(best, d)
+            if best is not None and best <= 100.0:
+                want[(b.camera_id, r.road_id)] = best
+    assert got == pytest.approx(want, abs=1e-6)
