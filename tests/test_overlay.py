@@ -141,3 +141,38 @@ def test_grid_shares_cover_every_road_on_the_tables(spark, data_dir, scale):
     regions = emission_maps.road_region_shares(spark, root)
     rs = {r.road_id: r.s for r in regions.groupBy("road_id").agg(F.sum("ratio").alias("s")).collect()}
     assert all(v <= 1 + 1e-9 for v in rs.values())
+
+
+def test_region_shares_match_sampling_on_the_tables(spark, sf0001):
+    from roadflow.functions.projection import project_line, project_polygons
+    from roadflow.plans import emission_maps
+    from roadflow.sources.tables import read_table
+    got = {(r.road_id, r.region_id): r.ratio for r in emission_maps.road_region_shares(spark, sf0001).collect()}
+    regions = read_table(spark, sf0001, "regions").select("region_id", project_polygons(F.col("geometry")).alias("g")).collect()
+    polys = sorted((r.region_id, [[[(v.x, v.y) for v in ring] for ring in poly] for poly in r.g]) for r in regions)
+
+    def inside(px, py, rings):
+        c = False
+        for ring in rings:
+            for (x0, y0), (x1, y1) in zip(ring[:-1], ring[1:]):
+                if (y0 > py) != (y1 > py) and px < x0 + (py - y0) * (x1 - x0) / (y1 - y0):
+                    c = not c
+        return c
+
+    want = {}
+    for r in read_table(spark, sf0001, "roads").select("road_id", project_line(F.col("geometry")).alias("g")).collect():
+        segs = [(a, c) for part in (r.g or []) for a, c in zip(part[:-1], part[1:])]
+        total = sum(((c.x - a.x) ** 2 + (c.y - a.y) ** 2) ** 0.5 for a, c in segs)
+        if total == 0:
+            continue
+        for a, c in segs:
+            seg = ((c.x - a.x) ** 2 + (c.y - a.y) ** 2) ** 0.5
+            n = max(1, int(seg / 5))
+            for k in range(n):
+                t = (k + 0.5) / n
+                px, py = a.x + t * (c.x - a.x), a.y + t * (c.y - a.y)
+                owner = next((rid for rid, pl in polys if any(inside(px, py, rings) for rings in pl)), None)
+                if owner:
+                    want[(r.road_id, owner)] = want.get((r.road_id, owner), 0.0) + seg / n / total
+    for k in set(got) | set(want):
+        assert got.get(k, 0.0) == pytest.approx(want.get(k, 0.0), abs=5e-3), k
