@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,14 +13,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or write intermediate tables place them here, so
-    every executor of a cluster can reach them.  The setting is read from the
-    session; callers set it (for example in tests) only where it is unset.
+    every executor of a cluster can reach them.  A local session, whose
+    executors share one machine, may leave the setting out and gets a new
+    temporary folder; on a cluster the setting is required.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        # Unset: use a folder beside the session's table warehouse, the
-        # shared storage the session already writes tables to.
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadflow_work"
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        d = tempfile.mkdtemp(prefix="roadflow-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
