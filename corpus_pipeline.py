@@ -13,29 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import contamination, language, mixing, near_duplicates, tokens
+from roadflow.llm.membership import not_listed
 from roadflow.llm.tables import written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set `lang` to the language found in the text; documents without one, or without an id, go."""
-    model = language.fit(docs, key=F.col("doc_id"))
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
-    found = found.groupBy(F.col("doc_id").alias("found_id")).agg(F.min("lang_pred").alias("found_lang"))
-    rows = docs.join(found, F.col("doc_id") == F.col("found_id"))
-    return rows.select(*[F.col("found_lang").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
+    """Set `lang` to the language found in the text; documents without one go."""
+    found = docs.withColumn("lang", language.identifier(spark, language.fit(docs, key=F.col("doc_id")))("text")["lang_pred"])
+    return found.where(F.col("lang") != language.UNDETERMINED).select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return not_listed(docs, written(gone, "near_duplicates"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = contamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    gone = written(found.select(F.col("doc_id").alias("gone_id")).distinct(), "contaminated")
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    return not_listed(docs, written(found.select("doc_id").distinct(), "contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

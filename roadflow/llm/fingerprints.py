@@ -64,20 +64,19 @@ def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     Null keys come last and equal keys follow `columns`.  These columns may not
     be null.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = df.agg(F.percentile_approx(key, [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
-    above = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast("array<bigint>"), lambda b: b >= F.col(key)))
-    ranged = df.withColumn("range", F.when(F.col(key).isNull(), len(bounds) + 1).otherwise(above))
-    order = [F.col(key).desc_nulls_last(), *columns]
-    tops = ranged.groupBy("range").agg(F.max(key).alias("top"))
-    by_range = Window.orderBy("range")  # one row per range
-    tops = tops.select(F.lead("range").over(by_range).alias("after"), F.first("range").over(by_range).alias("start"), F.col("range").alias("before"), "top")
-    tops = tops.select("before", F.coalesce("after", "start").alias("range"))
-    heads = ranged.join(ranged.groupBy("range").agg(F.max(key).alias("top")).withColumnRenamed("range", "top_range"),
-                        (F.col("range") == F.col("top_range")) & F.col(key).eqNullSafe(F.col("top")))
-    heads = heads.groupBy("range").agg(F.min(F.struct(*columns)).alias("head")).join(tops, "range").select(F.col("before").alias("range"), "head")
-    window = Window.partitionBy("range").orderBy(*order)
+    bounds = sorted(set(bounds))
+    above = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<bigint>"), lambda b: b >= F.col(key)))
+    place = F.when(F.col(key).isNull(), len(bounds) + 1).otherwise(above)
+    # The largest key of each range, at most n + 1 of them.
+    tops = df.select(key, place.alias("range")).groupBy("range").agg(F.max(key).alias("top")).orderBy("range").collect()
+    ranges = [r["range"] for r in tops]
+    before = F.create_map(*[F.lit(x) for pair in zip(ranges, ranges[-1:] + ranges[:-1]) for x in pair] or [F.lit(0), F.lit(0)])
+    heads = df.where(F.col(key).isin([r["top"] for r in tops if r["top"] is not None]) | F.col(key).isNull())
+    heads = heads.groupBy(place.alias("own")).agg(F.min(F.struct(*columns)).alias("head")).select(F.try_element_at(before, F.col("own")).alias("range"), "head")
+    ranged = df.withColumn("range", place)
+    window = Window.partitionBy("range").orderBy(F.col(key).desc_nulls_last(), *columns)
     led = ranged.withColumns({f"next_{c}": F.lead(c).over(window) for c in columns}).join(heads, "range")
     return led.withColumns({f"next_{c}": F.coalesce(f"next_{c}", f"head.{c}") for c in columns}).drop("range", "head")
 

@@ -13,7 +13,7 @@ a byte.  A piece end costs every language the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -151,38 +151,50 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: Column
     return LanguageModel(names, byte_codes, [parsing_table(byte_codes[samples[n]].tolist(), width) for n in names], width)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, `score` and `phrase_rate` to doc_id and the text: doc_id, lang_pred, score, phrase_rate.
+FOUND = "lang_pred string, score double, phrase_rate double"
+
+
+def identifier(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
+    """A function from texts to structs of lang_pred, score and phrase_rate.
 
     `score` is the winner's share of exp(-phrases) over all languages;
     `phrase_rate` is its number of phrases per byte.  A text that is null or
     has no letter is `und` with score 0, and so is every text if the model has
-    no language.  Equal counts go to the first language by name.  Repeated rows
-    are judged one by one; other columns are not read.
+    no language.  Equal counts go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(text: pa.Array) -> pa.Array:
         m = shared.value
-        for batch in batches:
-            for part in slices(batch, "text"):
-                data, offsets = fold(*utf8(part["text"]))
-                letters = np.concatenate([[0], np.cumsum(data != 32)])[offsets]
-                known = np.diff(letters) > 0
-                ascii_letters = np.concatenate([[0], np.cumsum((data != 32) & (data < 128))])[offsets]
-                for i in np.flatnonzero(known & (np.diff(ascii_letters) == 0)).tolist():  # other scripts, or only signs
-                    known[i] = any(map(str.isalpha, part["text"][i].as_py()))
-                n = m.phrases(data, offsets) if m.languages else np.zeros((len(known), 1))
-                known &= bool(m.languages)
-                best = n.argmin(axis=1)
-                score = 1 / np.exp(np.clip(n.min(axis=1)[:, None] - n, -700, 0)).sum(axis=1)
-                names = np.array([*m.languages, UNDETERMINED], dtype=object)
-                yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array(names[np.where(known, best, -1)], pa.string()), pa.array(np.where(known, score, 0.0)),
-                    pa.array(np.where(known, n.min(axis=1) / np.maximum(np.diff(offsets), 1), 1.0))],
-                    ["doc_id", "lang_pred", "score", "phrase_rate"])
-
-    return docs.select("doc_id", "text").mapInArrow(judge, "doc_id long, lang_pred string, score double, phrase_rate double")
+        names = np.array([*m.languages, UNDETERMINED], dtype=object)
+        out = []
+        for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text"):
+            data, offsets = fold(*utf8(part["text"]))
+            in_rows = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[offsets])
+            known = in_rows(data != 32) > 0
+            for i in np.flatnonzero(known & (in_rows((data != 32) & (data < 128)) == 0)).tolist():  # other scripts, or only signs
+                known[i] = any(map(str.isalpha, part["text"][i].as_py()))
+            known &= bool(m.languages)
+            n = m.phrases(data, offsets) if m.languages else np.zeros((len(known), 1))
+            score = 1 / np.exp(np.clip(n.min(axis=1)[:, None] - n, -700, 0)).sum(axis=1)
+            rate = n.min(axis=1) / np.maximum(np.diff(offsets), 1)
+            out.append(pa.StructArray.from_arrays(
+                [pa.array(names[np.where(known, n.argmin(axis=1), -1)], pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(np.where(known, rate, 1.0))],
+                ["lang_pred", "score", "phrase_rate"]))
+        kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("phrase_rate", pa.float64())])
+        return pa.concat_arrays(out) if out else pa.array([], kind)
+
+    # Declared as not repeatable, so that Spark evaluates it once however many of its fields are read.
+    return F.arrow_udf(judge, FOUND).asNondeterministic()
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of every text: doc_id, lang_pred, score, phrase_rate, as `identifier` gives them.
+
+    Repeated rows are judged one by one; an empty table gives an empty result.
+    Other columns are not read.
+    """
+    return docs.select("doc_id", identifier(docs.sparkSession, model)("text").alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

@@ -9,15 +9,15 @@ and four tenths of its words a second time, whole documents in a seeded order.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from roadflow.llm.tables import written
 from roadflow.llm.words import count_words
 
-#: Documents of a source are ordered by hash in this many steps, so that no task gets a whole source.
-HASH_STEPS = 4096
+#: Documents of a source are summed up in 4096 steps of their order, so that no task has to sort a whole source.
+STEP_BITS = 12
 #: A document is large if it holds more than one part in LARGE of its source.
 LARGE = 64
 
@@ -59,75 +59,92 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
     return s.select("source", "source_size", "weight", target.alias("target"))
 
 
+def _cut(rows: DataFrame, need: Column, before: Column | int = 0) -> DataFrame:
+    """Per source, the place of the last document taken once more, and the words that this adds to `before`.
+
+    Documents are taken in the order of their places while their middle lies below `need`.
+    """
+    order = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
+    reached = before + F.sum("size").over(order)
+    taken = rows.withColumn("need", need).withColumn("reached", reached).where(F.col("reached") - F.col("size") / 2 < F.col("need"))
+    return taken.groupBy("source").agg(F.max("place").alias("cut"), F.max("reached").alias("met"))
+
+
+def source_plan(sized: DataFrame, weights: list[float], share: float, max_epochs: float) -> DataFrame:
+    """What each source gives: source, source_size, target, whole, large_cut, small_cut.
+
+    `sized` has source, size and place.  Every document is taken `whole` times,
+    and once more if its place is up to the cut for its kind.
+    """
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    plan = water_fill(cyclic_weights(sources, weights), share, max_epochs).withColumn("whole", whole) \
+        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    plan = written(plan, "source_targets")
+    rows = _with(sized, plan)
+
+    large = rows.where(_is_large())  # fewer than LARGE documents of each source
+    of_source = F.sum("size").over(Window.partitionBy("source"))
+    large = _cut(large, F.col("rest") * of_source / F.col("source_size")).withColumnsRenamed({"cut": "large_cut", "met": "large_met"})
+    plan = written(_with(plan, large, how="left").withColumn("need", F.col("rest") - F.coalesce("large_met", F.lit(0))), "source_targets")
+
+    small = _with(sized, plan).where(~_is_large()).withColumn("step", F.shiftright("place", 64 - STEP_BITS))
+    steps = small.groupBy("source", "step", "need").agg(F.sum("size").alias("step_size"))
+    upto = F.sum("step_size").over(Window.partitionBy("source").orderBy("step"))
+    steps = steps.withColumn("before", upto - F.col("step_size")).where("before < need")
+    last = steps.groupBy("source").agg(F.max(F.struct("step", "before")).alias("at")) \
+        .select("source", F.col("at.step").alias("last_step"), F.col("at.before").alias("before"))
+    final = _cut(_with(small, last).where("step = last_step"), F.col("need"), F.col("before")).select("source", F.col("cut").alias("small_cut"))
+    # If the last step gives nothing, all steps before it still do.
+    start = last.select("source", (F.shiftleft("last_step", 64 - STEP_BITS) - 1).alias("step_start"))
+    plan = _with(_with(plan, final, how="left"), start, how="left")
+    return plan.select("source", "source_size", "target", "whole", "large_cut", F.coalesce("small_cut", "step_start").alias("small_cut"))
+
+
+def _is_large() -> Column:
+    return F.col("size") * LARGE > F.col("source_size")
+
+
+def _with(rows: DataFrame, more: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on source, null included."""
+    more = more.withColumnRenamed("source", "other_source")
+    return rows.join(more, F.col("source").eqNullSafe(F.col("other_source")), how).drop("other_source")
+
+
 def mix_sources(docs: DataFrame, weights: list[float], share: float, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies.
+    """Add to each document how often the mix takes it: mix.size, mix.source_size, mix.target, mix.copies.
 
     Sizes are words.  All documents of a source are taken floor(target /
     source size) times.  The rest of the target, a fraction of the source, is
     met by taking some whole documents once more, in the order of a seeded hash
     of their ids: first among the large ones, of which a source has fewer than
     LARGE, then among the others for what is still missing.  So a source misses
-    its target by less than a 1/LARGE of its size, and the choice depends on ids,
-    sizes, weights and seed alone.
+    its target by about a 1/LARGE of its size at most, and the choice depends on
+    ids, sizes, weights and seed alone.  As the order is that of a hash, one
+    value per source tells every document whether it is taken.
 
-    A null text has size 0; a null source is a source of its own; repeated rows
-    count as documents of their own.  An empty table gives an empty result.
-    Other columns are not read.
+    A null text has size 0; a null source is a source of its own; rows that
+    repeat a doc_id are taken together.  An empty table gives an empty result.
     """
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    sized = written(docs.select("doc_id", "source", n_words("text").alias("size"), place.alias("place")), "mix_sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = water_fill(cyclic_weights(sources, weights), share, max_epochs).withColumn("whole", whole) \
-        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    rows = _with(sized, targets).withColumn("step", F.pmod("place", F.lit(HASH_STEPS)))
-    is_large = F.col("size") * LARGE > F.col("source_size")
-
-    in_source = Window.partitionBy("source")
-    order = ["step", "place", "doc_id", "size"]
-    so_far = F.sum("size").over(in_source.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    part = F.col("rest") * F.sum("size").over(in_source) / F.col("source_size")
-    large = rows.where(is_large).withColumn("again", (so_far < part).cast("long"))
-    met = large.groupBy("source").agg(F.sum(F.col("size") * F.col("again")).alias("met"))
-
-    small = rows.where(~is_large)
-    steps = small.groupBy("source", "step").agg(F.sum("size").alias("step_size"))
-    before = in_source.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.select("source", "step", F.coalesce(F.sum("step_size").over(before), F.lit(0)).alias("before"))
-    small = _with(_with(small, steps, "step"), met, how="left")
-    in_step = Window.partitionBy("source", "step").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = F.col("before") + F.sum("size").over(in_step) - F.col("size") / 2
-    small = small.withColumn("again", (so_far < F.col("rest") - F.coalesce("met", F.lit(0))).cast("long"))
-
-    columns = ["doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("again")).alias("copies")]
-    return large.select(*columns).unionByName(small.select(*columns))
-
-
-def _with(rows: DataFrame, more: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join on source, null included, and the given keys."""
-    more = more.withColumnsRenamed({k: f"other_{k}" for k in ("source", *keys)})
-    on = F.col("source").eqNullSafe(F.col("other_source"))
-    for k in keys:
-        on &= F.col(k) == F.col(f"other_{k}")
-    return rows.join(more, on, how).drop(*[f"other_{k}" for k in ("source", *keys)])
+    place = F.xxhash64(F.lit(seed), docs["doc_id"])
+    sized = written(docs.select("source", n_words("text").alias("size"), place.alias("place")), "mix_sizes")
+    plan = written(source_plan(sized, weights, share, max_epochs), "source_plan")
+    plan = plan.select(F.struct(*plan.columns).alias("plan"))
+    again = F.when(F.col("mix_size") * LARGE > F.col("plan.source_size"), place <= F.col("plan.large_cut")).otherwise(place <= F.col("plan.small_cut"))
+    copies = F.col("plan.whole") + F.coalesce(again, F.lit(False)).cast("long")
+    mix = F.struct(F.col("mix_size").alias("size"), "plan.source_size", "plan.target", copies.alias("copies"))
+    rows = docs.withColumn("mix_size", n_words("text"))
+    return rows.join(plan, docs["source"].eqNullSafe(F.col("plan.source"))).select(*[docs[c] for c in docs.columns], mix.alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes its document; columns as in `docs`.
-
-    A doc_id that stands in several rows is taken as often as its most taken
-    row; rows without a doc_id are left out.
-    """
-    taken = mix_sources(docs, weights, share, max_epochs, seed).where("copies > 0 and doc_id is not null")
-    taken = taken.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").cast("int").alias("taken_copies"))
-    rows = docs.join(taken, docs["doc_id"] == taken["taken_id"])
-    columns = [docs[c] for c in docs.columns]
-    return rows.select(*columns, F.explode(F.sequence(F.lit(1), taken["taken_copies"])).alias("taken_copy")) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of `docs`, each as often as the mix takes its document; columns as in `docs`."""
+    rows = mix_sources(docs, weights, share, max_epochs, seed).where("mix.copies > 0")
+    return rows.withColumn("mix", F.explode(F.array_repeat("mix", F.col("mix.copies").cast("int")))).drop("mix")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents: weights 5, 2, 1 in turn, one and a half times all words, two epochs at most."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     return mix_sources(docs, [5, 2, 1], share=1.5, max_epochs=2).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.copies")
