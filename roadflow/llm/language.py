@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from roadflow.llm.words import slices, utf8
 
 #: Bytes of sample text over all languages and at most per language.  They bound the model's size in every task.
-SAMPLE_BYTES, LANGUAGE_BYTES = 1 << 18, 1 << 15
+SAMPLE_BYTES, LANGUAGE_BYTES = 1 << 17, 1 << 14
 #: Bytes taken from one sample document, so that the sample holds many documents.
 EXCERPT_BYTES = 512
 PIECE = 256
@@ -128,7 +128,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: Column
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.abs(F.xxhash64(key if key is not None else F.col(text))).alias("place"))
     rows = rows.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(SAMPLE_BYTES // 4096).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(SAMPLE_BYTES // 2048).collect()}
     if not counts:
         return LanguageModel([], np.zeros(256, np.uint8), [], 1)
     budget = min(LANGUAGE_BYTES, SAMPLE_BYTES // len(counts))

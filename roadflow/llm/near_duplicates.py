@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
+from roadflow.llm.membership import listed
 from roadflow.llm.tables import written
 from roadflow.llm.words import shingle_sets, slices
 
@@ -93,8 +94,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
                         linked.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
                     yield half.select(["u", "v"]).filter(pa.array(linked))
 
-    texts = docs.join(pairs.select(F.explode(F.array("u", "v")).alias("wanted")).distinct(), F.col("doc_id") == F.col("wanted"), "left_semi")
-    texts = written(texts.select("doc_id", "text"), "compared_texts")
+    wanted = written(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "compared_ids")
+    texts = written(listed(docs, wanted), "compared_texts")
     one = texts.select(F.col("doc_id").alias("u"), "text")
     two = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
     return pairs.select("u", "v").join(one, "u").join(two, "v").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")

@@ -25,6 +25,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -39,8 +40,8 @@ from roadflow.llm.words import slices
 from roadflow.session import run_dir
 
 BLOCK_IDS = 1 << 16
-#: Words whose ids a task keeps at hand.
-CACHED_WORDS = 200_000
+#: About how many words a process keeps at hand with their ids, the first that it meets.
+KNOWN_WORDS = 120_000
 
 BLOCKS = ("shard int, block int, start long, planes array<binary>, doc_ids array<long>, doc_starts array<long>, "
           "doc_parts array<long>, doc_places array<long>")
@@ -51,13 +52,14 @@ DIGESTS = "shard long, doc_place long, doc_id long, doc_start long, block long,
 class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
 
-    Such a tokenizer splits a text before it merges anything, and always
-    between a character that isn't white space and a single blank followed by
-    another such character.  Text cut there has the same ids as the whole, and
-    most pieces are words that came before.
+    Such a tokenizer splits a text before it merges anything: always before a
+    single blank between two characters that aren't white space, between a
+    letter and a sign or line end, and between a single line end and a letter.
+    Text cut there has the same ids as the whole, and most pieces came before.
     """
 
-    CUT = re.compile(r"(?<=\S) (?=\S)")
+    BLANK = re.compile(r"(?<=\S) (?=\S)")
+    SIGN = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?\n])|(?<=\S\n)(?=[A-Za-z])")
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -68,20 +70,33 @@ class WordwiseEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = []
+        known, cut, new = self.known, [], {}
         for text in texts:
-            pieces = self.CUT.split(text)
-            cut.append([pieces[0], *[" " + p for p in pieces[1:]]])
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        extra: dict[str, bytes] = {}  # whole lines and other long pieces are not kept
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        for at in range(0, len(new), 4096):
-            part = new[at : at + 4096]
+            first, *rest = self.BLANK.split(text)
+            pieces = []
+            for word in (first, *[" " + w for w in rest]):
+                if word in known:
+                    pieces.append(word)
+                else:
+                    parts = self.SIGN.split(word)
+                    pieces += parts
+                    new.update((p, b"") for p in parts if p not in known)
+            cut.append(pieces)
+        names = list(new)
+        for at in range(0, len(names), 4096):
+            part = names[at : at + 4096]
             for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                (known if len(piece) < 32 and len(known) <= 2 * CACHED_WORDS else extra)[piece] = np.array(code.ids, dtype="<u4").tobytes()
-        return [b"".join([known[p] if p in known else extra[p] for p in pieces]) for pieces in cut]
+                new[piece] = np.array(code.ids, dtype="<u4").tobytes()
+        out = [b"".join([known[p] if p in known else new[p] for p in pieces]) for pieces in cut]
+        if len(known) < KNOWN_WORDS:
+            known.update((p, ids) for p, ids in new.items() if len(p) < 24)
+        return out
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordwiseEncoder:
+    """One encoder for all tasks that a Python process works on."""
+    return WordwiseEncoder(tokenizer_json)
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -99,7 +114,7 @@ def unpack(planes: list[bytes]) -> np.ndarray:
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """The blocks of one shard, from its documents in order."""
-    encoder, end = WordwiseEncoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+    encoder, end = _encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
     shard = TaskContext.get().partitionId()
     held, start, block = bytearray(), 0, 0
     docs: list[list[int]] = []  # id, start, ids in the open block, place
