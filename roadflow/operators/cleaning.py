@@ -70,10 +70,10 @@ def ingest_congestion(cong: DataFrame, roads: DataFrame) -> tuple[DataFrame, Dat
 
 
 def ingest_emissions(em: DataFrame, roads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) emissions: names trimmed (empty to NULL), NaN to NULL, distinct rows."""
-    e = em.select(*HOUR_KEY, clean_name(F.col("road_name")).alias("road_name"),
+    """(clean, quarantine) emissions: distinct rows as delivered, then names trimmed (empty to NULL) and NaN to NULL."""
+    e = em.repartition("road_id", "year", "month", "day").dropDuplicates()
+    e = e.select(*HOUR_KEY, clean_name(F.col("road_name")).alias("road_name"),
                   *[nan_to_null(c).alias(c) for c in ("nox_small", "nox_large", "nox_total")])
-    e = e.repartition("road_id", "year", "month", "day").dropDuplicates()
     e, checks = hourly_key_checks(e, roads)
     good, bad = split_valid(e, checks)
     return good.drop("_known"), bad.drop("_known")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import date_from_parts, season, week_of_month
-from roadflow.functions.labels import road_rank, road_type
+from roadflow.functions.labels import direction_code, road_rank, road_type
 from roadflow.functions.text import clean_name
 
 HOUR_KEY = ["road_id", "year", "month", "day", "weekday", "hour"]
@@ -175,3 +175,21 @@ def road_types(roads: DataFrame) -> DataFrame:
 def road_display_names(roads: DataFrame) -> DataFrame:
     """Trimmed road name, 'NoName' when missing."""
     return roads.select("road_id", F.coalesce(clean_name(F.col("road_name")), F.lit("NoName")).alias("road_name"))
+
+
+def road_volume_from_cameras(flows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Hourly small and large vehicles per road from hourly camera flows.
+
+    A flow goes to the site (camera_id, camera_name, direction, road_id) with its
+    camera name and direction, the one with the lowest camera_id if there are
+    several.  Sites along one road count the same vehicles, so the road gets the
+    mean of its sites, rounded halves up.
+    """
+    sites = sites.groupBy(clean_name(F.col("camera_name")).alias("site_name"), direction_code(F.col("direction")).alias("site_way")) \
+        .agg(F.min(F.struct("camera_id", "road_id")).alias("site"))
+    matched = flows.join(sites, (F.col("camera_name") == F.col("site_name")) & direction_code(F.col("camera_direction")).eqNullSafe(F.col("site_way")))
+    by_site = matched.groupBy("site", "date", "hour").agg(F.sum("small").alias("small"), F.sum("large").alias("large"))
+    mean = lambda c: F.floor(F.sum(c) / F.count("*") + 0.5).cast("long").alias(c)
+    roads = by_site.groupBy(F.col("site.road_id").alias("road_id"), "date", "hour").agg(mean("small"), mean("large"), F.count("*").alias("sites"))
+    return roads.select("road_id", F.year("date").alias("year"), F.month("date").alias("month"), F.day("date").alias("day"),
+                        F.weekday("date").alias("weekday"), "hour", "small", "large", "sites")

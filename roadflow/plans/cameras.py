@@ -10,6 +10,9 @@ from roadflow.functions import datum
 from roadflow.functions.labels import road_rank, road_type
 from roadflow.functions.text import clean_name
 from roadflow.operators import cameras
+from roadflow.operators import traffic
+from roadflow.operators.cleaning import camera_hourly_flow
+from roadflow.plans.traffic_tables import write_by_month
 from roadflow.session import run_dir
 from roadflow.sources.geojson import write_features
 from roadflow.sources.tables import read_table
@@ -102,10 +105,11 @@ def geocode_addresses(addresses: DataFrame, replies: DataFrame, province: str =
     r = replies.select(clean_name(F.col("address")).alias("address"), "request_id", "requested_at", "status_code", "body")
     latest = r.where(F.col("address").isNotNull()).groupBy("address").agg(
         F.max_by(F.struct("status_code", "body"), F.struct("requested_at", "request_id")).alias("r"))
-    parsed = latest.select("address", F.col("r.status_code").alias("status_code"),
+    parsed = latest.select("address", F.col("r.status_code").alias("status_code"), F.col("r.body").alias("r_body"),
                            F.from_json(F.col("r.body"), _REPLY, {"mode": "PERMISSIVE"}).alias("j"))
     res = F.col("j.result")
-    ok = ((F.col("status_code") == 200) & (F.col("j.status") == 0) & res["location"]["lng"].isNotNull()
+    ends = F.regexp_replace(F.col("r_body"), r"\s+$", "").endswith("}")  # the parser itself ignores text after the reply
+    ok = ((F.col("status_code") == 200) & ends & (F.col("j.status") == 0) & res["location"]["lng"].isNotNull()
           & res["location"]["lat"].isNotNull() & res["precise"].isNotNull() & res["confidence"].isNotNull()
           & res["comprehension"].isNotNull() & res["level"].isNotNull())
     parsed = parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
@@ -138,9 +142,11 @@ def geocode_camera_names(spark: SparkSession, root: str) -> DataFrame:
     g = geocode_addresses(camera_addresses(read_table(spark, root, "camera_counts")),
                           read_table(spark, root, "geocode_replies"))
     path = run_dir(spark, "geocoded_cameras")
+    g.write.parquet(f"{path}/table")  # so that the counts are read once for the layer and the result
+    g = spark.read.parquet(f"{path}/table")
     pts = g.withColumn("geometry", F.when(F.col("lng_wgs").isNotNull(),
                                           F.struct(F.col("lng_wgs").alias("x"), F.col("lat_wgs").alias("y"))))
-    write_features(pts, path, geometry_type="Point")
+    write_features(pts, f"{path}/layer", geometry_type="Point")
     return g
 
 
@@ -185,6 +191,14 @@ def match_cameras_to_roads(spark: SparkSession, root: str) -> DataFrame:
     return m
 
 
+def camera_road_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly vehicle counts per road from camera counts and matched camera sites, written by month."""
+    sites = match_cameras_to_roads(spark, root).where(F.col("road_id").isNotNull()).select("camera_id", "road_id")
+    named = read_table(spark, root, "camera_sites").select("camera_id", "camera_name", "direction").join(sites, "camera_id")
+    volume = traffic.road_volume_from_cameras(camera_hourly_flow(read_table(spark, root, "camera_counts")), named)
+    return write_by_month(volume, f"{run_dir(spark, 'camera_road_volume')}/table")
+
+
 def camera_coverage_by_road_class(spark: SparkSession, root: str) -> DataFrame:
     """Share of roads of each type that carry at least one matched camera."""
     roads = read_table(spark, root, "roads")

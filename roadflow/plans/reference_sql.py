@@ -164,12 +164,12 @@ GROUP BY road_id, year, month, day, weekday, hour
 """
 
 INGEST_ROAD_EMISSIONS = f"""
-WITH e AS (SELECT DISTINCT road_id, year, month, day, weekday, hour,
+WITH e AS (SELECT road_id, year, month, day, weekday, hour,
                   NULLIF(trim(road_name, {_PAD}), '') AS road_name,
                   CASE WHEN isnan(nox_small) THEN NULL ELSE nox_small END AS nox_small,
                   CASE WHEN isnan(nox_large) THEN NULL ELSE nox_large END AS nox_large,
                   CASE WHEN isnan(nox_total) THEN NULL ELSE nox_total END AS nox_total
-           FROM road_emissions)
+           FROM (SELECT DISTINCT * FROM road_emissions))
 SELECT * FROM e WHERE {_VALID_KEY}
 """
 

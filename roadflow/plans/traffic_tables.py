@@ -7,6 +7,7 @@ cuts the lineage for the steps that follow.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,14 +117,16 @@ def build_prediction_input(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_training_months(spark: SparkSession, root: str, months: list[tuple[int, int]] | None = None,
-                            table_path: str | None = None) -> DataFrame:
+                            table_path: str | None = None, run_id: str | None = None) -> DataFrame:
     """Build the training table month by month into whole month partitions.
 
     Each month is computed from that month's rows only (the fault rule works
     within a month; road descriptors come from one fit over all roads) and
     written with dynamic partition overwrite, so its (year, month) partition
-    is replaced as a whole and no partial partition becomes visible.  A
-    completion record per month lets a restart skip months already done.
+    is replaced as a whole and no partial partition becomes visible.  A run
+    that was stopped goes on where it was if it is started again with the same
+    `run_id`; any other run replaces every month that it is given.  A month
+    that has no rows left is taken out of the result.
     """
     cong, vol, roads = _inputs(spark, root)
     if months is None:
@@ -132,8 +135,9 @@ def refresh_training_months(spark: SparkSession, root: str, months: list[tuple[i
     desc = features.road_descriptors(roads).persist()
     done_path = f"{path}/_done"
     try:
-        done = {(r["year"], r["month"]) for r in spark.read.parquet(done_path).collect()}
-    except Exception:
+        record = spark.read.parquet(done_path)
+        done = {(r["year"], r["month"]) for r in record.where(F.col("run_id") == run_id).collect()}
+    except AnalysisException:  # the first run finds no record
         done = set()
     for (y, m) in months:
         if (y, m) in done:
@@ -142,9 +146,13 @@ def refresh_training_months(spark: SparkSession, root: str, months: list[tuple[i
         t = traffic.training_table(cong.where(sel), vol.where(sel), desc)
         (t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(f"{path}/table"))
-        spark.createDataFrame([(y, m)], "year int, month int").write.mode("append").parquet(done_path)
+        filled = not vol.where(sel).isEmpty() and not t.isEmpty()
+        spark.createDataFrame([(run_id, y, m, filled)], "run_id string, year int, month int, filled boolean") \
+            .withColumn("at", F.current_timestamp()).write.mode("append").parquet(done_path)
     desc.unpersist()
-    return spark.read.parquet(f"{path}/table").select(*traffic.TRAINING_COLUMNS)
+    last = spark.read.parquet(done_path).groupBy("year", "month").agg(F.max_by("filled", "at").alias("filled"))
+    table = spark.read.parquet(f"{path}/table")
+    return table.join(last.where("not filled"), ["year", "month"], "left_anti").select(*traffic.TRAINING_COLUMNS)
 
 
 # --- volume reports ----------------------------------------------------------

@@ -12,8 +12,8 @@ EMISSION_CSV_COLUMNS = ["road_id", "year", "month", "day", "weekday", "hour", "r
 
 
 def read_csv_table(spark: SparkSession, paths: list[str] | str, name: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read CSV files with a header under a table's declared schema."""
-    return (spark.read.schema(SCHEMAS[name]).option("header", "true").option("encoding", encoding)
+    """Read CSV files under a table's declared schema; a header with other columns, or another order, is an error."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", "true").option("enforceSchema", "false").option("encoding", encoding)
             .option("mode", "PERMISSIVE").csv(paths))
 
 

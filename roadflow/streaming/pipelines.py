@@ -19,10 +19,12 @@ from roadflow.functions.text import trim_name
 from roadflow.sources.tables import SCHEMAS
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table from a folder, oldest first."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of one table from a folder, oldest first, all waiting ones at once unless a number is given."""
+    stream = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(folder)
 
 
 def upsert_sink(path: str) -> Callable[[DataFrame, int], None]:
@@ -76,7 +78,9 @@ def late_row_updates(counts: DataFrame, late_days: int = 7) -> DataFrame:
     """
     d = counts.dropDuplicates(["workbook", "sheet", "row_no"])
     late = d.where(F.col("loaded_at") > F.col("analysis_time") + F.expr(f"INTERVAL {late_days} DAYS"))
-    delay_h = (F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("analysis_time").cast("timestamp"))) / F.lit(3.6e9)
+    # The difference of two local times is an interval that no clock change shortens.
+    delay = {p: F.extract(F.lit(p), F.col("loaded_at") - F.col("analysis_time")).cast("double") for p in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    delay_h = delay["DAY"] * 24 + delay["HOUR"] + delay["MINUTE"] / 60 + delay["SECOND"] / 3600
     g = late.withColumn("date", F.to_date("analysis_time")).groupBy("device_code", "date").agg(
         F.count("*").alias("late_rows"), F.min("loaded_at").alias("first_loaded"),
         F.max(delay_h).alias("max_delay_hours"))

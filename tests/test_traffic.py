@@ -60,6 +60,28 @@ def test_pca_laws(spark):
     assert scaled.drop(columns="road_id").min().min() == 0.0 and scaled.drop(columns="road_id").max().max() == 1.0
 
 
+def test_refresh_replaces_corrected_and_emptied_months(spark, sf0001, scratch):
+    from roadflow.plans import traffic_tables
+    for t in ("roads", "hourly_congestion"):
+        spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{scratch}/{t}.parquet")
+    volume = spark.read.parquet(f"{sf0001}/hourly_volume.parquet")
+    volume.write.parquet(f"{scratch}/hourly_volume.parquet")
+    total = lambda df: {r[0]: r[1] for r in df.groupBy("month").sum("small").collect()}
+    months = [(r.year, r.month) for r in volume.select("year", "month").distinct().collect()]
+    before = total(traffic_tables.refresh_training_months(spark, scratch, months, f"{scratch}/t"))
+    volume.where("month <> 9").withColumn("small", F.col("small") * 10).write.mode("overwrite").parquet(f"{scratch}/hourly_volume.parquet")
+    after = total(traffic_tables.refresh_training_months(spark, scratch, months, f"{scratch}/t"))
+    assert 9 in before and after == {m: 10 * n for m, n in before.items() if m != 9}
+
+
+def test_camera_flows_become_road_volume(spark):
+    from roadflow.operators.traffic import road_volume_from_cameras
+    flows = spark.createDataFrame([("a", "南北", "2021-03-01", 8, 10, 2), ("b", None, "2021-03-01", 8, 5, 1), ("b", "EW", "2021-03-01", 8, 99, 9)],
+                                  "camera_name string, camera_direction string, date string, hour int, small long, large long").withColumn("date", F.col("date").cast("date"))
+    sites = spark.createDataFrame([(1, " a", "NS", 7), (2, "a", "南北", 8), (3, "b", None, 7)], "camera_id long, camera_name string, direction string, road_id long")
+    assert [tuple(r) for r in road_volume_from_cameras(flows, sites).collect()] == [(7, 2021, 3, 1, 0, 8, 8, 2, 2)]
+
+
 def test_refresh_training_months_is_idempotent(spark, sf0001, scratch):
     from roadflow.plans import traffic_tables
     keys = ["road_id", "year", "month", "day", "weekday", "hour"]
