@@ -32,9 +32,9 @@ def _marked(ids: DataFrame) -> Column:
     return F.arrow_udf(test, BooleanType())(F.bitmap_bucket_number(place), F.bitmap_bit_position(place))
 
 
-def listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is among `ids` (column doc_id)."""
-    return docs.where(_marked(ids)).join(ids.select(F.col("doc_id").alias("listed_id")), F.col("doc_id") == F.col("listed_id"), "left_semi")
+def maybe_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is among `ids` (column doc_id), and a few others: a filter ahead of a join."""
+    return docs.where(_marked(ids))
 
 
 def not_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:

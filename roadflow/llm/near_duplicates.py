@@ -6,30 +6,34 @@ minhashes make 64 tables of four rows.  Two documents that share the fraction s
 of their shingles meet in some table with probability
 (1 - (1 - s^2)^8)^2, which is 0.9994 at s = 0.8.
 
-Documents with equal shingle sets are first merged into one.  Within a table
-key, documents are compared not with each other but with a few central ones:
-those that have most company over all their keys, which near copies of one
-original are most alike to.  Each comparison counts the shingles of both whole
-texts, and links join documents into groups.
+Documents with equal shingle sets are first merged into one.  Then each
+document is compared with the one central document that it shares most keys
+with, which joins nearly all copies of one original into a group.  After that
+only documents of different groups that still share a key are compared, each
+pair of them.  Every comparison counts the shingles of both whole texts.
+
+A key that many unlike documents share, say for a common passage, is split by
+further bands until few pairs are left, so no key is compared all against all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
-from roadflow.llm.membership import listed
+from roadflow.llm.membership import maybe_listed
 from roadflow.llm.tables import written
 from roadflow.llm.words import shingle_sets, slices
 
 BANDS, BAND_ROWS = 8, 2
-#: Central documents per table key that the others are compared with.
-CENTRES = 4
+#: A key is split further if more documents than this lie outside its largest group, at most SPLITS times.
+OUTSIDE, SPLITS = 32, 3
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -61,21 +65,60 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURES)
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (u, v) to compare, from distinct sets with columns doc_id, n and bands."""
+def table_members(sets: DataFrame) -> DataFrame:
+    """The table keys that several sets (doc_id, n, bands) share: key, place, doc_id, n, company.
+
+    `place` tells which two bands the key is made of.
+    """
     i = lambda k: F.transform(F.slice("bands", k, BANDS), lambda x, n: F.struct(n.alias("n"), x.alias("x")))
     keys = F.flatten(F.transform(i(1), lambda a: F.transform(i(BANDS + 1), lambda b: F.xxhash64(a, b))))
-    rows = sets.select("doc_id", "n", F.explode(keys).alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("company")).where("company > 1")
-    members = written(rows.join(shared, "key"), "table_members")
+    rows = sets.select("doc_id", "n", F.posexplode(keys).alias("place", "key"))
+    return rows.join(rows.groupBy("key").agg(F.count("*").alias("company")).where("company > 1"), "key")
+
+
+def central_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Each document with the central one that it shares most keys with: u, v.
+
+    The centre of a key is the document with most company over all its keys.
+    """
     rank = members.groupBy("doc_id").agg(F.sum("company").alias("rank"))
-    members = members.join(rank, "doc_id")
-    centre = [F.max(F.when(F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES)) == k, F.struct("rank", "doc_id", "n"))).alias(f"c{k}") for k in range(CENTRES)]
-    centres = members.groupBy("key").agg(*centre).select("key", F.explode(F.array(*[f"c{k}" for k in range(CENTRES)])).alias("c")).where("c is not null")
-    pairs = members.join(centres, "key").where("doc_id <> c.doc_id") \
-        .select(F.greatest("doc_id", "c.doc_id").alias("u"), F.least("doc_id", "c.doc_id").alias("v"),
-                F.least("n", "c.n").alias("least"), F.greatest("n", "c.n").alias("most"))
-    return pairs.distinct()
+    centres = members.join(rank, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id", "n")).alias("c"))
+    near = members.join(centres, "key").where("doc_id <> c.doc_id").where(_sizes_allow(F.col("n"), F.col("c.n"), percent))
+    shared = near.groupBy("doc_id", "c").agg(F.count("*").alias("keys"))
+    return shared.groupBy("doc_id").agg(F.max(F.struct("keys", "c")).alias("best")).select(F.col("doc_id").alias("u"), F.col("best.c.doc_id").alias("v"))
+
+
+def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
+def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs u, v that share a table key but are not in one group (node, component) yet.
+
+    In a key with at most OUTSIDE documents outside its largest group, these are
+    paired with all others.  Any other key is split by each further band: similar
+    documents agree in most bands, unlike ones in few.
+    """
+    rows = members.join(groups, F.col("doc_id") == F.col("node"), "left") \
+        .select("key", "place", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), F.lit(-1).alias("band"))
+    found = []
+    for splits in range(SPLITS + 1):
+        sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
+        keys = sizes.groupBy("key").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("groups")) \
+            .where("groups > 1").select("key", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.size")).alias("outside"))
+        rows = written(rows.join(keys, "key"), "open_keys")
+        ready = rows if splits == SPLITS else rows.where(F.col("outside") <= OUTSIDE)
+        one = ready.where("component <> largest").select("key", F.struct("doc_id", "n", "component").alias("a"))
+        two = ready.select("key", F.struct("doc_id", "n", "component").alias("b"))
+        pairs = one.join(two, "key").where("a.component <> b.component").where(_sizes_allow(F.col("a.n"), F.col("b.n"), percent))
+        found.append(pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v")))
+        rows = rows.where(F.col("outside") > OUTSIDE)
+        if splits == SPLITS or rows.isEmpty():
+            break
+        split = rows.withColumnRenamed("band", "last").join(sets.select("doc_id", "bands"), "doc_id").select("*", F.posexplode("bands").alias("band", "x")) \
+            .where(f"band > last and band <> floor(place / {BANDS}) and band <> {BANDS} + place % {BANDS}")
+        rows = split.select(F.xxhash64("key", "band", "x").alias("key"), "place", "doc_id", "n", "component", "band")
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -94,11 +137,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
                         linked.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
                     yield half.select(["u", "v"]).filter(pa.array(linked))
 
-    wanted = written(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "compared_ids")
-    texts = written(listed(docs, wanted), "compared_texts")
-    one = texts.select(F.col("doc_id").alias("u"), "text")
-    two = texts.select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
-    return pairs.select("u", "v").join(one, "u").join(two, "v").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")
+    one = maybe_listed(docs, pairs.select(F.col("u").alias("doc_id"))).select(F.col("doc_id").alias("u"), "text")
+    two = maybe_listed(docs, pairs.select(F.col("v").alias("doc_id"))).select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
+    return pairs.join(one, "u").join(two, "v").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -120,9 +161,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = written(usable.groupBy(*whole).agg(F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("copies"))
                    .select(*whole, "first.*", "copies"), "distinct_sets")
-    pairs = candidate_pairs(sets.select("doc_id", F.col("n_shingles").alias("n"), "bands"))
-    pairs = written(pairs.where(F.col("least") * 100 >= F.col("most") * percent), "candidate_pairs")
-    groups = components(confirmed(pairs, docs, shingle_words, percent))
+    keyed = sets.select("doc_id", F.col("n_shingles").alias("n"), "bands")
+    members = written(table_members(keyed), "table_members")
+    central = written(central_pairs(members, percent), "central_pairs")
+    groups = written(components(confirmed(central, docs, shingle_words, percent)), "central_groups")
+    across = written(pairs_across_groups(members, keyed, groups, percent), "pairs_across_groups")
+    links = confirmed(across, docs, shingle_words, percent)
+    groups = components(links.unionByName(groups.select(F.col("node").alias("u"), F.col("component").alias("v"))))
     # Only sets with copies or links lead to another document, and only those need a join.
     led = sets.join(groups, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null") \
         .select(*whole, F.coalesce("component", "doc_id").alias("component"))

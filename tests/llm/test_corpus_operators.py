@@ -19,16 +19,8 @@ def made_up_text(rng, n):
     return " ".join(rng.choice(WORDS) for _ in range(n))
 
 
-def test_near_duplicates_match_brute_force(spark):
-    rng = random.Random(5)
-    texts = [None, "", " \n", "one two", "One  two", "two one"]
-    for _ in range(12):
-        words = made_up_text(rng, 60).split()
-        for edits in (0, 0, 1, 2, 4, 12):  # copies with some words replaced
-            copy = list(words)
-            for _ in range(edits):
-                copy[rng.randrange(60)] = "new" + str(rng.random())
-            texts.append(" ".join(copy))
+def assert_groups_match_brute_force(spark, texts):
+    """Compare the groups at four fifths of four-word shingles with those of all pairs."""
     sets = []
     for t in texts:
         w = (t or "").lower().split()
@@ -45,6 +37,32 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r.kept for r in got] == [g == i for i, g in enumerate(group)]
 
 
+def with_new_words(rng, words, edits):
+    copy = list(words)
+    for _ in range(edits):
+        copy[rng.randrange(len(copy))] = "new" + str(rng.random())
+    return " ".join(copy)
+
+
+def test_near_duplicates_match_brute_force(spark):
+    rng = random.Random(5)
+    texts = [None, "", " \n", "one two", "One  two", "two one"]
+    for _ in range(12):
+        words = made_up_text(rng, 60).split()
+        texts += [with_new_words(rng, words, edits) for edits in (0, 0, 1, 2, 4, 12)]
+    assert_groups_match_brute_force(spark, texts)
+
+
+def test_near_duplicates_among_unlike_texts_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "OUTSIDE", 3)  # so that shared keys are split
+    rng = random.Random(6)
+    passage, texts = made_up_text(rng, 100), []
+    for _ in range(60):
+        words = (passage + " " + made_up_text(rng, 60)).split()
+        texts += [" ".join(words), with_new_words(rng, words, 3)]
+    assert_groups_match_brute_force(spark, texts)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = table(spark, ["a b c"])
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
@@ -60,7 +78,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 def test_membership_splits_a_table(spark):
     docs, ids = spark.range(5000).withColumnRenamed("id", "doc_id"), spark.range(0, 5000, 3).withColumnRenamed("id", "doc_id")
-    assert {r.doc_id for r in membership.listed(docs, ids).collect()} == set(range(0, 5000, 3))
+    found = {r.doc_id for r in membership.maybe_listed(docs, ids).collect()}
+    assert found >= set(range(0, 5000, 3)) and len(found) < 1700
     assert membership.not_listed(docs, ids).count() == 5000 - len(range(0, 5000, 3))
 
 
