@@ -97,7 +97,9 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
 
     In a key with at most OUTSIDE documents outside its largest group, these are
     paired with all others.  Any other key is split by each further band: similar
-    documents agree in most bands, unlike ones in few.
+    documents agree in most bands, unlike ones in few.  Only later bands of either
+    collection split a key: two documents also share the key of the first bands
+    in which they agree, and all others come after these.
     """
     rows = members.join(groups, F.col("doc_id") == F.col("node"), "left") \
         .select("key", "place", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), F.lit(-1).alias("band"))
@@ -116,7 +118,7 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
         if splits == SPLITS or rows.isEmpty():
             break
         split = rows.withColumnRenamed("band", "last").join(sets.select("doc_id", "bands"), "doc_id").select("*", F.posexplode("bands").alias("band", "x")) \
-            .where(f"band > last and band <> floor(place / {BANDS}) and band <> {BANDS} + place % {BANDS}")
+            .where(f"band > last and (band > floor(place / {BANDS}) and band < {BANDS} or band > {BANDS} + place % {BANDS})")
         rows = split.select(F.xxhash64("key", "band", "x").alias("key"), "place", "doc_id", "n", "component", "band")
     return reduce(DataFrame.unionByName, found).distinct()
 
