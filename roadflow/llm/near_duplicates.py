@@ -9,11 +9,16 @@ of their shingles meet in some table with probability
 Documents with equal shingle sets are first merged into one.  Then each
 document is compared with the one central document that it shares most keys
 with, which joins nearly all copies of one original into a group.  After that
-only documents of different groups that still share a key are compared, each
-pair of them.  Every comparison counts the shingles of both whole texts.
+only documents of different groups that still share a key are compared: first
+each with its nearest, then every pair that is in different groups even so.
 
-A key that many unlike documents share, say for a common passage, is split by
-further bands until few pairs are left, so no key is compared all against all.
+Each set also has a parity sketch: every shingle flips one of `PARITY_BITS`
+bits.  Two sketches never differ in more bits than the sets differ in shingles,
+so a pair whose sketches differ too much is ruled out for certain, without its
+texts.  Every other pair is compared by the shingles of both whole texts.
+
+A key that very many unlike documents share, say for a common passage, is split
+by further bands, so no key is compared all against all.
 """
 
 from __future__ import annotations
@@ -32,16 +37,29 @@ from roadflow.llm.tables import written
 from roadflow.llm.words import shingle_sets, slices
 
 BANDS, BAND_ROWS = 8, 2
+PARITY_BITS = 512
 #: A key is split further if more documents than this lie outside its largest group, at most SPLITS times.
-OUTSIDE, SPLITS = 32, 3
+OUTSIDE, SPLITS = 1000, 3
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SIGNATURES = "doc_id long, n_shingles long, sum_hash long, xor_hash long, bands array<long>"
+SIGNATURES = "doc_id long, n_shingles long, sum_hash long, xor_hash long, bands array<long>, parity array<long>"
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix of 64-bit values as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.view(np.int64).ravel()))
+
+
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The parity sketch of each set."""
+    places = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=len(sizes) * PARITY_BITS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.uint64).reshape(len(sizes), PARITY_BITS // 64)
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row of `docs`: number of shingles, two hashes of the whole set, and the minhash bands."""
+    """Per row of `docs`: number of shingles, two hashes of the whole set, the minhash bands and the parity sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,43 +75,64 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     xors[some] = np.bitwise_xor.reduceat(shingles * _FACTORS[0], firsts)
                     for i, factor in enumerate(_FACTORS):
                         bands[some, i // BAND_ROWS] = bands[some, i // BAND_ROWS] * _FACTORS[1] + np.minimum.reduceat(shingles * factor, firsts)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * 2 * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)), lists],
-                    ["doc_id", "n_shingles", "sum_hash", "xor_hash", "bands"])
+                    [part["doc_id"], pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)), _lists(bands), _lists(_parities(shingles, sizes))],
+                    ["doc_id", "n_shingles", "sum_hash", "xor_hash", "bands", "parity"])
 
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURES)
 
 
+def _key(value: Column, place: Column) -> Column:
+    """A table key: its last six bits tell which band of each collection it is made of."""
+    return value.bitwiseAND(F.lit(-BANDS * BANDS)).bitwiseOR(place)
+
+
+_PLACE = f"pmod(key, {BANDS * BANDS})"
+
+
 def table_members(sets: DataFrame) -> DataFrame:
-    """The table keys that several sets (doc_id, n, bands) share: key, place, doc_id, n, company.
+    """The table keys that several sets (doc_id, bands) share: key, doc_id."""
+    band = lambda k: F.slice("bands", k, BANDS)
+    keys = F.flatten(F.transform(band(1), lambda a: F.transform(band(BANDS + 1), lambda b: F.xxhash64(a, b))))
+    # Both sides of the join need all of these columns, so that Spark shuffles the keys once for both.
+    rows = sets.select("doc_id", F.posexplode(keys).alias("place", "value")) \
+        .select(_key(F.col("value"), F.col("place").cast("long")).alias("key"), "doc_id").repartition("key")
+    shared = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return rows.join(shared.select("key"), "key")
 
-    `place` tells which two bands the key is made of.
-    """
-    i = lambda k: F.transform(F.slice("bands", k, BANDS), lambda x, n: F.struct(n.alias("n"), x.alias("x")))
-    keys = F.flatten(F.transform(i(1), lambda a: F.transform(i(BANDS + 1), lambda b: F.xxhash64(a, b))))
-    rows = sets.select("doc_id", "n", F.posexplode(keys).alias("place", "key"))
-    return rows.join(rows.groupBy("key").agg(F.count("*").alias("company")).where("company > 1"), "key")
 
+def _differing() -> Column:
+    """In how many bits the parity sketches of the sets `a` and `b` differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64)])
 
-def central_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each document with the central one that it shares most keys with: u, v.
 
-    The centre of a key is the document with most company over all its keys.
-    """
-    rank = members.groupBy("doc_id").agg(F.sum("company").alias("rank"))
-    centres = members.join(rank, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id", "n")).alias("c"))
-    near = members.join(centres, "key").where("doc_id <> c.doc_id").where(_sizes_allow(F.col("n"), F.col("c.n"), percent))
-    shared = near.groupBy("doc_id", "c").agg(F.count("*").alias("keys"))
-    return shared.groupBy("doc_id").agg(F.max(F.struct("keys", "c")).alias("best")).select(F.col("doc_id").alias("u"), F.col("best.c.doc_id").alias("v"))
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches allow the sets `a` and `b` (structs with n and parity) to share `percent` of a hundred."""
+    n, m = F.col("a.n"), F.col("b.n")
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (_differing() * (100 + percent) <= (n + m) * (100 - percent))
 
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def central_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each document with the central one that it shares most keys with, if they may be linked: u, v.
+
+    The centre of a key is the document with most company over its keys.  The
+    keys of equally placed bands are enough to find it.
+    """
+    rows = members.where(f"{_PLACE} % {BANDS + 1} = 0")
+    company = rows.groupBy("key").agg(F.count("*").alias("company"))
+    rank = rows.join(company, "key").groupBy("doc_id").agg(F.sum("company").alias("rank"))
+    centres = rows.join(rank, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id")).alias("c"))
+    shared = rows.join(centres, "key").where("doc_id <> c.doc_id").groupBy("doc_id", "c").agg(F.count("*").alias("keys"))
+    best = shared.groupBy("doc_id").agg(F.max(F.struct("keys", "c")).alias("best")).select(F.col("doc_id").alias("u"), F.col("best.c.doc_id").alias("v"))
+    sketch = F.struct("n", "parity")
+    return best.join(sets.select(F.col("doc_id").alias("u"), sketch.alias("a")), "u").join(sets.select(F.col("doc_id").alias("v"), sketch.alias("b")), "v") \
+        .where(_may_link(percent)).select("u", "v")
 
 
 def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs u, v that share a table key but are not in one group (node, component) yet.
+    """All pairs u, v that share a table key, may be linked and are not in one group (node, component) yet.
+
+    `apart` is the part of their shingles in which their sketches differ.
 
     In a key with at most OUTSIDE documents outside its largest group, these are
     paired with all others.  Any other key is split by each further band: similar
@@ -102,7 +141,7 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
     in which they agree, and all others come after these.
     """
     rows = members.join(groups, F.col("doc_id") == F.col("node"), "left") \
-        .select("key", "place", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), F.lit(-1).alias("band"))
+        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.lit(-1).alias("band"))
     found = []
     for splits in range(SPLITS + 1):
         sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
@@ -110,19 +149,34 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
             .where("groups > 1").select("key", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.size")).alias("outside"))
         rows = written(rows.join(keys, "key"), "open_keys")
         ready = rows if splits == SPLITS else rows.where(F.col("outside") <= OUTSIDE)
-        one = ready.where("component <> largest").select("key", F.struct("doc_id", "n", "component").alias("a"))
-        two = ready.select("key", F.struct("doc_id", "n", "component").alias("b"))
-        pairs = one.join(two, "key").where("a.component <> b.component").where(_sizes_allow(F.col("a.n"), F.col("b.n"), percent))
-        found.append(pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v")))
+        ready = ready.join(sets.select("doc_id", "n", "parity"), "doc_id")
+        one = ready.where("component <> largest").select("key", F.struct("doc_id", "n", "component", "parity").alias("a"))
+        two = ready.select("key", F.struct("doc_id", "n", "component", "parity").alias("b"))
+        pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
+        apart = _differing() / (F.col("a.n") + F.col("b.n"))
+        found.append(pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"), apart.alias("apart")))
         rows = rows.where(F.col("outside") > OUTSIDE)
         if splits == SPLITS or rows.isEmpty():
             break
         split = rows.withColumnRenamed("band", "last").join(sets.select("doc_id", "bands"), "doc_id").select("*", F.posexplode("bands").alias("band", "x")) \
-            .where(f"band > last and (band > floor(place / {BANDS}) and band < {BANDS} or band > {BANDS} + place % {BANDS})")
-        rows = split.select(F.xxhash64("key", "band", "x").alias("key"), "place", "doc_id", "n", "component", "band")
+            .where(f"band > last and (band > floor({_PLACE} / {BANDS}) and band < {BANDS} or band > {BANDS} + {_PLACE} % {BANDS})")
+        rows = split.select(_key(F.xxhash64("key", "band", "x"), F.expr(_PLACE)).alias("key"), "doc_id", "component", "band")
     return reduce(DataFrame.unionByName, found).distinct()
 
 
+def nearest_pairs(pairs: DataFrame) -> DataFrame:
+    """The pair of each document with the one whose sketch is nearest: u, v."""
+    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"), "apart"))
+    return both.groupBy("u").agg(F.min(F.struct("apart", "v")).alias("best")).select(F.greatest("u", "best.v").alias("u"), F.least("u", "best.v").alias("v")).distinct()
+
+
+def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs u, v that `groups` (node, component) does not hold together."""
+    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group"))
+    return pairs.join(of("u"), "u", "left").join(of("v"), "v", "left") \
+        .where(F.coalesce("u_group", "u") != F.coalesce("v_group", "v")).select("u", "v")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (u, v) whose whole texts share at least `percent` of a hundred shingles."""
 
@@ -141,7 +195,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
 
     one = maybe_listed(docs, pairs.select(F.col("u").alias("doc_id"))).select(F.col("doc_id").alias("u"), "text")
     two = maybe_listed(docs, pairs.select(F.col("v").alias("doc_id"))).select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
-    return pairs.join(one, "u").join(two, "v").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")
+    # First the smaller ids and centres, which recur: rows that repeat a text compress well when they are shuffled again.
+    return pairs.join(two, "v").join(one, "u").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -161,15 +216,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = written(signatures(docs, shingle_words), "signatures")
     whole = ["n_shingles", "sum_hash", "xor_hash"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = written(usable.groupBy(*whole).agg(F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("copies"))
+    sets = written(usable.groupBy(*whole).agg(F.min(F.struct("doc_id", "bands", "parity")).alias("first"), F.count("*").alias("copies"))
                    .select(*whole, "first.*", "copies"), "distinct_sets")
-    keyed = sets.select("doc_id", F.col("n_shingles").alias("n"), "bands")
+    keyed = sets.select("doc_id", F.col("n_shingles").alias("n"), "bands", "parity")
     members = written(table_members(keyed), "table_members")
-    central = written(central_pairs(members, percent), "central_pairs")
+    central = written(central_pairs(members, keyed, percent), "central_pairs")
     groups = written(components(confirmed(central, docs, shingle_words, percent)), "central_groups")
     across = written(pairs_across_groups(members, keyed, groups, percent), "pairs_across_groups")
-    links = confirmed(across, docs, shingle_words, percent)
-    groups = components(links.unionByName(groups.select(F.col("node").alias("u"), F.col("component").alias("v"))))
+    # The nearest pairs join most groups, so few of the other pairs need their texts.
+    for choose in (lambda: nearest_pairs(across), lambda: still_apart(across, groups)):
+        pairs = written(choose(), "pairs_to_confirm")
+        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        groups = written(components(confirmed(pairs, docs, shingle_words, percent).unionByName(known)), "groups")
     # Only sets with copies or links lead to another document, and only those need a join.
     led = sets.join(groups, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null") \
         .select(*whole, F.coalesce("component", "doc_id").alias("component"))

@@ -63,6 +63,16 @@ def test_near_duplicates_among_unlike_texts_with_a_common_passage(spark, monkeyp
     assert_groups_match_brute_force(spark, texts)
 
 
+def test_parity_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 5000, n, dtype=np.uint64)) for n in (0, 1, 30, 400, 3000)]
+    sketches = near_duplicates._parities(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, one in zip(sets, sketches):
+        for b, two in zip(sets, sketches):
+            differing = sum(int(x).bit_count() for x in one ^ two)
+            assert differing <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = table(spark, ["a b c"])
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
