@@ -19,6 +19,7 @@ executor (a shared or mounted file system).
 
 from __future__ import annotations
 
+import io
 import os
 import struct
 
@@ -33,7 +34,7 @@ def _stem(path: str) -> str:
     return path[:-4] if path.lower().endswith(".shp") else path
 
 
-def _dbf_fields(f) -> tuple[int, int, list[tuple[str, str, int, int]]]:
+def _dbf_fields(f, encoding: str = "utf-8") -> tuple[int, int, list[tuple[str, str, int, int]]]:
     head = f.read(32)
     n_records, header_len, record_len = struct.unpack("<IHH", head[4:12])
     fields = []
@@ -41,7 +42,7 @@ def _dbf_fields(f) -> tuple[int, int, list[tuple[str, str, int, int]]]:
         d = f.read(32)
         if not d or d[0] == 0x0D:
             break
-        name = d[:11].split(b"\x00")[0].decode("ascii", "replace")
+        name = d[:11].split(b"\x00")[0].decode(encoding, "replace")
         fields.append((name, chr(d[11]), d[16], d[17]))
     return header_len, record_len, fields
 
@@ -65,7 +66,7 @@ def _parse_value(raw: bytes, kind: str, decimals: int, encoding: str):
             return None
     if kind == "L":
         return {"T": True, "Y": True, "F": False, "N": False}.get(text.upper()[:1])
-    return text if text else None
+    return raw.decode(encoding, "replace").rstrip(" \x00") if text else None
 
 
 def _signed_area(ring) -> float:
@@ -91,7 +92,8 @@ def _polygons(parts):
     for ring in parts:
         (polys.append([ring]) if _signed_area(ring) <= 0 else holes.append(ring))
     for hole in holes:
-        owner = next((p for p in polys if _inside(hole[0], p[0])), polys[-1] if polys else None)
+        around = [p for p in polys if _inside(hole[0], p[0])]
+        owner = min(around, key=lambda p: abs(_signed_area(p[0])), default=polys[-1] if polys else None)
         if owner is None:
             polys.append([hole])
         else:
@@ -117,6 +119,37 @@ def _shape(content: bytes, shape_type: int):
     return [[{"x": x, "y": y} for x, y in part] for part in parts]
 
 
+def _record_values(record: bytes, fields, encoding: str) -> list:
+    values, pos = [], 1
+    for _name, kind, size, decimals in fields:
+        values.append(_parse_value(record[pos:pos + size], kind, decimals, encoding))
+        pos += size
+    return values
+
+
+def decode_layer(shp: bytes, dbf: bytes, encoding: str):
+    """Yield (attributes by name, geometry) for every record of a shapefile held in memory.
+
+    Raises ValueError if either file is shorter than its header says.
+    """
+    if len(shp) < 100 or len(shp) < 2 * int.from_bytes(shp[24:28], "big"):
+        raise ValueError("shp is cut short")
+    if len(dbf) < 32:
+        raise ValueError("dbf is cut short")
+    header_len, record_len, fields = _dbf_fields(io.BytesIO(dbf), encoding)
+    if len(dbf) < header_len + int.from_bytes(dbf[4:8], "little") * record_len:
+        raise ValueError("dbf is cut short")
+    shape_type, at, row = int.from_bytes(shp[32:36], "little"), 100, header_len
+    try:
+        while at + 8 <= len(shp):
+            size = 2 * int.from_bytes(shp[at + 4:at + 8], "big")
+            values = _record_values(dbf[row:row + record_len], fields, encoding)
+            yield dict(zip([f[0] for f in fields], values)), _shape(shp[at + 8:at + 8 + size], shape_type)
+            at, row = at + 8 + size, row + record_len
+    except struct.error as e:
+        raise ValueError(f"shp is damaged: {e}") from e
+
+
 class _Range(InputPartition):
     def __init__(self, start: int, end: int):
         self.start, self.end = start, end
@@ -143,11 +176,7 @@ class _Reader(DataSourceReader):
                 geom = _shape(shp.read(2 * length), self.shape_type)
                 dbf.seek(header_len + (partition.start + k) * record_len)
                 rec = dbf.read(record_len)
-                values, pos = [], 1
-                for _name, kind, size, dec in fields:
-                    values.append(_parse_value(rec[pos:pos + size], kind, dec, self.encoding))
-                    pos += size
-                yield tuple(values) + (geom,)
+                yield (*_record_values(rec, fields, self.encoding), geom)
 
 
 class ShapefileDataSource(DataSource):
@@ -161,11 +190,11 @@ class ShapefileDataSource(DataSource):
         stem = _stem(self.options["path"])
         with open(stem + ".shp", "rb") as f:
             shape_type = struct.unpack("<i", f.read(36)[32:36])[0]
-        with open(stem + ".dbf", "rb") as f:
-            _, _, fields = _dbf_fields(f)
         encoding = "utf-8"
         if os.path.exists(stem + ".cpg"):
             encoding = open(stem + ".cpg", encoding="ascii").read().strip() or "utf-8"
+        with open(stem + ".dbf", "rb") as f:
+            _, _, fields = _dbf_fields(f, encoding)
         return stem, shape_type, fields, encoding
 
     def schema(self) -> str:

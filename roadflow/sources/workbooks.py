@@ -111,29 +111,28 @@ def _excel_time(text: Column) -> Column:
     serial = text.try_cast("double")
     seconds = F.round(serial * F.lit(86400.0)).cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit("1899-12-30 00:00:00").cast("timestamp_ntz"))
+    naive = text.try_cast("timestamp_ntz")
     parsed = F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
                         F.try_to_timestamp(text, F.lit("yyyy/M/d H:mm")),
                         F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")))
     return F.when(serial.isNotNull(), from_serial) \
-        .otherwise(F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss")))
+        .otherwise(F.coalesce(naive, F.to_timestamp_ntz(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss"))))
 
 
-def camera_counts_from_workbooks(spark: SparkSession, folder: str, headers: dict[str, str] = CAMERA_HEADERS) -> DataFrame:
-    """Workbook rows in the camera_counts schema; counts that are not integers become NULL."""
-    raw = scan_workbooks(spark, folder)
+def typed_counts(headers: dict[str, str]) -> list[Column]:
+    """The count columns from `cells`, by header text; counts that are not numbers become NULL."""
 
     def cell(col: str) -> Column:
-        return F.element_at(F.col("cells"), F.lit(headers[col]))
-
-    def count(col: str) -> Column:
-        return cell(col).try_cast("double").cast("long").alias(col)
-
-    return raw.select(
-        "workbook", "sheet", "row_no",
-        cell("device_code").alias("device_code"),
-        cell("camera_name").alias("camera_name"),
-        cell("camera_direction").alias("camera_direction"),
-        _excel_time(cell("analysis_time")).alias("analysis_time"),
-        count("small_plates"), count("large_plates"), count("other_plates"), count("total_flow"),
+        return F.try_element_at(F.col("cells"), F.lit(headers[col]))
+
+    texts = [cell(c).alias(c) for c in ("device_code", "camera_name", "camera_direction")]
+    counts = [cell(c).try_cast("double").cast("long").alias(c) for c in ("small_plates", "large_plates", "other_plates", "total_flow")]
+    return [*texts, _excel_time(cell("analysis_time")).alias("analysis_time"), *counts]
+
+
+def camera_counts_from_workbooks(spark: SparkSession, folder: str, headers: dict[str, str] = CAMERA_HEADERS) -> DataFrame:
+    """Workbook rows in the camera_counts schema."""
+    return scan_workbooks(spark, folder).select(
+        "workbook", "sheet", "row_no", *typed_counts(headers),
         F.to_timestamp_ntz(F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss")).alias("loaded_at"),
     )
