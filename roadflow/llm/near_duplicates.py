@@ -17,8 +17,10 @@ bits.  Two sketches never differ in more bits than the sets differ in shingles,
 so a pair whose sketches differ too much is ruled out for certain, without its
 texts.  Every other pair is compared by the shingles of both whole texts.
 
-A key that very many unlike documents share, say for a common passage, is split
-by further bands, so no key is compared all against all.
+A key that very many unlike documents share, say for a common passage, is not
+compared all against all.  Its documents are put together by their rarest
+shingles instead, so many of each that two documents to be linked always have
+one of them in common.  No pair is lost by that.
 """
 
 from __future__ import annotations
@@ -38,8 +40,10 @@ from roadflow.llm.words import shingle_sets, slices
 
 BANDS, BAND_ROWS = 8, 2
 PARITY_BITS = 512
-#: A key is split further if more documents than this lie outside its largest group, at most SPLITS times.
-OUTSIDE, SPLITS = 1000, 3
+#: If more documents than this lie outside the largest group of a key, they are compared by rare shingles.
+OUTSIDE = 1000
+#: One crowded document in so many is searched for common shingles, and how many of these are told apart from rare ones.
+SAMPLED, COMMON = 16, 1 << 17
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -129,39 +133,89 @@ def central_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         .where(_may_link(percent)).select("u", "v")
 
 
-def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def common_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles in a sample of `texts`, sorted, and in how many texts each is."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part["text"], shingle_words)[0].view(np.int64))], ["shingle"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    top = counts.orderBy(F.desc("texts"), "shingle").limit(COMMON).toArrow()
+    found, texts_with = (top[c].to_numpy() for c in ("shingle", "texts"))
+    found = found.view(np.uint64)
+    order = np.argsort(found)
+    return found[order], texts_with[order]
+
+
+def rare_shingles(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text: key, doc_id, component.
+
+    Two texts that share `percent` of a hundred shingles have at least that part
+    of either text's n shingles in common.  Put all shingles in one order: the
+    first that both have then comes so early in either text that only the rest
+    and one more need to be looked at.  This holds for any order, so a sample is
+    enough to find one that begins with rare shingles.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, shingle_words))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, texts_with = common.value
+        for batch in batches:
+            for part in slices(batch, "text"):
+                shingles, bounds = shingle_sets(part["text"], shingle_words)
+                sizes = np.diff(bounds)
+                often = np.zeros(len(shingles), np.int64)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                    often = np.where(known[at] == shingles, texts_with[at], 0)
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                order = np.lexsort((shingles, often, rows))
+                first = np.arange(len(shingles)) - bounds[rows] <= (sizes - -(-sizes * percent // 100))[rows]
+                taken = pa.array(rows[first])
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[order][first].view(np.int64)), part["doc_id"].take(taken), part["component"].take(taken)],
+                                                 ["key", "doc_id", "component"])
+
+    return texts.select("doc_id", "component", "text").mapInArrow(rarest, "key long, doc_id long, component long")
+
+
+def open_keys(rows: DataFrame) -> DataFrame:
+    """The rows (key, doc_id, component) of keys with several groups, with the largest group and how many documents are outside it."""
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
+    keys = sizes.groupBy("key").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("groups")) \
+        .where("groups > 1").select("key", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.size")).alias("outside"))
+    return written(rows.join(keys, "key"), "open_keys")
+
+
+def pairs_within_keys(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs u, v of open keys that are in different groups and may be linked, with `apart`."""
+    ready = rows.join(sets.select("doc_id", "n", "parity"), "doc_id")
+    one = ready.where("component <> largest").select("key", F.struct("doc_id", "n", "component", "parity").alias("a"))
+    two = ready.select("key", F.struct("doc_id", "n", "component", "parity").alias("b"))
+    pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
+    apart = _differing() / (F.col("a.n") + F.col("b.n"))
+    return pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"), apart.alias("apart"))
+
+
+def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """All pairs u, v that share a table key, may be linked and are not in one group (node, component) yet.
 
     `apart` is the part of their shingles in which their sketches differ.
 
     In a key with at most OUTSIDE documents outside its largest group, these are
-    paired with all others.  Any other key is split by each further band: similar
-    documents agree in most bands, unlike ones in few.  Only later bands of either
-    collection split a key: two documents also share the key of the first bands
-    in which they agree, and all others come after these.
+    paired with all others.  The documents of all other keys are paired if they
+    share one of their rarest shingles, as any two to be linked do.
     """
-    rows = members.join(groups, F.col("doc_id") == F.col("node"), "left") \
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.lit(-1).alias("band"))
-    found = []
-    for splits in range(SPLITS + 1):
-        sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
-        keys = sizes.groupBy("key").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("groups")) \
-            .where("groups > 1").select("key", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.size")).alias("outside"))
-        rows = written(rows.join(keys, "key"), "open_keys")
-        ready = rows if splits == SPLITS else rows.where(F.col("outside") <= OUTSIDE)
-        ready = ready.join(sets.select("doc_id", "n", "parity"), "doc_id")
-        one = ready.where("component <> largest").select("key", F.struct("doc_id", "n", "component", "parity").alias("a"))
-        two = ready.select("key", F.struct("doc_id", "n", "component", "parity").alias("b"))
-        pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
-        apart = _differing() / (F.col("a.n") + F.col("b.n"))
-        found.append(pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"), apart.alias("apart")))
-        rows = rows.where(F.col("outside") > OUTSIDE)
-        if splits == SPLITS or rows.isEmpty():
-            break
-        split = rows.withColumnRenamed("band", "last").join(sets.select("doc_id", "bands"), "doc_id").select("*", F.posexplode("bands").alias("band", "x")) \
-            .where(f"band > last and (band > floor({_PLACE} / {BANDS}) and band < {BANDS} or band > {BANDS} + {_PLACE} % {BANDS})")
-        rows = split.select(_key(F.xxhash64("key", "band", "x"), F.expr(_PLACE)).alias("key"), "doc_id", "component", "band")
-    return reduce(DataFrame.unionByName, found).distinct()
+    rows = open_keys(members.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    found = pairs_within_keys(rows.where(F.col("outside") <= OUTSIDE), sets, percent)
+    crowded = rows.where(F.col("outside") > OUTSIDE).select("doc_id", "component").distinct()
+    if not crowded.isEmpty():
+        crowded = written(crowded, "crowded")
+        texts = written(maybe_listed(docs, crowded.select("doc_id")).join(crowded, "doc_id"), "crowded_texts")
+        found = found.unionByName(pairs_within_keys(open_keys(rare_shingles(texts, shingle_words, percent)), sets, percent))
+    return found.distinct()
 
 
 def nearest_pairs(pairs: DataFrame) -> DataFrame:
@@ -222,7 +276,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = written(table_members(keyed), "table_members")
     central = written(central_pairs(members, keyed, percent), "central_pairs")
     groups = written(components(confirmed(central, docs, shingle_words, percent)), "central_groups")
-    across = written(pairs_across_groups(members, keyed, groups, percent), "pairs_across_groups")
+    across = written(pairs_across_groups(members, keyed, groups, docs, shingle_words, percent), "pairs_across_groups")
     # The nearest pairs join most groups, so few of the other pairs need their texts.
     for choose in (lambda: nearest_pairs(across), lambda: still_apart(across, groups)):
         pairs = written(choose(), "pairs_to_confirm")

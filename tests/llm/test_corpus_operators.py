@@ -54,7 +54,7 @@ def test_near_duplicates_match_brute_force(spark):
 
 
 def test_near_duplicates_among_unlike_texts_with_a_common_passage(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "OUTSIDE", 3)  # so that shared keys are split
+    monkeypatch.setattr(near_duplicates, "OUTSIDE", 3)  # so that documents are compared by rare shingles
     rng = random.Random(6)
     passage, texts = made_up_text(rng, 100), []
     for _ in range(60):
@@ -63,6 +63,15 @@ def test_near_duplicates_among_unlike_texts_with_a_common_passage(spark, monkeyp
     assert_groups_match_brute_force(spark, texts)
 
 
+def test_near_duplicates_in_crowded_keys_need_to_agree_in_no_further_band(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "OUTSIDE", 0)
+    texts = []
+    for i in (6476, 8338, 8550):  # pairs that agree in at most four of sixteen bands
+        words = [f"w{i}x{k}" for k in range(22)]
+        texts += [" ".join(words), " ".join(words[:20] + ["y", "z"])]
+    assert_groups_match_brute_force(spark, texts)
+
+
 def test_parity_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 5000, n, dtype=np.uint64)) for n in (0, 1, 30, 400, 3000)]
