@@ -1,10 +1,10 @@
-"""Document fingerprints that keep a fixed fraction of all shingle hashes.
+"""Document fingerprints that hold the hashes of all shingles.
 
-A fingerprint holds every hash of five-word shingles that lies in the lowest
-1/`SCALE` of all 64-bit values, so its length follows that of the document, and
-a short text can be looked for in a very long one.  Fingerprints of two texts
-merge into that of both by `merge_sketches`.  A text without such a hash keeps
-its smallest one, which a merge drops as soon as there is a hash in range.
+A fingerprint holds the hash of every distinct five-word shingle, so its length
+follows that of the document, and any text of at least five words can be looked
+for in a very long one.  A fraction of all hashes wouldn't do: short texts often
+have none in it.  Fingerprints of two texts merge into that of both by
+`merge_sketches`.
 
 Everything here is made of SQL functions.
 """
@@ -15,15 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-SCALE = 8
-#: Hashes are signed, so the lowest eighth starts at -2^63.
-BELOW = -(2**63) + 2**64 // SCALE
-
-
-def _kept(hashes: Column) -> Column:
-    """The hashes in range, or else the smallest one, in order."""
-    low = F.array_sort(F.array_distinct(F.filter(hashes, lambda h: h < BELOW)))
-    return F.when(F.size(low) > 0, low).otherwise(F.array_compact(F.array(F.array_min(hashes))))
 
 
 def with_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -37,16 +28,16 @@ def with_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     many = F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS), lambda i: F.xxhash64(*[F.get(F.col(w), i + k) for k in range(SHINGLE_WORDS)]))
     one = F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
     df = df.withColumn(s, F.when(F.size(w) >= SHINGLE_WORDS, many).otherwise(one))
-    return df.withColumn(name, _kept(F.col(s))).drop(w, s)
+    return df.withColumn(name, F.sort_array(F.array_distinct(s))).drop(w, s)
 
 
 def merge_sketches(a: Column, b: Column) -> Column:
     """The sketch of two texts together."""
-    return _kept(F.array_union(a, b))
+    return F.sort_array(F.array_union(a, b))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated part of the smaller text's shingles that the other holds, too; of two texts without words 1."""
+    """Part of the smaller text's shingles that the other holds, too; of two texts without words 1."""
     least = F.least(F.size(a), F.size(b))
     return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).when(F.size(a) == F.size(b), 1.0).otherwise(0.0)
 
@@ -92,11 +83,14 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     Repeated rows are documents of their own.  An empty table gives an empty
     result.  Columns other than doc_id and text are not read.
     """
-    rows = with_sketch(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "sketch")
-    rows = with_next(rows, "doc_id", ["text", "sketch"]).withColumn("n_chars", F.length("text").cast("long"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Sketches are larger than texts, so they are made after the rows are dealt out.
+    rows = with_next(rows, "doc_id", ["text"]).withColumn("n_chars", F.length("text").cast("long"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substring("next_text", F.lit(1), third))
-    rows = with_sketch(rows.withColumn("edited", edited).drop("text", "next_text"), "edited", "edited_sketch")
+    rows = rows.withColumn("edited", edited)
+    for text, name in (("text", "sketch"), ("next_text", "next_sketch"), ("edited", "edited_sketch")):
+        rows = with_sketch(rows, text, name)
     return rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                        fingerprint(F.col("sketch")).alias("fingerprint"), fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
                        containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),

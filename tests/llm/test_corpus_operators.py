@@ -153,6 +153,15 @@ def test_fingerprints_are_equal_for_equal_texts_and_merge(spark):
     assert fingerprints.fingerprint_edits(table(spark, []).where("false")).count() == 0
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    rng, texts = random.Random(8), []
+    for n in range(1, 21):
+        words = made_up_text(rng, 400).split()
+        texts += [" ".join(words), " ".join(words[100 : 104 + n])]
+    got = fingerprints.fingerprint_edits(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.near_next for r in got[1::2]] == [1] * 20
+
+
 def filled(sizes, weights, share, most):
     """Share out by weight again and again until no source is above its cap."""
     left, target, open_ = share * sum(sizes), [0.0] * len(sizes), set(range(len(sizes)))
