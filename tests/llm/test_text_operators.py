@@ -40,7 +40,6 @@ def test_token_files_give_back_every_id(spark, scratch, tokenizer_file):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     texts = [*ODD_TEXTS, "many words here " * 30000]  # the last one crosses blocks
     want, start = {}, 0
     for i, t in enumerate(texts):
