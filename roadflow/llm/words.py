@@ -77,6 +77,14 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_lists(data: bytes, at_once: int = 1 << 16) -> Iterator[list[bytes]]:
+    """The words of one text in lists of at most `at_once`, so that a very long text needs little memory."""
+    while data:
+        words = data.split(None, at_once)
+        data = words.pop() if len(words) > at_once else b""
+        yield words
+
+
 def count_words(column: pa.Array) -> np.ndarray:
     """Number of words of each text."""
     return np.diff(word_bounds(*utf8(column))[2])
