@@ -9,6 +9,8 @@ restart after a stop replaces those partitions and never duplicates rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,41 +43,49 @@ def hourly_key_checks(df: DataFrame, roads: DataFrame) -> tuple[DataFrame, list[
     return df, checks
 
 
-def split_valid(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
-    flagged = df.withColumn("reason", _first_reason(checks))
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def split_valid(df: DataFrame, checks: list[tuple[Column, str]], keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Valid rows, and the others with a reason; `keep` may write the checked rows, so that they are worked out once for both."""
+    flagged = keep(df.withColumn("reason", _first_reason(checks)))
     return flagged.where(F.col("reason").isNull()).drop("reason"), flagged.where(F.col("reason").isNotNull())
 
 
+def as_planned(df: DataFrame) -> DataFrame:
+    return df
+
+
 def nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def ingest_volume(vol: DataFrame, roads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_volume(vol: DataFrame, roads: DataFrame, keep: Keep = as_planned) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) hourly volume: distinct rows, valid keys, PCU added."""
     v = vol.repartition("road_id", "year", "month", "day").dropDuplicates()
     v, checks = hourly_key_checks(v, roads)
-    good, bad = split_valid(v, checks)
+    good, bad = split_valid(v, checks, keep)
     good = good.select(*HOUR_KEY, "small", "large", (F.col("small") + F.lit(2) * F.col("large")).alias("pcu"))
     return good, bad.drop("_known")
 
 
-def ingest_congestion(cong: DataFrame, roads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_congestion(cong: DataFrame, roads: DataFrame, keep: Keep = as_planned) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) congestion: valid rows, the largest valid level per hourly key."""
     c = cong.repartition("road_id", "year", "month", "day").dropDuplicates()
     c, checks = hourly_key_checks(c, roads)
     checks.append((F.col("cong").isNotNull() & ~F.isnan("cong") & (F.col("cong") >= 1), "missing or invalid level"))
-    good, bad = split_valid(c, checks)
+    good, bad = split_valid(c, checks, keep)
     good = good.groupBy(*HOUR_KEY).agg(F.max("cong").alias("cong"))
     return good, bad.drop("_known")
 
 
-def ingest_emissions(em: DataFrame, roads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_emissions(em: DataFrame, roads: DataFrame, keep: Keep = as_planned) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) emissions: distinct rows as delivered, then names trimmed (empty to NULL) and NaN to NULL."""
     e = em.repartition("road_id", "year", "month", "day").dropDuplicates()
     e = e.select(*HOUR_KEY, clean_name(F.col("road_name")).alias("road_name"),
                   *[nan_to_null(c).alias(c) for c in ("nox_small", "nox_large", "nox_total")])
     e, checks = hourly_key_checks(e, roads)
-    good, bad = split_valid(e, checks)
+    good, bad = split_valid(e, checks, keep)
     return good.drop("_known"), bad.drop("_known")
 
 
@@ -93,7 +103,7 @@ def distinct_count_rows(counts: DataFrame) -> DataFrame:
     return counts.repartition("workbook", "sheet", "row_no").dropDuplicates()
 
 
-def ingest_camera_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_camera_counts(counts: DataFrame, keep: Keep = as_planned) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine) workbook rows: names trimmed, bad names and counts quarantined."""
     c = distinct_count_rows(counts)
     name = clean_name(F.col("camera_name"))
@@ -103,7 +113,7 @@ def ingest_camera_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("large_plates") >= 0, "missing or negative large_plates"),
         (F.col("other_plates") >= 0, "missing or negative other_plates"),
     ]
-    good, bad = split_valid(c, checks)
+    good, bad = split_valid(c, checks, keep)
     good = good.withColumn("camera_name", trim_name(F.col("camera_name"))).select(*COUNT_COLUMNS)
     return good, bad
 

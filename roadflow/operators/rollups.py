@@ -101,6 +101,42 @@ class EmissionRollup:
         return out.select(self.group_col, "hour", *[F.col(m).alias(m + suffix) for m in self.measures])
 
 
+#: Rollups of the periodic maps and their key columns besides the unit.
+PERIODIC_KEYS = ["rollup", "day_type", "peak", "hour"]
+
+
+def periodic_means(facts: DataFrame, units: list[list[str]]) -> DataFrame:
+    """Daily, peak-hour and hourly means per unit and day type, for several kinds of units from one pass over the facts.
+
+    Each kind of unit is a list of columns.  Result: these columns (null for
+    units of another kind), `kind` (the place of the kind in `units`), rollup
+    ('day', 'peak_hour' or 'hour'), day_type, peak, hour and the measures.  Days
+    are sums over their hours, hours are means over their days, and a peak is the
+    mean of its hours.
+    """
+    columns = list(dict.fromkeys(c for unit in units for c in unit))
+    f = facts.withColumn("day_type", day_type(F.col("weekday"))).where(F.col("day_type").isNotNull())
+    sets = [[*unit, "day_type", *level] for unit in units for level in (DATE_KEY, ["hour"])]
+    keys = [*columns, "day_type", *DATE_KEY, "hour"]
+    # grouping_id has a bit for every key that a set leaves out, the first key's highest.
+    number = [sum(1 << i for i, k in enumerate(reversed(keys)) if k not in s) for s in sets]
+    levels = f.groupingSets([[F.col(k) for k in s] for s in sets], *[F.col(k) for k in keys]).agg(
+        F.grouping_id().cast("int").alias("grouped"),
+        *[F.sum(_zero_null(m)).alias(f"{m}_sum") for m in MEASURES], *[F.avg(m).alias(f"{m}_mean") for m in MEASURES])
+    kind = F.create_map(*[F.lit(x) for i, n in enumerate(number) for x in (n, i // 2)])
+    of_day = F.col("grouped").isin(number[::2])
+    rows = levels.select(*columns, kind[F.col("grouped")].alias("kind"), "day_type", "hour", of_day.alias("of_day"), peak(F.col("hour")).alias("peak"),
+                         *[F.when(of_day, F.col(f"{m}_sum")).otherwise(F.col(f"{m}_mean")).alias(m) for m in MEASURES])
+    # An hour counts for itself and for its peak.
+    none = F.lit(None)
+    entry = lambda rollup, peak_name, hour: F.struct(F.lit(rollup).alias("rollup"), peak_name.cast("string").alias("peak"), hour.cast("int").alias("hour"))
+    entries = F.when(F.col("of_day"), F.array(entry("day", none, none))) \
+        .when(F.col("peak").isNull(), F.array(entry("hour", none, F.col("hour")))) \
+        .otherwise(F.array(entry("hour", none, F.col("hour")), entry("peak_hour", F.col("peak"), none)))
+    rows = rows.select(*columns, "kind", "day_type", *MEASURES, F.explode(entries).alias("e"))
+    return rows.groupBy(*columns, "kind", "e.rollup", "day_type", "e.peak", "e.hour").agg(*[F.avg(m).alias(m) for m in MEASURES])
+
+
 def with_small_share(profile: DataFrame, small: str = "nox_small_g", large: str = "nox_large_g") -> DataFrame:
     """small / (small + large); the total column is not the divisor; NULL on a zero divisor."""
     return profile.withColumn("small_share", F.try_divide(F.col(small), F.col(small) + F.col(large)))

@@ -13,7 +13,7 @@ from roadflow.operators import cameras
 from roadflow.operators import traffic
 from roadflow.operators.cleaning import camera_hourly_flow
 from roadflow.plans.traffic_tables import write_by_month
-from roadflow.session import run_dir
+from roadflow.session import run_dir, written
 from roadflow.sources.geojson import write_features
 from roadflow.sources.tables import read_table
 
@@ -105,11 +105,13 @@ def geocode_addresses(addresses: DataFrame, replies: DataFrame, province: str =
     r = replies.select(clean_name(F.col("address")).alias("address"), "request_id", "requested_at", "status_code", "body")
     latest = r.where(F.col("address").isNotNull()).groupBy("address").agg(
         F.max_by(F.struct("status_code", "body"), F.struct("requested_at", "request_id")).alias("r"))
-    parsed = latest.select("address", F.col("r.status_code").alias("status_code"), F.col("r.body").alias("r_body"),
-                           F.from_json(F.col("r.body"), _REPLY, {"mode": "PERMISSIVE"}).alias("j"))
+    # The parser ignores text after a complete value, so the body is read as a member and as an element: no text can close both.
+    body = F.col("r.body")
+    parsed = latest.select("address", F.col("r.status_code").alias("status_code"),
+                           (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1).alias("whole"),
+                           F.from_json(F.concat(F.lit('{"reply":'), body, F.lit("}")), T.StructType([T.StructField("reply", _REPLY)]))["reply"].alias("j"))
     res = F.col("j.result")
-    ends = F.regexp_replace(F.col("r_body"), r"\s+$", "").endswith("}")  # the parser itself ignores text after the reply
-    ok = ((F.col("status_code") == 200) & ends & (F.col("j.status") == 0) & res["location"]["lng"].isNotNull()
+    ok = ((F.col("status_code") == 200) & F.col("whole") & (F.col("j.status") == 0) & res["location"]["lng"].isNotNull()
           & res["location"]["lat"].isNotNull() & res["precise"].isNotNull() & res["confidence"].isNotNull()
           & res["comprehension"].isNotNull() & res["level"].isNotNull())
     parsed = parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
@@ -180,30 +182,40 @@ def roads_near_cameras(spark: SparkSession, root: str, radius: float = 100.0) ->
     return cameras.roads_near_points(boxes, read_table(spark, root, "roads"), radius)
 
 
+def _matches(spark: SparkSession, root: str) -> DataFrame:
+    matched = cameras.match_cameras(read_table(spark, root, "camera_sites"), read_table(spark, root, "roads"), keep=lambda p: written(p, "clipped_pieces"))
+    return written(matched, "matched_cameras")
+
+
 def match_cameras_to_roads(spark: SparkSession, root: str) -> DataFrame:
     """Matched cameras; also writes the matched camera point layer in WGS-84."""
-    m = cameras.match_cameras(read_table(spark, root, "camera_sites"), read_table(spark, root, "roads"))
-    path = run_dir(spark, "matched_cameras")
-    m.write.mode("overwrite").parquet(path)
-    m = spark.read.parquet(path)
+    m = _matches(spark, root)
     pts = m.withColumn("geometry", F.when(F.col("lng").isNotNull(), F.struct(F.col("lng").alias("x"), F.col("lat").alias("y"))))
-    write_features(pts, f"{path}_geojson", geometry_type="Point")
+    write_features(pts, run_dir(spark, "matched_cameras_layer"), geometry_type="Point")
     return m
 
 
-def camera_road_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly vehicle counts per road from camera counts and matched camera sites, written by month."""
-    sites = match_cameras_to_roads(spark, root).where(F.col("road_id").isNotNull()).select("camera_id", "road_id")
+def write_camera_volume(spark: SparkSession, root: str) -> str:
+    """Write hourly vehicle counts per road, from camera counts and matched sites, by month; returns the folder."""
+    sites = _matches(spark, root).where(F.col("road_id").isNotNull()).select("camera_id", "road_id")
     named = read_table(spark, root, "camera_sites").select("camera_id", "camera_name", "direction").join(sites, "camera_id")
     volume = traffic.road_volume_from_cameras(camera_hourly_flow(read_table(spark, root, "camera_counts")), named)
-    return write_by_month(volume, f"{run_dir(spark, 'camera_road_volume')}/table")
+    path = f"{run_dir(spark, 'camera_road_volume')}/table"
+    write_by_month(volume, path)
+    return path
+
+
+def camera_road_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly small and large vehicles per road and the number of camera sites behind them."""
+    columns = [*traffic.HOUR_KEY, "small", "large", "sites"]
+    return spark.read.parquet(write_camera_volume(spark, root)).select(*columns)
 
 
 def camera_coverage_by_road_class(spark: SparkSession, root: str) -> DataFrame:
     """Share of roads of each type that carry at least one matched camera."""
     roads = read_table(spark, root, "roads")
     types = roads.select("road_id", road_type(road_rank(F.col("road_class"))).alias("road_type"))
-    m = cameras.match_cameras(read_table(spark, root, "camera_sites"), roads).where(F.col("road_id").isNotNull())
+    m = _matches(spark, root).where(F.col("road_id").isNotNull())
     per_road = m.groupBy("road_id").agg(F.count("*").alias("cams"))
     j = types.join(per_road, "road_id", "left")
     g = j.groupBy("road_type").agg(

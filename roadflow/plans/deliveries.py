@@ -13,6 +13,7 @@ import json
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -55,26 +56,35 @@ _CHUNK = 10_000
 
 
 def _load(files: DataFrame, name: str, decode: Callable[[dict], Iterator[tuple]], columns: str) -> DataFrame:
-    """Rows of all files that `decode` can read, after the file's id, its first column; the others go to the quarantine."""
+    """Rows of all files that `decode` can read, after the file's id, its first column; the others go to the quarantine.
+
+    Rows are written as they are decoded, so a long file needs little memory.
+    What came from a file before it turned out to be broken is left out later.
+    """
     key = files.columns[0]
     schema = f"{key} bigint, reason string, {columns}"
     names = files.sparkSession.createDataFrame([], schema).columns
 
+    def rows(file: dict) -> Iterator[tuple]:
+        try:
+            for row in decode(file):
+                yield file[key], None, *row
+        except _UNREADABLE as e:
+            yield file[key], f"{type(e).__name__}: {e}", *[None] * (len(names) - 2)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file in batch.to_dict("records"):
-                try:
-                    rows = [(file[key], None, *r) for r in decode(file)]
-                except _UNREADABLE as e:
-                    rows = [(file[key], f"{type(e).__name__}: {e}", *[None] * (len(names) - 2))]
-                for i in range(0, len(rows), _CHUNK):
-                    yield pd.DataFrame(rows[i : i + _CHUNK], columns=names, dtype=object)
+                decoded = rows(file)
+                while held := list(islice(decoded, _CHUNK)):
+                    yield pd.DataFrame(held, columns=names, dtype=object)
 
     base = run_dir(files.sparkSession, name)
     files.mapInPandas(run, schema).write.parquet(f"{base}/decoded")
     decoded = files.sparkSession.read.schema(schema).parquet(f"{base}/decoded")
     decoded.where("reason is not null").select(key, "reason").write.parquet(f"{base}/quarantine")
-    return decoded.where("reason is null").drop("reason")
+    broken = files.sparkSession.read.parquet(f"{base}/quarantine").select(key)
+    return decoded.drop("reason").join(broken, key, "left_anti")
 
 
 def _double(value: float | None) -> float | None:
@@ -95,9 +105,8 @@ def load_workbook_files(spark: SparkSession, root: str) -> DataFrame:
     """Count rows of every sheet of every delivered camera workbook, columns found by their headers."""
 
     def decode(file: dict) -> Iterator[tuple]:
-        for sheet, row_no, cells in decode_workbook(file["file_name"], _content(file)):
-            if any(v is not None for v in cells.values()):
-                yield file["file_name"], sheet, row_no, cells
+        for row in decode_workbook(_content(file)):
+            yield file["file_name"], *row
 
     rows = _load(_files(spark, root, "raw_volume"), "workbook_files", decode, "workbook string, sheet string, row_no int, cells map<string,string>")
     return rows.select("file_id", "workbook", "sheet", "row_no", *typed_counts(WORKBOOK_HEADERS))

@@ -14,9 +14,10 @@ from roadflow.functions.calendar import WORKDAY
 from roadflow.functions.projection import unproject_polygons
 from roadflow.functions.text import clean_name
 from roadflow.operators import layers, overlay
-from roadflow.operators.rollups import EmissionRollup, distinct_facts, per_area, top_cells, with_small_share
-from roadflow.session import run_dir
-from roadflow.sources.geojson import write_features
+from roadflow.operators.rollups import (MEASURES, PERIODIC_KEYS, EmissionRollup, distinct_facts, per_area, periodic_means, top_cells,
+                                        with_small_share)
+from roadflow.session import run_dir, written
+from roadflow.sources.geojson import geometry_struct, write_feature_texts, write_features
 from roadflow.sources.tables import read_table
 
 # --- layers ------------------------------------------------------------------
@@ -107,11 +108,13 @@ def named_facts(spark: SparkSession, root: str) -> DataFrame:
     The emission file's own name wins; when it is missing the road layer's
     name of the same road_id is used; rows still unnamed are dropped.
     """
-    facts = _facts(spark, root)
+    return _with_names(spark, root).where(F.col("road_name").isNotNull())
+
+
+def _with_names(spark: SparkSession, root: str) -> DataFrame:
     names = read_table(spark, root, "roads").select("road_id", clean_name(F.col("road_name")).alias("layer_name"))
-    f = facts.join(names, "road_id", "left")
-    f = f.withColumn("road_name", F.coalesce(clean_name(F.col("road_name")), F.col("layer_name")))
-    return f.where(F.col("road_name").isNotNull()).drop("layer_name")
+    f = _facts(spark, root).join(names, "road_id", "left")
+    return f.withColumn("road_name", F.coalesce(clean_name(F.col("road_name")), F.col("layer_name"))).drop("layer_name")
 
 
 def name_rollup(spark: SparkSession, root: str) -> EmissionRollup:
@@ -128,24 +131,21 @@ def grid_emission_year_total(spark: SparkSession, root: str) -> DataFrame:
     The rollup is written once as a table and both the layer and the
     returned rows are read from it.
     """
-    out = _materialise(spark, grid_rollup(spark, root).year_total(), "grid_year_total")
+    out = written(grid_rollup(spark, root).year_total(), "grid_year_total")
     write_grid_layer(spark, root, out, "grid_year_total_layer")
     return out
 
 
-def _materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def cell_shapes(spark: SparkSession, spec: layers.GridSpec) -> DataFrame:
+    """Outlines of all grid cells in WGS-84: grid_id, geometry."""
+    return layers.cell_polygons(layers.grid_cells(spark, spec)).select("grid_id", unproject_polygons(F.col("geometry")).alias("geometry"))
 
 
-def write_grid_layer(spark: SparkSession, root: str, rollup: DataFrame, name: str) -> str:
-    """Write a per-cell table with WGS-84 cell polygons as GeoJSON; returns the folder."""
-    roads = read_table(spark, root, "roads")
-    cells = layers.cell_polygons(layers.grid_cells(spark, layers.road_grid_spec(roads)))
-    cells = cells.select("grid_id", unproject_polygons(F.col("geometry")).alias("geometry"))
+def write_grid_layer(spark: SparkSession, root: str, rollup: DataFrame, name: str, width: float = 1000.0, length: float = 1000.0) -> str:
+    """Write a table per cell of this size with WGS-84 cell polygons as GeoJSON; returns the folder."""
+    spec = layers.road_grid_spec(read_table(spark, root, "roads"), width, length)
     path = run_dir(spark, name)
-    write_features(rollup.join(cells, "grid_id"), path, geometry_type="MultiPolygon")
+    write_features(rollup.join(cell_shapes(spark, spec), "grid_id"), path, geometry_type="MultiPolygon")
     return path
 
 
@@ -188,7 +188,7 @@ def _areas(spark: SparkSession, root: str) -> DataFrame:
 def region_emission_year_density(spark: SparkSession, root: str) -> DataFrame:
     """Yearly tonnes per km² per district; also writes the WGS-84 district layer."""
     out = per_area(region_rollup(spark, root).year_total(), _areas(spark, root), "region_id", _T)
-    out = _materialise(spark, out, "region_year_density")
+    out = written(out, "region_year_density")
     write_region_layer(spark, root, out, "region_year_density_layer")
     return out
 
@@ -228,7 +228,7 @@ def road_name_emission_map(spark: SparkSession, root: str) -> DataFrame:
     """Yearly tonnes per street name with the dissolved geometry of its roads."""
     totals = name_rollup(spark, root).year_total()
     shapes = layers.dissolve_roads_by_name(read_table(spark, root, "roads")).select("road_name", "geometry")
-    out = _materialise(spark, totals.join(shapes, "road_name").select("road_name", *_T, "geometry"), "road_name_year_total")
+    out = written(totals.join(shapes, "road_name").select("road_name", *_T, "geometry"), "road_name_year_total")
     write_features(out, run_dir(spark, "road_name_year_total_layer"), geometry_type="MultiLineString")
     return out
 
@@ -258,8 +258,8 @@ def export_emission_layers_geojson(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per written layer with its folder and feature count.
     """
-    grid = _materialise(spark, grid_rollup(spark, root).year_total(), "grid_year_total")
-    regions = _materialise(spark, per_area(region_rollup(spark, root).year_total(), _areas(spark, root),
+    grid = written(grid_rollup(spark, root).year_total(), "grid_year_total")
+    regions = written(per_area(region_rollup(spark, root).year_total(), _areas(spark, root),
                                            "region_id", _T), "region_year_density")
     totals = name_rollup(spark, root).year_total()
     shapes = layers.dissolve_roads_by_name(read_table(spark, root, "roads")).select("road_name", "geometry")
@@ -271,3 +271,48 @@ def export_emission_layers_geojson(spark: SparkSession, root: str) -> DataFrame:
     out.append(("road_name", p))
     counts = [(layer, path, spark.read.text(path).count()) for layer, path in out]
     return spark.createDataFrame(counts, "layer string, path string, features long")
+
+
+# --- all periodic maps at once -------------------------------------------------
+
+
+def periodic_emission_map_layers(spark: SparkSession, root: str, frame_date: str = "2021-07-01", day_factor: float = 365.0,
+                                 width: float = 1000.0, length: float = 1000.0) -> DataFrame:
+    """Daily, peak-hour and hourly NOx of grid cells, districts and streets, with their shapes.
+
+    Values are those of the separate day-average, peak-hour and hourly jobs, in
+    their units.  Hourly features are frames of an animation and carry the time
+    of their hour on `frame_date`.  All means come from one pass over the hourly
+    emissions.  Every layer and rollup is written as GeoJSON in WGS-84 below one
+    folder, as layer=.../rollup=...
+    """
+    roads, regions = read_table(spark, root, "roads"), read_table(spark, root, "regions")
+    spec = layers.road_grid_spec(roads, width, length)
+    means = written(periodic_means(_with_names(spark, root), [["road_id"], ["road_name", "road_id"]]), "periodic_means")
+    by_road, by_name = means.where("kind = 0").drop("road_name"), means.where("kind = 1 and road_name is not null")
+    summed = lambda df, unit: df.groupBy(F.col(unit).alias("unit"), *PERIODIC_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
+
+    def shared(weights: DataFrame, unit: str) -> DataFrame:
+        rows = by_road.join(weights.select("road_id", unit, "ratio"), "road_id")
+        return summed(rows.withColumns({m: F.col(m) * F.col("ratio") for m in MEASURES}), unit)
+
+    def features(rows: DataFrame, layer: str, shapes: DataFrame, geometry_type: str) -> DataFrame:
+        unit, geometry = shapes.columns
+        text = F.to_json(geometry_struct(F.col(geometry), geometry_type))
+        return rows.join(shapes.select(F.col(unit).alias("unit"), text.alias("geometry")), "unit") \
+            .select(F.lit(layer).alias("layer"), F.col("unit").cast("string").alias("unit_id"), *PERIODIC_KEYS, *MEASURES, "geometry")
+
+    grid = features(shared(overlay.road_grid_shares(roads, spec), "grid_id"), "grid", cell_shapes(spark, spec), "MultiPolygon")
+    areas = layers.region_areas(regions).withColumnRenamed("region_id", "unit")
+    density = per_area(shared(overlay.road_polygon_shares(roads, regions), "region_id"), areas, "unit", list(MEASURES))
+    region = features(density, "region", regions.select("region_id", "geometry"), "MultiPolygon")
+    street = features(summed(by_name, "road_name"), "road_name", layers.dissolve_roads_by_name(roads).select("road_name", "geometry"), "MultiLineString")
+
+    factor = F.when(F.col("rollup") == "day", day_factor / 1000).otherwise(1.0)
+    time = F.timestamp_add("HOUR", F.col("hour"), F.lit(frame_date).cast("timestamp_ntz"))
+    out = grid.unionByName(region).unionByName(street).select(
+        "layer", "rollup", "unit_id", "day_type", "peak", time.alias("frame_time"),
+        *[(F.col(m) * factor).alias(m) for m in MEASURES], "geometry")
+    out = written(out, "periodic_layers")
+    write_feature_texts(out, run_dir(spark, "periodic_layers_geojson"), ["layer", "rollup"])
+    return out

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import cleaning, layers
-from roadflow.session import run_dir
+from roadflow.session import run_dir, written
 from roadflow.sources.tables import read_table
 from roadflow.sources.text_files import read_emission_csv
 
@@ -24,6 +24,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
      .partitionBy(*partition_cols).parquet(path))
 
 
+def _checked(df: DataFrame) -> DataFrame:
+    """The checked rows, written once for the clean table and the quarantine alike."""
+    return written(df, "checked_rows")
+
+
 def _publish(spark: SparkSession, name: str, clean: DataFrame, quarantine: DataFrame,
              partition_cols: list[str], path: str | None = None) -> DataFrame:
     base = path or run_dir(spark, name)
@@ -34,13 +39,13 @@ def _publish(spark: SparkSession, name: str, clean: DataFrame, quarantine: DataF
 
 def ingest_hourly_volume(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Distinct hourly volume rows with valid keys and known roads, with PCU; the rest quarantined."""
-    good, bad = cleaning.ingest_volume(read_table(spark, root, "hourly_volume"), read_table(spark, root, "roads"))
+    good, bad = cleaning.ingest_volume(read_table(spark, root, "hourly_volume"), read_table(spark, root, "roads"), _checked)
     return _publish(spark, "hourly_volume", good, bad, ["year", "month"], path)
 
 
 def ingest_hourly_congestion(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The largest valid congestion level per hourly key; invalid rows quarantined."""
-    good, bad = cleaning.ingest_congestion(read_table(spark, root, "hourly_congestion"), read_table(spark, root, "roads"))
+    good, bad = cleaning.ingest_congestion(read_table(spark, root, "hourly_congestion"), read_table(spark, root, "roads"), _checked)
     return _publish(spark, "hourly_congestion", good, bad, ["year", "month"], path)
 
 
@@ -48,13 +53,13 @@ def ingest_road_emissions(spark: SparkSession, root: str, path: str | None = Non
                           csv_path: str | None = None) -> DataFrame:
     """Emissions from the table, or from a GB18030 text delivery when csv_path is given."""
     src = read_emission_csv(spark, csv_path) if csv_path else read_table(spark, root, "road_emissions")
-    good, bad = cleaning.ingest_emissions(src, read_table(spark, root, "roads"))
+    good, bad = cleaning.ingest_emissions(src, read_table(spark, root, "roads"), _checked)
     return _publish(spark, "road_emissions", good, bad, ["year", "month"], path)
 
 
 def ingest_camera_workbooks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Distinct workbook rows with trimmed names and valid counts, by month; the rest quarantined."""
-    good, bad = cleaning.ingest_camera_counts(read_table(spark, root, "camera_counts"))
+    good, bad = cleaning.ingest_camera_counts(read_table(spark, root, "camera_counts"), _checked)
     part = good.withColumn("year", F.year("analysis_time")).withColumn("month", F.month("analysis_time"))
     base = path or run_dir(spark, "camera_counts")
     write_partitions(part, f"{base}/clean", ["year", "month"])

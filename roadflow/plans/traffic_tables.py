@@ -7,8 +7,10 @@ cuts the lineage for the steps that follow.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import date_from_parts, day_type, peak, season, week_of_month, week_of_month_calendar
@@ -16,20 +18,25 @@ from roadflow.functions.labels import road_rank, road_type
 from roadflow.operators import features, traffic
 from roadflow.operators.sampling import holdout_flag, least_squares_line, regression_metrics, sample_exact, uniform
 from roadflow.session import run_dir
-from roadflow.sources.tables import read_table
+from roadflow.sources.tables import SCHEMAS, read_table
+
 
+def read_volume(spark: SparkSession, root: str, volume: str | None = None) -> DataFrame:
+    """The hourly vehicle counts per road: the input table, or the table written to the folder `volume`."""
+    if volume is None:
+        return read_table(spark, root, "hourly_volume")
+    return spark.read.schema(SCHEMAS["hourly_volume"]).parquet(volume)
 
-def _inputs(spark: SparkSession, root: str):
-    return (read_table(spark, root, "hourly_congestion"), read_table(spark, root, "hourly_volume"),
-            read_table(spark, root, "roads"))
+
+def _inputs(spark: SparkSession, root: str, volume: str | None = None):
+    return read_table(spark, root, "hourly_congestion"), read_volume(spark, root, volume), read_table(spark, root, "roads")
 
 
 def write_by_month(df: DataFrame, path: str) -> DataFrame:
     """Write partitioned by year and month and read the table back."""
     spark = df.sparkSession
     df.write.mode("overwrite").partitionBy("year", "month").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # --- road features -----------------------------------------------------------
@@ -81,9 +88,9 @@ def period_labels(spark: SparkSession, root: str) -> DataFrame:
 # --- training table ----------------------------------------------------------
 
 
-def training_rows(spark: SparkSession, root: str) -> DataFrame:
+def training_rows(spark: SparkSession, root: str, volume: str | None = None) -> DataFrame:
     """The training table as a lazy plan (road descriptors, congestion, counts, calendar features)."""
-    cong, vol, roads = _inputs(spark, root)
+    cong, vol, roads = _inputs(spark, root, volume)
     return traffic.training_table(cong, vol, features.road_descriptors(roads))
 
 
@@ -118,41 +125,36 @@ def build_prediction_input(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_training_months(spark: SparkSession, root: str, months: list[tuple[int, int]] | None = None,
                             table_path: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Build the training table month by month into whole month partitions.
-
-    Each month is computed from that month's rows only (the fault rule works
-    within a month; road descriptors come from one fit over all roads) and
-    written with dynamic partition overwrite, so its (year, month) partition
-    is replaced as a whole and no partial partition becomes visible.  A run
-    that was stopped goes on where it was if it is started again with the same
-    `run_id`; any other run replaces every month that it is given.  A month
-    that has no rows left is taken out of the result.
+    """Bring the training table up to date in whole month partitions.
+
+    All given months (by default those of hourly_volume) are built in one job
+    from their own rows; road descriptors come from one fit over all roads.  They
+    are written to a folder of this run first and then replace their (year,
+    month) partitions of the table as a whole, also when a month has no rows
+    left, so a stop leaves no partial partition.  A run that was stopped is
+    started again with the same `run_id` and passes over the months that it has
+    finished.  Months that aren't given stay untouched.
     """
     cong, vol, roads = _inputs(spark, root)
     if months is None:
-        months = [(r["year"], r["month"]) for r in vol.select("year", "month").distinct().orderBy("year", "month").collect()]
-    path = table_path or f"{run_dir(spark, 'training_months')}"
-    desc = features.road_descriptors(roads).persist()
-    done_path = f"{path}/_done"
+        months = [(r["year"], r["month"]) for r in vol.select("year", "month").distinct().collect()]
+    path = table_path or run_dir(spark, "training_months")
     try:
-        record = spark.read.parquet(done_path)
+        record = spark.read.parquet(f"{path}/_done")
         done = {(r["year"], r["month"]) for r in record.where(F.col("run_id") == run_id).collect()}
     except AnalysisException:  # the first run finds no record
         done = set()
-    for (y, m) in months:
-        if (y, m) in done:
-            continue
-        sel = (F.col("year") == y) & (F.col("month") == m)
-        t = traffic.training_table(cong.where(sel), vol.where(sel), desc)
-        (t.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(f"{path}/table"))
-        filled = not vol.where(sel).isEmpty() and not t.isEmpty()
-        spark.createDataFrame([(run_id, y, m, filled)], "run_id string, year int, month int, filled boolean") \
-            .withColumn("at", F.current_timestamp()).write.mode("append").parquet(done_path)
-    desc.unpersist()
-    last = spark.read.parquet(done_path).groupBy("year", "month").agg(F.max_by("filled", "at").alias("filled"))
-    table = spark.read.parquet(f"{path}/table")
-    return table.join(last.where("not filled"), ["year", "month"], "left_anti").select(*traffic.TRAINING_COLUMNS)
+    pending = sorted(set(months) - done)
+    chosen = reduce(Column.__or__, [(F.col("year") == y) & (F.col("month") == m) for y, m in pending], F.lit(False))
+    built = write_by_month(traffic.training_table(cong.where(chosen), vol.where(chosen), features.road_descriptors(roads)),
+                           f"{run_dir(spark, 'training_months')}/built")
+    built.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(f"{path}/table")
+    filled = {(r["year"], r["month"]) for r in built.select("year", "month").distinct().collect()}
+    for y, m in sorted(set(pending) - filled):
+        built.drop("year", "month").limit(0).write.mode("overwrite").parquet(f"{path}/table/year={y}/month={m}")
+    if pending:
+        spark.createDataFrame([(run_id, y, m) for y, m in pending], "run_id string, year int, month int").write.mode("append").parquet(f"{path}/_done")
+    return spark.read.schema(built.schema).parquet(f"{path}/table").select(*traffic.TRAINING_COLUMNS)
 
 
 # --- volume reports ----------------------------------------------------------

@@ -5,8 +5,8 @@ loaded by Spark's ``binaryFile`` source, so they are spread over the
 executors; each task decodes its files with ``zipfile`` and an XML parser and
 emits one row per data row: workbook name, sheet, row number and a map from
 header text to cell text.  Naming, typing and date conversion then happen in
-Spark expressions.  A workbook is decoded in one task, which bounds the work
-per task by the size of one file.
+Spark expressions.  A workbook is decoded in one task, row by row, so a task
+needs the memory of one packed file and its table of texts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -61,42 +63,64 @@ def _cell_text(c, shared: list[str]) -> str | None:
     return v.text
 
 
-def decode_workbook(name: str, content: bytes):
-    """Yield (sheet, row_no, {header: text}) for every data row of every sheet."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        for si in root.findall("m:si", _NS):
-            shared.append("".join(x.text or "" for x in si.iter(f"{{{_NS['m']}}}t")))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    for sh in book.find("m:sheets", _NS).findall("m:sheet", _NS):
-        target = targets[sh.get(f"{{{_NS['r']}}}id")]
-        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        sheet = ET.fromstring(z.read(path))
-        header: dict[int, str] = {}
-        for row in sheet.iter(f"{{{_NS['m']}}}row"):
-            r = int(row.get("r"))
-            cells = {}
-            for i, c in enumerate(row.findall("m:c", _NS)):
-                ref = c.get("r")
-                cells[_col_index(ref) if ref else i] = _cell_text(c, shared)
-            if not header:
-                header = {k: (v or "").strip() for k, v in cells.items()}
-                continue
-            yield sh.get("name"), r, {header[k]: v for k, v in cells.items() if k in header}
-
-
-def _decode_batches(batches):
+def _elements(archive: zipfile.ZipFile, path: str, inside: str, tag: str) -> Iterator[ET.Element]:
+    """The elements `tag` within `inside` one after the other; none is kept once the next is asked for."""
+    with archive.open(path) as stream:
+        holder = None
+        for event, element in ET.iterparse(stream, events=("start", "end")):
+            if event == "start" and element.tag == f"{{{_NS['m']}}}{inside}":
+                holder = element
+            elif event == "end" and element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                holder.clear()
+
+
+def _cells(row: ET.Element, shared: list[str]) -> dict[int, str | None]:
+    """The cells of a row by column; a cell without a reference follows the one before."""
+    cells, column = {}, -1
+    for c in row.findall("m:c", _NS):
+        column = _col_index(c.get("r")) if c.get("r") else column + 1
+        cells[column] = _cell_text(c, shared)
+    return cells
+
+
+def decode_workbook(content: bytes) -> Iterator[tuple[str, int, dict[str, str | None]]]:
+    """Yield (sheet, row_no, {header: text}) for every row below row 1 with a filled cell, in every sheet.
+
+    Row 1 names the columns; cells of columns without a name are left out.  Rows
+    are handed on as they are read, so the length of a sheet needs no memory;
+    the workbook's table of texts is kept.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            shared = ["".join(x.text or "" for x in si.iter(f"{{{_NS['m']}}}t")) for si in _elements(z, "xl/sharedStrings.xml", "sst", "si")]
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        for sheet in book.find("m:sheets", _NS).findall("m:sheet", _NS):
+            target = targets[sheet.get(f"{{{_NS['r']}}}id")]
+            path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+            header: dict[int, str] = {}
+            row_no = 0
+            for row in _elements(z, path, "sheetData", "row"):
+                row_no = int(row.get("r") or row_no + 1)
+                cells = _cells(row, shared)
+                if row_no == 1:
+                    header = {k: v.strip() for k, v in cells.items() if v and v.strip()}
+                elif any(v is not None for v in cells.values()):
+                    yield sheet.get("name"), row_no, {header[k]: v for k, v in cells.items() if k in header}
+
+
+_BATCH_ROWS = 10_000
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
         for path, content, mtime in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
-            name = posixpath.basename(path)
-            for sheet, r, cells in decode_workbook(name, bytes(content)):
-                out.append((name, sheet, r, cells, mtime))
-        yield pd.DataFrame(out, columns=["workbook", "sheet", "row_no", "cells", "loaded_at"])
+            rows = ((posixpath.basename(path), *row, mtime) for row in decode_workbook(bytes(content)))
+            while held := list(islice(rows, _BATCH_ROWS)):
+                yield pd.DataFrame(held, columns=["workbook", "sheet", "row_no", "cells", "loaded_at"])
 
 
 def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

@@ -45,6 +45,12 @@ def test_workbooks_cut_short_go_to_the_quarantine(spark, tmp_path, monkeypatch):
     assert {r.file_id: r.reason for r in kept.collect()} == {0: "BadZipFile: File is not a zip file", 1: "ValueError: no content"}
 
 
+def test_files_broken_after_some_rows_give_none(spark, tmp_path):
+    whole = f"{HEADER}\n" + "7,a,2021,7,1,3,0,1,2,3\n" * 3
+    root = deliver(spark, tmp_path, "nox", [whole.encode("gb18030"), whole.encode("gb18030") + b'8,"' + b"x" * 200_000 + b'",1'])
+    assert [r.file_id for r in deliveries.load_emission_files(spark, root).collect()] == [0] * 3
+
+
 def test_holes_join_the_innermost_shell_around_them():
     def square(a, b):
         return [(a, a), (a, b), (b, b), (b, a), (a, a)]  # clockwise

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.operators.modeling import ForestParams
-from roadflow.plans import models, traffic_tables
+from roadflow.plans import cameras, models, traffic_tables
+from roadflow.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +35,30 @@ def test_predictions_stay_within_training_labels(spark, sf0001, params):
     assert lo <= p_lo and p_hi <= hi
     mix = models.predict_vehicle_mix(spark, sf0001, params)
     assert mix.where((F.col("pred_ratio") < 0) | (F.col("pred_ratio") > 1)).count() == 0
+
+
+def test_flows_from_camera_counts_alone(spark, sf0001, params):
+    flows = models.city_flows_from_cameras(spark, sf0001, params, params)
+    (volume,) = {w[2] for w in models._KEPT if w[2]}  # the written table of counts per road
+    seen = spark.read.parquet(volume)
+    assert seen.count() == cameras.camera_road_hourly_volume(spark, sf0001).count()
+    keys = ["road_id", "year", "month", "day", "hour"]
+    inputs = models.prediction_input(spark, sf0001, volume)
+    assert flows.join(inputs, keys, "left_semi").count() == flows.count() == inputs.count()
+    assert flows.join(seen, "road_id", "left_anti").count() > 0  # roads without cameras
+    labels = models.fitted(spark, sf0001, "volume", params, volume)
+    least, most = labels.train.agg(F.min("label"), F.max("label")).first()
+    wrong = ~F.col("pcu").between(least, most) | ~F.col("small_share").between(0, 1) | (F.abs(F.col("small_share") + F.col("large_share") - 1) > 1e-9) \
+        | (F.abs(F.col("small_flow") + 2 * F.col("large_flow") - F.col("pcu")) > 1e-9 * F.col("pcu"))
+    assert flows.where(wrong).count() == 0
+
+
+def test_results_are_made_anew_when_tables_change(spark, sf0001, scratch):
+    tables = [read_table(spark, sf0001, t) for t in ("roads", "hourly_volume", "hourly_congestion")]
+    for name, table in zip(("roads", "hourly_volume", "hourly_congestion"), tables):
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    before = models.prediction_input(spark, scratch)
+    assert models.prediction_input(spark, scratch) is before
+    tables[2].limit(0).write.mode("append").parquet(f"{scratch}/hourly_congestion.parquet")
+    assert models.prediction_input(spark, scratch) is not before
+    assert [w[1] for w in models._KEPT].count(scratch) == 1

@@ -72,6 +72,9 @@ def test_refresh_replaces_corrected_and_emptied_months(spark, sf0001, scratch):
     volume.where("month <> 9").withColumn("small", F.col("small") * 10).write.mode("overwrite").parquet(f"{scratch}/hourly_volume.parquet")
     after = total(traffic_tables.refresh_training_months(spark, scratch, months, f"{scratch}/t"))
     assert 9 in before and after == {m: 10 * n for m, n in before.items() if m != 9}
+    assert total(spark.read.parquet(f"{scratch}/t/table")) == after  # nothing old is left in the folder
+    assert total(traffic_tables.refresh_training_months(spark, scratch, [], f"{scratch}/t")) == after
+    assert traffic_tables.refresh_training_months(spark, scratch, [(1999, 1)], f"{scratch}/new").count() == 0
 
 
 def test_camera_flows_become_road_volume(spark):

@@ -1,10 +1,10 @@
 """Reading camera workbooks (.xlsx) built by the test."""
 
+import tracemalloc
 import zipfile
+from pathlib import Path
 
-import pytest
-
-from roadflow.sources.workbooks import camera_counts_from_workbooks
+from roadflow.sources.workbooks import camera_counts_from_workbooks, decode_workbook
 
 CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
       '<Default Extension="xml" ContentType="application/xml"/></Types>')
@@ -61,3 +61,26 @@ def test_reads_every_sheet_and_types_cells(spark, scratch):
     assert (a.small_plates, a.large_plates, a.other_plates, a.total_flow) == (100, 20, 3, 123)
     assert b.large_plates is None and c.small_plates == -1 and c.camera_direction == "东西"
     assert a.loaded_at is not None
+
+
+def decoded(folder, *sheets):
+    write_workbook(f"{folder}/made_up.xlsx", list(sheets))
+    return list(decode_workbook(Path(f"{folder}/made_up.xlsx").read_bytes()))
+
+
+def test_only_row_one_names_columns_and_every_filled_row_counts(scratch):
+    nothing, beside = [None] * 3, [None, None, "x"]
+    assert decoded(scratch, [["a", "b", None], nothing, ["1", None, None], beside], [nothing, ["a", "b", None]]) == [
+        ("Sheet1", 3, {"a": "1"}), ("Sheet1", 4, {}), ("补录", 2, {})]
+
+
+def test_long_sheets_need_no_more_memory_than_short_ones(scratch):
+    peaks = []
+    for n in (2_000, 40_000):
+        write_workbook(f"{scratch}/{n}.xlsx", [[["a", "b"], *[[i, "x"] for i in range(n)]], []])
+        content = Path(f"{scratch}/{n}.xlsx").read_bytes()
+        tracemalloc.start()
+        assert sum(1 for _ in decode_workbook(content)) == n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
