@@ -1,4 +1,4 @@
-"""Spatial overlay of road lines with grid cells and polygons.
+"""Spatial overlay of road lines with grid cells.
 
 Roads are exploded to straight segments.  A segment is assigned to the cells
 of a regular grid by walking it column by column: for each column the segment
@@ -11,11 +11,11 @@ here is a nested loop and each stage is an ordinary shuffle or broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import geometry as geo
-from roadflow.functions.projection import CITY_GRID, TransverseMercator, project_line, project_polygons
+from roadflow.functions.projection import CITY_GRID, TransverseMercator, project_line
 from roadflow.operators.layers import GridSpec
 
 # Relative slack (in cell units) when deciding which cells a segment may touch;
@@ -118,163 +118,3 @@ def road_grid_shares(roads: DataFrame, spec: GridSpec, tm: TransverseMercator |
     return agg.where(F.col("length_m") > 0).select(
         "road_id", "grid_id", "length_m", (F.col("length_m") / F.col("road_len")).alias("ratio"),
     )
-
-
-# --- roads against polygons -------------------------------------------------
-
-_ON_EDGE_M = 1e-6
-
-
-def polygon_edges(projected: Column) -> Column:
-    """array<struct<ax, ay, bx, by>> of every ring edge of every polygon."""
-    def ring_edges(ring: Column) -> Column:
-        n = F.greatest(F.size(ring) - F.lit(1), F.lit(0))
-        return F.zip_with(F.slice(ring, 1, n), F.slice(ring, 2, n),
-                          lambda p, q: F.struct(p["x"].alias("ax"), p["y"].alias("ay"),
-                                                q["x"].alias("bx"), q["y"].alias("by")))
-    return F.flatten(F.flatten(F.transform(projected, lambda poly: F.transform(poly, ring_edges))))
-
-
-def _cross(ux: Column, uy: Column, vx: Column, vy: Column) -> Column:
-    return ux * vy - uy * vx
-
-
-def _point_on_edges(px: Column, py: Column, edges: Column, eps: float = _ON_EDGE_M) -> Column:
-    """True when the point lies within eps of any edge."""
-    def near(e: Column) -> Column:
-        ex, ey = e["bx"] - e["ax"], e["by"] - e["ay"]
-        wx, wy = px - e["ax"], py - e["ay"]
-        l2 = ex * ex + ey * ey
-        t = F.when(l2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (wx * ex + wy * ey) / l2))).otherwise(F.lit(0.0))
-        return F.hypot(wx - t * ex, wy - t * ey) <= F.lit(eps)
-    return F.exists(edges, near)
-
-
-def _point_inside(px: Column, py: Column, edges: Column) -> Column:
-    """Even-odd rule over all rings."""
-    def crosses(e: Column) -> Column:
-        straddle = (e["ay"] > py) != (e["by"] > py)
-        xint = e["ax"] + (py - e["ay"]) * F.try_divide(e["bx"] - e["ax"], e["by"] - e["ay"])
-        return F.when(straddle & (px < xint), F.lit(1)).otherwise(F.lit(0))
-    return F.pmod(F.aggregate(edges, F.lit(0), lambda s, e: s + crosses(e)), F.lit(2)) == F.lit(1)
-
-
-def _crossing_params(edges: Column) -> Column:
-    """Parameters t in [0, 1] where the segment (ax, ay)-(bx, by) meets any edge."""
-    ax, ay, bx, by = F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")
-    dx, dy = bx - ax, by - ay
-    dd = dx * dx + dy * dy
-
-    def params(e: Column) -> Column:
-        ex, ey = e["bx"] - e["ax"], e["by"] - e["ay"]
-        qx, qy = e["ax"] - ax, e["ay"] - ay
-        den = _cross(dx, dy, ex, ey)
-        t = F.try_divide(_cross(qx, qy, ex, ey), den)
-        u = F.try_divide(_cross(qx, qy, dx, dy), den)
-        scale = F.sqrt(dd) * F.hypot(ex, ey)
-        parallel = F.abs(den) <= F.lit(1e-12) * scale
-        collinear = parallel & (F.abs(_cross(qx, qy, dx, dy)) <= F.lit(1e-9) * F.sqrt(dd))
-        tq0 = F.try_divide(qx * dx + qy * dy, dd)
-        tq1 = F.try_divide((qx + ex) * dx + (qy + ey) * dy, dd)
-        proper = F.when(~parallel & t.between(0.0, 1.0) & u.between(0.0, 1.0), F.array(t))
-        overlap = F.when(collinear, F.array(tq0, tq1))
-        return F.coalesce(proper, overlap, F.array().cast("array<double>"))
-
-    raw = F.flatten(F.transform(edges, params))
-    inside = F.filter(raw, lambda t: (t > 0.0) & (t < 1.0))
-    return F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0.0), F.lit(1.0)), inside)))
-
-
-#: Polygon layers with at most this many edges are broadcast to the segments.
-MAX_BROADCAST_EDGES = 2_000_000
-
-
-def _small_layer(edges: DataFrame) -> bool:
-    """Check the polygon layer's size (one small aggregation) before broadcasting it."""
-    n = edges.agg(F.sum(F.size("edges"))).first()[0]
-    return n is not None and n <= MAX_BROADCAST_EDGES
-
-
-def road_polygon_shares(roads: DataFrame, polygons: DataFrame, id_col: str = "region_id",
-                        bucket_m: float = 2000.0, tm: TransverseMercator | None = CITY_GRID) -> DataFrame:
-    """How each road's length splits across polygons (districts).
-
-    A point is in a polygon layer row when it is inside any of its polygons by
-    the even-odd rule, boundary included.  A piece on a border shared by
-    several rows counts once, for the lowest id in string order.  Length
-    outside all polygons is lost.  Candidate (segment, polygon) pairs come from
-    a bucket equi-join: polygons emit the buckets of their bounding box, and a
-    pair is kept only in the bucket at the lower-left corner of the overlap of
-    both bounding boxes, so no pair is evaluated twice.  Each segment is cut at
-    the crossings of all its candidate polygons (one shuffle by segment, which
-    the per-piece owner resolution reuses); polygon edges are joined back by
-    broadcast when the layer's edge count is below a checked bound.
-    """
-    proj = _projected(F.col("geometry"), tm)
-    r = roads.select("road_id", proj.alias("geometry")).withColumn("road_len", geo.line_length(F.col("geometry")))
-    r = r.where(F.col("road_len") > 0)
-    segs = road_segments(r, keep=["road_len"]).where(F.col("seg_len") > 0)
-
-    b = F.lit(bucket_m)
-    segs = segs.select(
-        "*",
-        F.floor(F.least("ax", "bx") / b).alias("sbx0"), F.floor(F.greatest("ax", "bx") / b).alias("sbx1"),
-        F.floor(F.least("ay", "by") / b).alias("sby0"), F.floor(F.greatest("ay", "by") / b).alias("sby1"),
-    )
-    segs = segs.withColumn("kx", F.explode(F.sequence("sbx0", "sbx1"))).withColumn("ky", F.explode(F.sequence("sby0", "sby1")))
-
-    pgeom = F.col("geometry") if tm is None else project_polygons(F.col("geometry"), tm)
-    pg = polygons.select(F.col(id_col).alias("pid"), pgeom.alias("pgeom"))
-    pg = pg.select("pid", polygon_edges(F.col("pgeom")).alias("edges"))
-    pg = pg.select(
-        "pid", "edges",
-        F.array_min(F.transform("edges", lambda e: F.least(e["ax"], e["bx"]))).alias("px0"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e["ax"], e["bx"]))).alias("px1"),
-        F.array_min(F.transform("edges", lambda e: F.least(e["ay"], e["by"]))).alias("py0"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e["ay"], e["by"]))).alias("py1"),
-    ).where(F.size("edges") > 0)
-    pg = pg.select("*", F.floor(F.col("px0") / b).alias("pbx0"), F.floor(F.col("px1") / b).alias("pbx1"),
-                   F.floor(F.col("py0") / b).alias("pby0"), F.floor(F.col("py1") / b).alias("pby1"))
-    pg_keys = pg.withColumn("kx", F.explode(F.sequence("pbx0", "pbx1"))).withColumn("ky", F.explode(F.sequence("pby0", "pby1")))
-
-    cand = segs.join(pg_keys, ["kx", "ky"]).where(
-        (F.col("kx") == F.greatest("sbx0", "pbx0")) & (F.col("ky") == F.greatest("sby0", "pby0"))
-        & (F.least("ax", "bx") <= F.col("px1")) & (F.greatest("ax", "bx") >= F.col("px0"))
-        & (F.least("ay", "by") <= F.col("py1")) & (F.greatest("ay", "by") >= F.col("py0"))
-    )
-
-    # Split each segment at the crossings of every candidate polygon, so all
-    # candidates see the same pieces; edges stay out of this shuffle.
-    seg_key = ["road_id", "part", "seg"]
-    cand = cand.select(*seg_key, "road_len", "ax", "ay", "bx", "by", "seg_len", "pid",
-                       _crossing_params(F.col("edges")).alias("ts"))
-    w = Window.partitionBy(*seg_key)
-    cand = cand.withColumn("ts", F.array_sort(F.array_distinct(F.flatten(F.collect_list("ts").over(w)))))
-    edges = pg.select("pid", "edges")
-    if _small_layer(edges):
-        edges = F.broadcast(edges)
-    cand = cand.join(edges, "pid")
-    n = F.size("ts") - F.lit(1)
-    intervals = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.struct(F.element_at("ts", i).alias("t0"), F.element_at("ts", i + 1).alias("t1")),
-    )
-    pieces = cand.select(*seg_key, "road_len", "ax", "ay", "bx", "by", "seg_len", "pid", "edges",
-                         F.explode(intervals).alias("iv"))
-    tm_ = (F.col("iv.t0") + F.col("iv.t1")) / F.lit(2.0)
-    mx = F.col("ax") + (F.col("bx") - F.col("ax")) * tm_
-    my = F.col("ay") + (F.col("by") - F.col("ay")) * tm_
-    pieces = pieces.select(
-        *seg_key, "road_len", "pid", "edges", F.col("iv.t0").alias("t0"),
-        mx.alias("mx"), my.alias("my"),
-        ((F.col("iv.t1") - F.col("iv.t0")) * F.col("seg_len")).alias("piece"),
-    ).where(F.col("piece") > 0)
-    held = _point_on_edges(F.col("mx"), F.col("my"), F.col("edges")) | _point_inside(F.col("mx"), F.col("my"), F.col("edges"))
-    pieces = pieces.where(held)
-    # A piece held by several polygons (a shared border) goes to the lowest id.
-    owned = pieces.groupBy(*seg_key, "t0").agg(
-        F.min("pid").alias("pid"), F.first("piece").alias("piece"), F.first("road_len").alias("road_len"))
-    agg = owned.groupBy("road_id", "pid").agg(F.sum("piece").alias("length_m"), F.max("road_len").alias("road_len"))
-    return agg.where(F.col("length_m") > 0).select(
-        "road_id", F.col("pid").alias(id_col), "length_m", (F.col("length_m") / F.col("road_len")).alias("ratio"),
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.calendar import WORKDAY
 from roadflow.functions.projection import unproject_polygons
 from roadflow.functions.text import clean_name
-from roadflow.operators import layers, overlay
+from roadflow.operators import layers, overlay, tiles
 from roadflow.operators.rollups import (MEASURES, PERIODIC_KEYS, EmissionRollup, distinct_facts, per_area, periodic_means, top_cells,
                                         with_small_share)
 from roadflow.session import run_dir, written
@@ -57,7 +57,7 @@ def road_grid_shares(spark: SparkSession, root: str, width: float = 1000.0, leng
 
 def road_region_shares(spark: SparkSession, root: str) -> DataFrame:
     """Share of each road's length in each district."""
-    return overlay.road_polygon_shares(read_table(spark, root, "roads"), read_table(spark, root, "regions"))
+    return tiles.road_polygon_shares(read_table(spark, root, "roads"), read_table(spark, root, "regions"))
 
 
 def region_road_density(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +304,7 @@ def periodic_emission_map_layers(spark: SparkSession, root: str, frame_date: str
 
     grid = features(shared(overlay.road_grid_shares(roads, spec), "grid_id"), "grid", cell_shapes(spark, spec), "MultiPolygon")
     areas = layers.region_areas(regions).withColumnRenamed("region_id", "unit")
-    density = per_area(shared(overlay.road_polygon_shares(roads, regions), "region_id"), areas, "unit", list(MEASURES))
+    density = per_area(shared(tiles.road_polygon_shares(roads, regions), "region_id"), areas, "unit", list(MEASURES))
     region = features(density, "region", regions.select("region_id", "geometry"), "MultiPolygon")
     street = features(summed(by_name, "road_name"), "road_name", layers.dissolve_roads_by_name(roads).select("road_name", "geometry"), "MultiLineString")
 

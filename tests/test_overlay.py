@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import layers, overlay
+from roadflow.operators import layers, overlay, tiles
 
 from helpers import line, regions_df, roads_df
 
@@ -87,7 +87,7 @@ def test_region_shares_match_brute_force(spark):
     roads = roads_df(spark, [(rid, None, None, g) for rid, g in ROADS])
     regions = regions_df(spark, REGIONS)
     got = {(r.road_id, r.region_id): r.ratio
-           for r in overlay.road_polygon_shares(roads, regions, bucket_m=150.0, tm=None).collect()}
+           for r in tiles.road_polygon_shares(roads, regions, tile_m=150.0, tm=None).collect()}
     want = brute_force()
     assert set(got) == set(want)
     for k in want:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import WEEKEND, WORKDAY, MORNING_PEAK, EVENING_PEAK
-from roadflow.operators import layers, overlay
+from roadflow.operators import layers, overlay, tiles
 from roadflow.operators.rollups import EmissionRollup, distinct_facts, per_area, top_cells, with_small_share
 
 from helpers import collect_map, emissions_df, line, regions_df, roads_df
@@ -90,7 +90,7 @@ def test_region_density(spark, case):
     roads = case[0]
     region = regions_df(spark, [("r1", [[[{"x": 0.0, "y": -500.0}, {"x": 1000.0, "y": -500.0}, {"x": 1000.0, "y": 1500.0},
                                           {"x": 0.0, "y": 1500.0}, {"x": 0.0, "y": -500.0}]]])])
-    shares = overlay.road_polygon_shares(roads, region, tm=None)
+    shares = tiles.road_polygon_shares(roads, region, tm=None)
     s = {(r.road_id, r.region_id): r.ratio for r in shares.collect()}
     assert s == pytest.approx({(1, "r1"): 0.5})
     areas = spark.createDataFrame([("r1", 2.0)], "region_id string, area_km2 double")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.projection import project_line, unproject_line
 from roadflow.sources.geojson import parse_coordinates, read_feature_collection, write_features
+from roadflow.sources.geojson_reader import feature_texts
 from roadflow.sources.tables import read_table
 from roadflow.sources.text_files import read_csv_table, write_csv_by_month
 
@@ -26,11 +27,43 @@ def test_geojson_round_trip(spark, scratch):
     collection = {"type": "FeatureCollection", "features": [one]}
     with open(f"{scratch}/one.geojson", "w", encoding="utf-8") as fh:
         json.dump(collection, fh, ensure_ascii=False)
+    assert {r.properties["road_name"] for r in read_feature_collection(spark, f"{scratch}/layer").collect()} == {"甲路", None}
     back = read_feature_collection(spark, f"{scratch}/one.geojson")
     g = back.select(parse_coordinates(F.col("coordinates"), "MultiLineString").alias("g")).first().g
     assert [[(p.x, p.y) for p in part] for part in g] == [[(117.0, 36.6), (117.01, 36.61)], [(117.02, 36.6), (117.03, 36.6)]]
 
 
+def made_up_features():
+    """Features whose members come in any order and whose texts hold braces, quotes and backslashes."""
+    names = ["a", 'br{ace "}', "back\\", '\\"}{', "", "类型 }"]
+    for i in range(60):
+        members = [("type", "Feature"), ("properties", {"name": names[i % 6], "n": {"i": i}}),
+                   ("geometry", None if i % 7 == 0 else {"type": "LineString", "coordinates": [[i, k] for k in range(i % 50)]})]
+        yield dict(members[i % 3:] + members[: i % 3])
+
+
+@pytest.mark.parametrize("bytes_a_task", [97, 1 << 20])
+def test_features_are_the_same_however_a_file_is_dealt_out(spark, scratch, bytes_a_task):
+    features = list(made_up_features())
+    collection = {"crs": {"type": "name", "properties": {"name": "x"}}, "type": "FeatureCollection", "features": features, "bbox": [0, 0, 1, 1]}
+    texts = {"line": json.dumps(collection), "indented": json.dumps(collection, indent=1, ensure_ascii=False), "empty": '{"type": "FeatureCollection", "features": []}',
+             "lines": "\n".join(json.dumps(f) for f in features) + "\n"}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.json", "w", encoding="utf-8") as f:
+            f.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(bytes_a_task))
+    try:
+        found = feature_texts(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, text in texts.items():
+        got = [json.loads(r.feature) for r in found if r.file.endswith(f"/{name}.json")]
+        key = lambda f: f["properties"].get("n", {"i": -1})["i"]
+        want = features if name != "empty" else []
+        assert sorted([g for g in got if g["type"] == "Feature"], key=key) == want
+    assert read_feature_collection(spark, f"{scratch}/line.json").count() == 60
+
+
 def test_monthly_csv_round_trip(spark, sf0001, scratch):
     v = read_table(spark, sf0001, "hourly_volume")
     write_csv_by_month(v, f"{scratch}/csv")
