@@ -22,11 +22,10 @@ counts the ids of all shards before.  Blocks can be read alone and in any order.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +35,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from roadflow.llm.words import slices
+from roadflow.llm.words import slices, utf8
 from roadflow.session import run_dir
 
 BLOCK_IDS = 1 << 16
-#: About how many words a process keeps at hand with their ids, the first that it meets.
-KNOWN_WORDS = 120_000
+#: About how many words a process keeps at hand with their ids, the first that it meets; they take about 60 megabytes.
+KNOWN_WORDS = 400_000
 
 BLOCKS = ("shard int, block int, start long, planes array<binary>, doc_ids array<long>, doc_starts array<long>, "
           "doc_parts array<long>, doc_places array<long>")
@@ -49,47 +48,82 @@ PIECES = "shard long, doc_place long, doc_id long, doc_start long, block long, i
 DIGESTS = "shard long, doc_place long, doc_id long, doc_start long, block long, n_ids long, crc long"
 
 
-class WordwiseEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of words.
+_VISIBLE, _LEADS, _LETTERS, _SIGNS = np.zeros((4, 256), dtype=bool)
+_VISIBLE[33:127] = True
+_LEADS[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True  # first bytes of characters that can't be white space
+_LETTERS[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
+_SIGNS[[*b".,;:!?\n"]] = True
+
+
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where texts (their bytes and the offsets of the rows) can be cut without changing their ids, from 0 to the end.
 
-    Such a tokenizer splits a text before it merges anything: always before a
-    single blank between two characters that aren't white space, between a
-    letter and a sign or line end, and between a single line end and a letter.
-    Text cut there has the same ids as the whole, and most pieces came before.
+    A byte-level BPE tokenizer splits a text before it merges anything: always
+    before a single blank between two characters that aren't white space, and
+    between a letter and a sign or line end.
     """
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    if len(data) > 2:
+        before = _VISIBLE[data]  # whether a character that isn't white space ends here
+        inner = (data & 0xC0) == 0x80
+        before[1:] |= inner[1:] & _LEADS[data[:-1]] & (data[:-1] < 0xE0)
+        before[2:] |= inner[2:] & inner[1:-1] & _LEADS[data[:-2]]
+        cut[1:-2] = (data[1:-1] == 0x20) & before[:-2] & (_VISIBLE | _LEADS)[data[2:]]
+    cut[1:-1] |= _LETTERS[data[:-1]] & _SIGNS[data[1:]]
+    cut[offsets] = True
+    return np.flatnonzero(cut)
 
-    BLANK = re.compile(r"(?<=\S) (?=\S)")
-    SIGN = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?\n])|(?<=\S\n)(?=[A-Za-z])")
+
+class WordwiseEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, each different word once, and remembers the ids of words."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        known, cut, new = self.known, [], {}
-        for text in texts:
-            first, *rest = self.BLANK.split(text)
-            pieces = []
-            for word in (first, *[" " + w for w in rest]):
-                if word in known:
-                    pieces.append(word)
-                else:
-                    parts = self.SIGN.split(word)
-                    pieces += parts
-                    new.update((p, b"") for p in parts if p not in known)
-            cut.append(pieces)
-        names = list(new)
-        for at in range(0, len(names), 4096):
-            part = names[at : at + 4096]
-            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                new[piece] = np.array(code.ids, dtype="<u4").tobytes()
-        out = [b"".join([known[p] if p in known else new[p] for p in pieces]) for pieces in cut]
-        if len(known) < KNOWN_WORDS:
-            known.update((p, ids) for p, ids in new.items() if len(p) < 24)
-        return out
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # stands for a blank
+        self.known: dict[bytes, int] = {}
+        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _codes(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(c.ids, dtype="<u4") for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of words that begin with their only white space, and how many each has.
+
+        Many words in a row take half the time of as many single ones.  Only the
+        first id of each begins with a blank.
+        """
+        rows = [b"".join(words[i : i + 64]).decode() for i in range(0, len(words), 64)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *self._codes(rows)])
+        return ids, np.diff(np.append(np.flatnonzero(self.begins_word[ids]), len(ids)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets of the texts; null is empty."""
+        data, offsets = utf8(texts)
+        cuts = word_cuts(data, offsets)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        places = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        words, others = [], []
+        for i in np.flatnonzero(places < 0).tolist():
+            name = names[i]
+            (words if b" " + name.strip() == name and len(name.split()) == 1 and b"<" not in name and len(name) < 32 else others).append(i)
+        ids, sizes = self._words([names[i] for i in words])
+        codes = self._codes([names[i].decode() for i in others])
+        bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes, [len(c) for c in codes]]), dtype=np.int64)])
+        places[words + others] = np.arange(len(self.bounds) - 1, len(bounds) - 1)
+        all_ids = np.concatenate([self.ids, ids, *codes])
+        if len(self.known) < KNOWN_WORDS:
+            self.known.update((names[i], int(places[i])) for i in words)
+            self.bounds = bounds[: len(self.bounds) + len(words)]
+            self.ids = all_ids[: self.bounds[-1]]
+        used = places[pieces.indices.to_numpy()]
+        sizes = np.diff(bounds)[used]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return all_ids[np.repeat(bounds[used] - ends[:-1], sizes) + np.arange(ends[-1])], ends[np.searchsorted(cuts, offsets)]
 
 
 @lru_cache(maxsize=1)
@@ -129,11 +163,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
 
     for batch in batches:
         for part in slices(batch, "text"):
-            texts = [t or "" for t in part["text"].to_pylist()]
-            for doc_id, code in zip(part["doc_id"].to_pylist(), encoder.encode(texts)):
-                code += end
-                left = len(code) // 4
-                held += code
+            ids, bounds = encoder.encode(part["text"])
+            for doc_id, first, last in zip(part["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                held += ids[first:last].tobytes() + end
+                left = last - first + 1
                 begun = total
                 total += left
                 while left:
