@@ -12,10 +12,12 @@ with, which joins nearly all copies of one original into a group.  After that
 only documents of different groups that still share a key are compared: first
 each with its nearest, then every pair that is in different groups even so.
 
-Each set also has a parity sketch: every shingle flips one of `PARITY_BITS`
-bits.  Two sketches never differ in more bits than the sets differ in shingles,
-so a pair whose sketches differ too much is ruled out for certain, without its
-texts.  Every other pair is compared by the shingles of both whole texts.
+Each set also has a parity sketch: every shingle flips one of its bits, of which
+there are about eight for each shingle.  Two sketches never differ in more bits
+than the sets differ in shingles, so a pair whose sketches differ too much is
+ruled out for certain, without its texts.  Folded to `PARITY_BITS` bits, they
+still rule out most pairs at less cost.  Every other pair is compared by the
+shingles of both whole texts, and comes out once, at the first key it shares.
 
 A key that very many unlike documents share, say for a common passage, is not
 compared all against all.  Its documents are put together by their rarest
@@ -39,7 +41,7 @@ from roadflow.llm.tables import written
 from roadflow.llm.words import shingle_sets, slices
 
 BANDS, BAND_ROWS = 8, 2
-PARITY_BITS = 512
+PARITY_BITS, MOST_PARITY_BITS = 512, 1 << 16
 #: If more documents than this lie outside the largest group of a key, they are compared by rare shingles.
 OUTSIDE = 1000
 #: One crowded document in so many is searched for common shingles, and how many of these are told apart from rare ones.
@@ -47,7 +49,7 @@ SAMPLED, COMMON = 16, 1 << 17
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 2 * BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SIGNATURES = "doc_id long, n_shingles long, sum_hash long, xor_hash long, bands array<long>, parity array<long>"
+SIGNATURES = "doc_id long, n_shingles long, sum_hash long, xor_hash long, bands array<long>, parity array<long>, sketch array<long>"
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -55,15 +57,25 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.view(np.int64).ravel()))
 
 
-def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The parity sketch of each set."""
-    places = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
-    odd = np.bincount(places, minlength=len(sizes) * PARITY_BITS).astype(np.uint8) & 1
-    return np.packbits(odd).view(np.uint64).reshape(len(sizes), PARITY_BITS // 64)
+def _sketches(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parity sketches of all sets in a row, and the offsets of the sets; lengths double with the size of a set."""
+    wanted = np.clip(8 * sizes, PARITY_BITS, MOST_PARITY_BITS)
+    lengths = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    places = np.repeat(starts[:-1], sizes) + (shingles & np.repeat(lengths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    bits = np.zeros(starts[-1] // 8, np.uint8)
+    np.bitwise_xor.at(bits, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
+    return bits.view(np.uint64), starts // 64
+
+
+def _folded(sketches: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sketches of all sets folded to equal lengths."""
+    width = PARITY_BITS // 64
+    return np.bitwise_xor.reduceat(sketches.reshape(-1, width), bounds[:-1] // width, axis=0) if len(sketches) else np.zeros((0, width), np.uint64)
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row of `docs`: number of shingles, two hashes of the whole set, the minhash bands and the parity sketch."""
+    """Per row of `docs`: number of shingles, two hashes of the whole set, the minhash bands, and the parity sketch, folded and whole."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,9 +91,11 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                     xors[some] = np.bitwise_xor.reduceat(shingles * _FACTORS[0], firsts)
                     for i, factor in enumerate(_FACTORS):
                         bands[some, i // BAND_ROWS] = bands[some, i // BAND_ROWS] * _FACTORS[1] + np.minimum.reduceat(shingles * factor, firsts)
+                sketches, places = _sketches(shingles, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)), _lists(bands), _lists(_parities(shingles, sizes))],
-                    ["doc_id", "n_shingles", "sum_hash", "xor_hash", "bands", "parity"])
+                    [part["doc_id"], pa.array(sizes), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)), _lists(bands), _lists(_folded(sketches, places)),
+                     pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(sketches.view(np.int64)))],
+                    ["doc_id", "n_shingles", "sum_hash", "xor_hash", "bands", "parity", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURES)
 
@@ -106,14 +120,31 @@ def table_members(sets: DataFrame) -> DataFrame:
 
 
 def _differing() -> Column:
-    """In how many bits the parity sketches of the sets `a` and `b` differ."""
+    """In how many bits the folded sketches of the sets `a` and `b` differ."""
     return reduce(Column.__add__, [F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_BITS // 64)])
 
 
+def _differing_whole() -> Column:
+    """In how many bits the whole sketches differ; sets of similar size have sketches of equal lengths or one twice as long."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    size = F.least(F.size("a.sketch"), F.size("b.sketch"))
+    half = lambda c: F.when(F.size(c) == size, F.col(c)).otherwise(F.zip_with(F.slice(c, 1, size), F.slice(c, size + 1, size), xor))
+    return F.aggregate(F.zip_with(half("a.sketch"), half("b.sketch"), lambda x, y: F.bit_count(xor(x, y))), F.lit(0), lambda n, x: n + x)
+
+
 def _may_link(percent: int) -> Column:
-    """Whether sizes and sketches allow the sets `a` and `b` (structs with n and parity) to share `percent` of a hundred."""
+    """Whether sizes and sketches allow the sets `a` and `b` (structs with n, parity and sketch) to share `percent` of a hundred."""
     n, m = F.col("a.n"), F.col("b.n")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (_differing() * (100 + percent) <= (n + m) * (100 - percent))
+    near = lambda differing: differing * (100 + percent) <= (n + m) * (100 - percent)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & near(_differing()) & near(_differing_whole())
+
+
+def _first_shared(key: Column) -> Column:
+    """Whether no earlier band of either collection agrees in `a` and `b`, so that this is the first table key that they share."""
+    place = F.pmod(key, F.lit(BANDS * BANDS))
+    row, column = F.floor(place / BANDS), place % BANDS
+    apart = lambda i: F.col("a.bands")[i] != F.col("b.bands")[i]
+    return reduce(Column.__and__, [(row <= i) | apart(i) for i in range(BANDS - 1)] + [(column <= i) | apart(BANDS + i) for i in range(BANDS - 1)])
 
 
 def central_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -128,7 +159,7 @@ def central_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     centres = rows.join(rank, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id")).alias("c"))
     shared = rows.join(centres, "key").where("doc_id <> c.doc_id").groupBy("doc_id", "c").agg(F.count("*").alias("keys"))
     best = shared.groupBy("doc_id").agg(F.max(F.struct("keys", "c")).alias("best")).select(F.col("doc_id").alias("u"), F.col("best.c.doc_id").alias("v"))
-    sketch = F.struct("n", "parity")
+    sketch = F.struct("n", "parity", "sketch")
     return best.join(sets.select(F.col("doc_id").alias("u"), sketch.alias("a")), "u").join(sets.select(F.col("doc_id").alias("v"), sketch.alias("b")), "v") \
         .where(_may_link(percent)).select("u", "v")
 
@@ -189,13 +220,20 @@ def open_keys(rows: DataFrame) -> DataFrame:
     return written(rows.join(keys, "key"), "open_keys")
 
 
-def pairs_within_keys(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs u, v of open keys that are in different groups and may be linked, with `apart`."""
-    ready = rows.join(sets.select("doc_id", "n", "parity"), "doc_id")
-    one = ready.where("component <> largest").select("key", F.struct("doc_id", "n", "component", "parity").alias("a"))
-    two = ready.select("key", F.struct("doc_id", "n", "component", "parity").alias("b"))
-    pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
-    apart = _differing() / (F.col("a.n") + F.col("b.n"))
+def pairs_within_keys(rows: DataFrame, sets: DataFrame, percent: int, table_keys: bool) -> DataFrame:
+    """All pairs u, v of open keys that are in different groups and may be linked, with `apart`.
+
+    Pairs that share several table keys come out once; with other keys they may repeat.
+    """
+    ready = rows.join(sets.select("doc_id", "n", "bands", "parity", "sketch"), "doc_id")
+    doc = F.struct("doc_id", "n", "component", "largest", "bands", "parity", "sketch")
+    one = ready.where("component <> largest").select("key", doc.alias("a"))
+    two = ready.select("key", doc.alias("b"))
+    once = _first_shared(one["key"]) if table_keys else F.lit(True)
+    # Two documents outside the largest group meet twice, once each way round.
+    way = (F.col("a.doc_id") > F.col("b.doc_id")) | (F.col("b.component") == F.col("b.largest"))
+    pairs = one.join(two, (one["key"] == two["key"]) & (F.col("a.component") != F.col("b.component")) & way & once & _may_link(percent))
+    apart = _differing_whole() / (F.col("a.n") + F.col("b.n"))
     return pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("u"), F.least("a.doc_id", "b.doc_id").alias("v"), apart.alias("apart"))
 
 
@@ -209,12 +247,12 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
     share one of their rarest shingles, as any two to be linked do.
     """
     rows = open_keys(members.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    found = pairs_within_keys(rows.where(F.col("outside") <= OUTSIDE), sets, percent)
+    found = pairs_within_keys(rows.where(F.col("outside") <= OUTSIDE), sets, percent, table_keys=True)
     crowded = rows.where(F.col("outside") > OUTSIDE).select("doc_id", "component").distinct()
     if not crowded.isEmpty():
         crowded = written(crowded, "crowded")
         texts = written(maybe_listed(docs, crowded.select("doc_id")).join(crowded, "doc_id"), "crowded_texts")
-        found = found.unionByName(pairs_within_keys(open_keys(rare_shingles(texts, shingle_words, percent)), sets, percent))
+        found = found.unionByName(pairs_within_keys(open_keys(rare_shingles(texts, shingle_words, percent)), sets, percent, table_keys=False))
     return found.distinct()
 
 
@@ -270,9 +308,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = written(signatures(docs, shingle_words), "signatures")
     whole = ["n_shingles", "sum_hash", "xor_hash"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = written(usable.groupBy(*whole).agg(F.min(F.struct("doc_id", "bands", "parity")).alias("first"), F.count("*").alias("copies"))
+    sets = written(usable.groupBy(*whole).agg(F.min(F.struct("doc_id", "bands", "parity", "sketch")).alias("first"), F.count("*").alias("copies"))
                    .select(*whole, "first.*", "copies"), "distinct_sets")
-    keyed = sets.select("doc_id", F.col("n_shingles").alias("n"), "bands", "parity")
+    keyed = sets.select("doc_id", F.col("n_shingles").alias("n"), "bands", "parity", "sketch")
     members = written(table_members(keyed), "table_members")
     central = written(central_pairs(members, keyed, percent), "central_pairs")
     groups = written(components(confirmed(central, docs, shingle_words, percent)), "central_groups")

@@ -72,14 +72,27 @@ def test_near_duplicates_in_crowded_keys_need_to_agree_in_no_further_band(spark,
     assert_groups_match_brute_force(spark, texts)
 
 
-def test_parity_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 5000, n, dtype=np.uint64)) for n in (0, 1, 30, 400, 3000)]
-    sketches = near_duplicates._parities(np.concatenate(sets), np.array([len(s) for s in sets]))
-    for a, one in zip(sets, sketches):
-        for b, two in zip(sets, sketches):
+    whole, bounds = near_duplicates._sketches(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, one in zip(sets, near_duplicates._folded(whole, bounds)):
+        for b, two in zip(sets, near_duplicates._folded(whole, bounds)):
             differing = sum(int(x).bit_count() for x in one ^ two)
             assert differing <= len(np.setxor1d(a, b))
+    assert np.diff(bounds).tolist() == [8, 8, 8, 64, 512]
+
+
+def test_documents_of_one_long_template_give_few_pairs(spark, monkeypatch):
+    """Documents that share much, but too little to be linked, are ruled out without their texts, and each pair comes out once."""
+    rng = random.Random(12)
+    template, texts = made_up_text(rng, 1500).split(), []
+    for _ in range(80):
+        texts.append(with_new_words(rng, template, 70))
+    counts, whole = [], near_duplicates.pairs_within_keys
+    monkeypatch.setattr(near_duplicates, "pairs_within_keys", lambda *a, **k: counts.append(whole(*a, **k).count()) or whole(*a, **k))
+    assert_groups_match_brute_force(spark, texts)
+    assert counts[0] < 80
 
 
 def test_near_duplicates_of_odd_tables(spark):
