@@ -7,7 +7,8 @@ shared q-grams are counted in overlapping bands of diagonals, bands that reach
 the bound are kept, and a banded alignment decides.
 
 Texts are compared by character, lower-cased, every white-space character as a
-blank.  Passages shorter than `SHORTEST` characters say nothing about where a
+blank.  Passages shorter than `EXACT_BELOW` characters have to stand in a text
+exactly as they are.  Those shorter than one q-gram say nothing about where a
 text comes from and are not searched.
 """
 
@@ -25,7 +26,7 @@ from roadflow.llm.words import mix, slices, utf8
 Q = 12
 #: Edits allowed per character of a passage.
 EDIT_RATE = 0.05
-SHORTEST = 3 * Q
+EXACT_BELOW = 3 * Q
 #: Benchmark text searched in one pass over the documents; a larger benchmark takes several.
 PASS_CHARS = 1 << 22
 WINDOW = 1 << 18
@@ -74,7 +75,7 @@ class Passages:
         self.ids, self.points = [], []
         for item_id, text in items:
             points, _ = characters(*utf8(pa.array([text])))
-            if len(points) >= SHORTEST:
+            if len(points) >= Q:
                 self.ids.append(item_id)
                 self.points.append(points)
         grams = [qgrams(p) for p in self.points]
@@ -86,7 +87,7 @@ class Passages:
         self.seen = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.seen[self.keys >> np.uint64(64 - TABLE_BITS)] = True
         lengths = np.array([len(p) for p in self.points], dtype=np.int64)
-        self.edits = np.floor(lengths * EDIT_RATE).astype(np.int64)
+        self.edits = np.where(lengths < EXACT_BELOW, 0, np.floor(lengths * EDIT_RATE)).astype(np.int64)
         self.bound = lengths - Q + 1 - self.edits * Q
 
     def hits(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,7 +172,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `start` and `end` count characters of the whole text; of several regions
     the one with the fewest edits, then the first, is given.  A null text
-    holds nothing; null and short passages are not searched.  Repeated rows
+    holds nothing; null passages and those under Q characters are not searched.  Repeated rows
     of documents or passages give repeated matches; an empty table gives none.
     Other columns are not read.
     """

@@ -1,10 +1,14 @@
-"""Document fingerprints that hold the hashes of all shingles.
+"""Document fingerprints as threshold-scaled sketches.
 
-A fingerprint holds the hash of every distinct five-word shingle, so its length
-follows that of the document, and any text of at least five words can be looked
-for in a very long one.  A fraction of all hashes wouldn't do: short texts often
-have none in it.  Fingerprints of two texts merge into that of both by
-`merge_sketches`.
+A fingerprint holds the hashes of a document's distinct five-word shingles that
+lie below a fixed threshold, half of all.  Its length follows that of the
+document, and whether a hash is kept depends on its shingle alone, so a text can
+be looked for in a far longer one.  Fingerprints of two texts merge into that of
+both by `merge_sketches`.
+
+A text with n shingles has no hash below the threshold once in 2^n.  It then
+keeps its smallest hash, which finds equal texts but not longer ones that hold
+it: of texts of 14 words that is one in a thousand.
 
 Everything here is made of SQL functions.
 """
@@ -15,6 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
+#: Hashes are spread evenly over all 64-bit numbers, so half of them are negative.
+THRESHOLD = 0
+
+
+def _kept(hashes: Column) -> Column:
+    """The sorted hashes below the threshold, or the smallest if there are none."""
+    ordered = F.sort_array(F.array_distinct(hashes))
+    below = F.filter(ordered, lambda h: h < THRESHOLD)
+    return F.when(F.size(below) > 0, below).otherwise(F.slice(ordered, 1, 1))
 
 
 def with_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -28,16 +41,16 @@ def with_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
     many = F.transform(F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS), lambda i: F.xxhash64(*[F.get(F.col(w), i + k) for k in range(SHINGLE_WORDS)]))
     one = F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
     df = df.withColumn(s, F.when(F.size(w) >= SHINGLE_WORDS, many).otherwise(one))
-    return df.withColumn(name, F.sort_array(F.array_distinct(s))).drop(w, s)
+    return df.withColumn(name, _kept(F.col(s))).drop(w, s)
 
 
 def merge_sketches(a: Column, b: Column) -> Column:
     """The sketch of two texts together."""
-    return F.sort_array(F.array_union(a, b))
+    return _kept(F.array_union(a, b))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Part of the smaller text's shingles that the other holds, too; of two texts without words 1."""
+    """Estimated part of the smaller text's shingles that the other holds, too; of two texts without words 1."""
     least = F.least(F.size(a), F.size(b))
     return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).when(F.size(a) == F.size(b), 1.0).otherwise(0.0)
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.words import slices, utf8
 
-#: Bytes of sample text over all languages and at most per language.  They bound the model's size in every task.
-SAMPLE_BYTES, LANGUAGE_BYTES = 1 << 17, 1 << 14
+#: Bytes of sample text over all languages, and at most and at least per language, however many there are.
+SAMPLE_BYTES, LANGUAGE_BYTES, LEAST_BYTES = 1 << 17, 1 << 14, 1 << 11
 #: Bytes taken from one sample document, so that the sample holds many documents.
 EXCERPT_BYTES = 512
 PIECE = 256
@@ -119,23 +119,26 @@ def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: Column | None = None) -> LanguageModel:
-    """Learn from a sample of (text, lang), drawn by the hash of `key` (by default of the text).
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Learn every language in (text, lang) from a sample that is drawn by the hash of the texts.
 
-    Per language about LANGUAGE_BYTES of text come to the driver, in excerpts of
-    EXCERPT_BYTES from whole-table draws; SAMPLE_BYTES bound them all.  Rows
-    with a null text or language are left out.
+    Per language LANGUAGE_BYTES of text come to the driver, or with very many
+    languages less, but at least LEAST_BYTES.  They are excerpts of EXCERPT_BYTES
+    from a hashed place in different texts.  Rows with a null text or language
+    are left out.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.abs(F.xxhash64(key if key is not None else F.col(text))).alias("place"))
-    rows = rows.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(SAMPLE_BYTES // 2048).collect()}
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.abs(F.xxhash64(text)).alias("place")) \
+        .where("lang is not null and text is not null")
+    # One row per language.
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("place").alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.zeros(256, np.uint8), [], 1)
-    budget = min(LANGUAGE_BYTES, SAMPLE_BYTES // len(counts))
+    budget = max(LEAST_BYTES, min(LANGUAGE_BYTES, SAMPLE_BYTES // len(counts)))
     wanted = 4 * (budget // EXCERPT_BYTES)  # many documents are short, and the draw is a matter of luck
     odds = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, wanted / n)))])
-    drawn = rows.where(F.col("place") % 1000003 < F.try_element_at(odds, F.col("lang")) * 1000003) \
-        .select("lang", "place", F.substring("text", 1, EXCERPT_BYTES).alias("text")).toPandas()
+    begin = 1 + F.pmod(F.xxhash64("place"), F.greatest(F.length("text") - EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
+    drawn = rows.where(F.col("place") % 1000003 <= F.try_element_at(odds, F.col("lang")) * 1000003) \
+        .select("lang", "place", F.substring("text", begin, F.lit(EXCERPT_BYTES)).alias("text")).distinct().toPandas()
     drawn = drawn.sort_values(["lang", "place", "text"])
     samples = {}
     for name, texts in drawn.groupby("lang")["text"]:
@@ -205,5 +208,5 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the labels of four fifths of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
-    model = fit(docs.where(~held_out(F.col("doc_id"), 5, 0)), key=F.col("doc_id"))
+    model = fit(docs.where(~held_out(F.col("doc_id"), 5, 0)))
     return identify(docs, model).select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "lang_pred", "score", "phrase_rate")

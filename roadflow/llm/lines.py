@@ -75,6 +75,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
     near = distinct.join(halves.join(shared, "half").select("hash").distinct(), "hash", "left_semi").select("hash", "at")
     near = written(split.select("doc_id", "line_no", "line").join(near.select("hash", "at", "at.*").hint("merge"), ["doc_id", "line_no"])
+                   .where(F.xxhash64("line") == F.col("hash"))  # other rows may repeat the doc_id with another text
                    .groupBy("hash", "at").agg(F.min("line").alias("line")), "lines_with_shared_halves")
 
     v = variants(near)

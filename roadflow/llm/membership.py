@@ -40,5 +40,5 @@ def maybe_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def not_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is null or not among `ids`."""
     marked = _marked(ids)
-    some = docs.where(marked).join(ids.select(F.col("doc_id").alias("listed_id")), F.col("doc_id") == F.col("listed_id"), "left_anti")
+    some = docs.where(marked).alias("d").join(ids.select("doc_id").alias("i"), F.col("d.doc_id") == F.col("i.doc_id"), "left_anti")
     return docs.where(~marked).unionByName(some)

@@ -125,22 +125,30 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, max_epochs:
 
     A null text has size 0; a null source is a source of its own; rows that
     repeat a doc_id are taken together.  An empty table gives an empty result.
+    A column of `docs` that is called mix gives way to the new one.
     """
-    place = F.xxhash64(F.lit(seed), docs["doc_id"])
+    mixed = _mixed(docs, weights, share, max_epochs, seed)
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], "mix")
+
+
+def _mixed(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int) -> DataFrame:
+    """The rows of `docs` as a column `row`, whatever their columns are called, with `mix`."""
+    place = F.xxhash64(F.lit(seed), "doc_id")
     sized = written(docs.select("source", n_words("text").alias("size"), place.alias("place")), "mix_sizes")
     plan = written(source_plan(sized, weights, share, max_epochs), "source_plan")
     plan = plan.select(F.struct(*plan.columns).alias("plan"))
-    again = F.when(F.col("mix_size") * LARGE > F.col("plan.source_size"), place <= F.col("plan.large_cut")).otherwise(place <= F.col("plan.small_cut"))
-    copies = F.col("plan.whole") + F.coalesce(again, F.lit(False)).cast("long")
-    mix = F.struct(F.col("mix_size").alias("size"), "plan.source_size", "plan.target", copies.alias("copies"))
-    rows = docs.withColumn("mix_size", n_words("text"))
-    return rows.join(plan, docs["source"].eqNullSafe(F.col("plan.source"))).select(*[docs[c] for c in docs.columns], mix.alias("mix"))
+    rows = docs.select(F.struct("*").alias("row"), "source", n_words("text").alias("size"), place.alias("place"))
+    cut = F.when(F.col("size") * LARGE > F.col("plan.source_size"), F.col("plan.large_cut")).otherwise(F.col("plan.small_cut"))
+    copies = F.col("plan.whole") + F.coalesce(F.col("place") <= cut, F.lit(False)).cast("long")
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))) \
+        .select("row", F.struct("size", "plan.source_size", "plan.target", copies.alias("copies")).alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes its document; columns as in `docs`."""
-    rows = mix_sources(docs, weights, share, max_epochs, seed).where("mix.copies > 0")
-    return rows.withColumn("mix", F.explode(F.array_repeat("mix", F.col("mix.copies").cast("int")))).drop("mix")
+    rows = _mixed(docs, weights, share, max_epochs, seed).where("mix.copies > 0")
+    copies = rows.select("row", F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int"))))
+    return copies.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

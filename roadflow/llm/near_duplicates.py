@@ -285,8 +285,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
                         linked.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
                     yield half.select(["u", "v"]).filter(pa.array(linked))
 
-    one = maybe_listed(docs, pairs.select(F.col("u").alias("doc_id"))).select(F.col("doc_id").alias("u"), "text")
-    two = maybe_listed(docs, pairs.select(F.col("v").alias("doc_id"))).select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
+    # Written first, so that no task needs a Python process for the filter and another to compare.
+    texts = written(maybe_listed(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()), "texts_to_compare")
+    one, two = texts.select(F.col("doc_id").alias("u"), "text"), texts.select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
     # First the smaller ids and centres, which recur: rows that repeat a text compress well when they are shuffled again.
     return pairs.join(two, "v").join(one, "u").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")
 

@@ -39,8 +39,10 @@ from roadflow.llm.words import slices, utf8
 from roadflow.session import run_dir
 
 BLOCK_IDS = 1 << 16
-#: About how many words a process keeps at hand with their ids, the first that it meets; they take about 60 megabytes.
-KNOWN_WORDS = 400_000
+#: About how many words a process keeps at hand with their ids, the first that it meets; they take about 30 megabytes.
+KNOWN_WORDS = 200_000
+#: Bytes of text encoded at once.
+SLICE_BYTES = 1 << 20
 
 BLOCKS = ("shard int, block int, start long, planes array<binary>, doc_ids array<long>, doc_starts array<long>, "
           "doc_parts array<long>, doc_places array<long>")
@@ -162,7 +164,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
         return pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
 
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             ids, bounds = encoder.encode(part["text"])
             for doc_id, first, last in zip(part["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 held += ids[first:last].tobytes() + end

@@ -1,9 +1,12 @@
 """Duplicate, contamination, mixing and URL operators against brute force on small tables."""
 
+import functools
+import hashlib
 import random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from roadflow.llm import components, contamination, fingerprints, lines, membership, mixing, near_duplicates, urls
@@ -137,9 +140,11 @@ def test_edited_passages_are_found_within_their_budget(spark):
         return "".join(out)
 
     texts = [made_up_text(rng, 30) + " " + edited(n) + " " + made_up_text(rng, 30) for n in (0, 1, most, 3 * most)] + [None, "", passage.upper().replace(" ", "\n")]
-    items = spark.createDataFrame([(1, passage), (2, None), (3, "short one")], "item_id long, text string")
+    texts.append("is it true that What is\nTHIS thing? yes")
+    items = spark.createDataFrame([(1, passage), (2, None), (3, "short one"), (4, "what is this thing?"), (5, "what is that thing?")], "item_id long, text string")
     got = {r.doc_id: r for r in contamination.find_passages(table(spark, texts), items).collect()}
-    assert set(got) == {0, 1, 2, 6} and [got[i].edits for i in (0, 1, 6)] == [0, 1, 0]
+    assert set(got) == {0, 1, 2, 6, 7} and [got[i].edits for i in (0, 1, 6)] == [0, 1, 0]
+    assert (got[7].item_id, got[7].start, got[7].end) == (4, 16, 35)  # short passages have to be whole
     for i in (0, 1, 2):
         assert edit_distance(texts[i][got[i].start : got[i].end], passage) == got[i].edits <= most
     assert contamination.find_passages(table(spark, texts), items.where("false")).count() == 0
@@ -153,6 +158,31 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
     assert lines.drop_repeated_lines(table(spark, []).where("false")).count() == 0
 
 
+def plain_sketch(text):
+    """The hashes below the middle of all 64-bit numbers, of five words each."""
+    hashed = lambda parts: functools.reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    words = [hashed([w.lower().encode()]).to_bytes(8, "little") for w in text.split()]
+    shingles = [words[i : i + 5] for i in range(len(words) - 4)] or ([words] if words else [])
+    signed = sorted({h - (1 << 64) if h >> 63 else h for h in map(hashed, shingles)})
+    return [h for h in signed if h < 0] or signed[:1]
+
+
+def test_fingerprint_columns_equal_a_plain_version(spark):
+    rng = random.Random(11)
+    texts = [made_up_text(rng, n) for n in (0, 1, 3, 5, 6, 9, 40, 400, 400)] + [None, " a  b\n", "\U0001f600 é " * 9]
+    texts[8] = " ".join(texts[7].split()[:300]) + " " + texts[8]
+    got = {r.doc_id: r for r in fingerprints.fingerprint_edits(table(spark, texts)).collect()}
+    likeness = lambda a, b: len(set(a) & set(b)) / min(len(a), len(b)) if a and b else float(len(a) == len(b))
+    for i, text in enumerate(texts):
+        text, after = text or "", texts[i - 1] or ""  # the next smaller id; after the first comes the last
+        third = len(text) // 3
+        edited = text[: len(text) - third] + after[:third]
+        sketches = [plain_sketch(t) for t in (text, edited, after)]
+        assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert [got[i].fingerprint, got[i].edited_fingerprint] == [",".join(f"{h % (1 << 64):x}" for h in s) for s in sketches[:2]]
+        assert [got[i].near_edited, got[i].near_next] == [likeness(sketches[0], s) for s in sketches[1:]]
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_merge(spark):
     rng = random.Random(1)
     long, other = made_up_text(rng, 900), made_up_text(rng, 900)
@@ -162,13 +192,13 @@ def test_fingerprints_are_equal_for_equal_texts_and_merge(spark):
     assert got[1].near_next == 1 and got[2].near_next < 0.1 and 0.4 < got[2].near_edited < 0.9
     two = fingerprints.with_sketch(fingerprints.with_sketch(spark.createDataFrame([(long, other)], "a string, b string"), "a", "sa"), "b", "sb")
     both = two.select(fingerprints.merge_sketches(F.col("sa"), F.col("sb")).alias("m"), "sa", "sb").first()
-    assert set(both.m) == set(both.sa) | set(both.sb)
+    assert set(both.m) == set(both.sa) | set(both.sb) and len(both.m) < 0.6 * 1792
     assert fingerprints.fingerprint_edits(table(spark, []).where("false")).count() == 0
 
 
 def test_short_texts_are_found_in_long_ones(spark):
     rng, texts = random.Random(8), []
-    for n in range(1, 21):
+    for n in range(11, 31):
         words = made_up_text(rng, 400).split()
         texts += [" ".join(words), " ".join(words[100 : 104 + n])]
     got = fingerprints.fingerprint_edits(table(spark, texts)).orderBy("doc_id").collect()
@@ -208,6 +238,15 @@ def test_mix_meets_the_water_level(spark, share):
     assert copies.columns == docs.columns and copies.count() == got["copies"].sum()
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "s", "a b c", i, 7, 8, 9, 10) for i in range(20)], "doc_id long, source string, text string, mix long, size int, place int, plan int, row int")
+    assert mixing.mix_sources(docs, [1], 1).select("size", "plan", "mix.copies").distinct().collect() == [(7, 9, 1)]
+    copies = mixing.mixed_documents(docs, [1], 2)
+    assert copies.columns == docs.columns and sorted(r.mix for r in copies.collect()) == sorted([*range(20)] * 2)
+    listed = docs.selectExpr("*", "1 as listed_id", "2 as i")
+    assert membership.not_listed(listed, spark.range(15).withColumnRenamed("id", "doc_id")).count() == 5
+
+
 def test_mix_of_nothing(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "a", "")], "doc_id long, source string, text string")
     assert [r.copies for r in mixing.mix_sources(docs, [1], 1.5).select("mix.copies").collect()] == [0, 0]
