@@ -8,9 +8,11 @@ of their shingles meet in some table with probability
 
 Documents with equal shingle sets are first merged into one.  Then each
 document is compared with the one central document that it shares most keys
-with, which joins nearly all copies of one original into a group.  After that
-only documents of different groups that still share a key are compared: first
-each with its nearest, then every pair that is in different groups even so.
+with, which joins nearly all copies of one original into a group.  Those left
+over are tried against one member of the largest group in each of their keys, a
+different one each time.  After that only documents of different groups that
+still share a key are compared: first each with its nearest, then every pair that
+is in different groups even so.
 
 Each set also has a parity sketch: every shingle flips one of its bits, of which
 there are about eight for each shingle.  Two sketches never differ in more bits
@@ -159,11 +161,33 @@ def central_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     centres = rows.join(rank, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id")).alias("c"))
     shared = rows.join(centres, "key").where("doc_id <> c.doc_id").groupBy("doc_id", "c").agg(F.count("*").alias("keys"))
     best = shared.groupBy("doc_id").agg(F.max(F.struct("keys", "c")).alias("best")).select(F.col("doc_id").alias("u"), F.col("best.c.doc_id").alias("v"))
+    return likely(best, sets, percent)
+
+
+def likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs u, v whose sizes and sketches allow a link."""
     sketch = F.struct("n", "parity", "sketch")
-    return best.join(sets.select(F.col("doc_id").alias("u"), sketch.alias("a")), "u").join(sets.select(F.col("doc_id").alias("v"), sketch.alias("b")), "v") \
+    return pairs.join(sets.select(F.col("doc_id").alias("u"), sketch.alias("a")), "u").join(sets.select(F.col("doc_id").alias("v"), sketch.alias("b")), "v") \
         .where(_may_link(percent)).select("u", "v")
 
 
+def trial_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Each document outside the largest group of an open key with one member of that group, if they may be linked: u, v.
+
+    The member follows from the key, so a document that shares many keys with a
+    group is tried against many of its members, but never more than it has keys.
+    """
+    rows = open_keys(grouped(members, groups))
+    inside = F.col("component") == F.col("largest")
+    chosen = rows.where(inside).groupBy("key").agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("v"))
+    return likely(rows.where(~inside).join(chosen, "key").select(F.col("doc_id").alias("u"), "v").distinct(), sets, percent)
+
+
+def grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of all keys with their group: key, doc_id, component."""
+    return members.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
+
 def common_shingles(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles in a sample of `texts`, sorted, and in how many texts each is."""
 
@@ -246,7 +270,7 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
     paired with all others.  The documents of all other keys are paired if they
     share one of their rarest shingles, as any two to be linked do.
     """
-    rows = open_keys(members.join(groups, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    rows = open_keys(grouped(members, groups))
     found = pairs_within_keys(rows.where(F.col("outside") <= OUTSIDE), sets, percent, table_keys=True)
     crowded = rows.where(F.col("outside") > OUTSIDE).select("doc_id", "component").distinct()
     if not crowded.isEmpty():
@@ -315,12 +339,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = written(table_members(keyed), "table_members")
     central = written(central_pairs(members, keyed, percent), "central_pairs")
     groups = written(components(confirmed(central, docs, shingle_words, percent)), "central_groups")
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        """The groups with what the confirmed ones of these pairs link."""
+        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        return written(components(confirmed(written(pairs, "pairs_to_confirm"), docs, shingle_words, percent).unionByName(known)), "groups")
+
+    groups = joined(trial_pairs(members, keyed, groups, percent))
     across = written(pairs_across_groups(members, keyed, groups, docs, shingle_words, percent), "pairs_across_groups")
     # The nearest pairs join most groups, so few of the other pairs need their texts.
-    for choose in (lambda: nearest_pairs(across), lambda: still_apart(across, groups)):
-        pairs = written(choose(), "pairs_to_confirm")
-        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        groups = written(components(confirmed(pairs, docs, shingle_words, percent).unionByName(known)), "groups")
+    groups = joined(nearest_pairs(across))
+    groups = joined(still_apart(across, groups))
     # Only sets with copies or links lead to another document, and only those need a join.
     led = sets.join(groups, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null") \
         .select(*whole, F.coalesce("component", "doc_id").alias("component"))
