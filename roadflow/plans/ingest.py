@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import cleaning, layers
+from roadflow.operators import cleaning, layers, outages
 from roadflow.session import run_dir, written
 from roadflow.sources.tables import read_table
 from roadflow.sources.text_files import read_emission_csv
@@ -72,6 +72,12 @@ def camera_hourly_flow(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.camera_hourly_flow(read_table(spark, root, "camera_counts"))
 
 
+def camera_outages(spark: SparkSession, root: str, min_hours: int = 12) -> DataFrame:
+    """Stretches of at least `min_hours` hours in which a counting device reported nothing usable."""
+    rows = cleaning.distinct_count_rows(read_table(spark, root, "camera_counts"))
+    return outages.camera_outages(cleaning.latest_interval_rows(rows), min_hours)
+
+
 def camera_workbook_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per-workbook counts of repeats, missing names, bad counts, total mismatches and late rows."""
     return cleaning.workbook_quality(read_table(spark, root, "camera_counts"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.operators.modeling import ForestParams
-from roadflow.plans import cameras, models, traffic_tables
+from roadflow.plans import cameras, city_emissions, models, traffic_tables
 from roadflow.sources.tables import read_table
 
 
@@ -62,3 +62,23 @@ def test_results_are_made_anew_when_tables_change(spark, sf0001, scratch):
     tables[2].limit(0).write.mode("append").parquet(f"{scratch}/hourly_congestion.parquet")
     assert models.prediction_input(spark, scratch) is not before
     assert [w[1] for w in models._KEPT].count(scratch) == 1
+
+
+def test_emissions_follow_from_flows_and_factors(spark, sf0001, params):
+    out = city_emissions.city_emissions_from_flows(spark, sf0001, params, params)
+    assert out.count() == models.final_vehicle_flows(spark, sf0001, params, params).count()
+    want = {k: F.col(f"{k}_flow") * F.col("km") * F.col(f"{k}_factor") for k in ("small", "large")}
+    wrong = [F.abs(F.col(f"nox_{k}") - w) > 1e-9 * w for k, w in want.items()]
+    assert out.where(wrong[0] | wrong[1] | (F.abs(F.col("nox_total") - F.col("nox_small") - F.col("nox_large")) > 1e-9)).count() == 0
+    assert out.where("nox_total > 0").count() > 0
+
+
+def test_emission_factors_of_unmeasured_types(spark):
+    key = "road_id long, year int, month int, day int, weekday int, hour int"
+    at = (2021, 3, 1, 0, 5)
+    counts = spark.createDataFrame([(1, *at, 10, 0), (2, *at, 30, 4)], f"{key}, small long, large long")
+    nan = float("nan")
+    emissions = spark.createDataFrame([(1, *at, 40.0, 5.0), (1, *at, 40.0, 5.0), (2, *at, 60.0, 8.0), (2, *at, nan, 8.0)], f"{key}, nox_small double, nox_large double")
+    roads = spark.createDataFrame([(1, "a", 2.0), (2, "b", 1.0), (3, None, 1.0)], "road_id long, road_type string, km double")
+    got = {r.road_type: (r.small_factor, r.large_factor) for r in city_emissions.emission_factors(counts, emissions, roads).collect()}
+    assert got == {"a": (2.0, 13 / 4), "b": (2.0, 2.0), None: (2.0, 13 / 4)}

@@ -10,7 +10,7 @@ from roadflow.functions.projection import project_line, unproject_line
 from roadflow.sources.geojson import parse_coordinates, read_feature_collection, write_features
 from roadflow.sources.geojson_reader import feature_texts
 from roadflow.sources.tables import read_table
-from roadflow.sources.text_files import read_csv_table, write_csv_by_month
+from roadflow.sources.text_files import read_csv_table, read_emission_csv, write_csv_by_month
 
 from helpers import line, roads_df
 
@@ -72,6 +72,27 @@ def test_monthly_csv_round_trip(spark, sf0001, scratch):
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(map(tuple, v.select(*cols).collect()), key=repr)
 
 
+def test_columns_of_each_file_go_by_its_header(spark, scratch):
+    rows = {"a": "road_id,year,month,day,weekday,hour,small,large\n1,2021,3,1,0,5,10,2\n", "b": "large,small,note,hour,weekday,day,month,year,road_id\n3,20,x,6,0,1,3,2021,2\n"}
+    for name, text in rows.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(text)
+    assert sorted(map(tuple, read_csv_table(spark, scratch, "hourly_volume").collect())) == [(1, 2021, 3, 1, 0, 5, 10, 2), (2, 2021, 3, 1, 0, 6, 20, 3)]
+    with open(f"{scratch}/c.csv", "w", encoding="utf-8") as f:
+        f.write(rows["a"].replace("small", "smal"))
+    with pytest.raises(ValueError, match="c.csv has no header line with .*small"):
+        read_csv_table(spark, scratch, "hourly_volume")
+
+
+def test_emission_text_leaves_the_session_as_it_was(spark, scratch):
+    names = ["road_id", "year", "month", "day", "weekday", "hour", "road_name", "nox_small", "nox_large", "nox_total"]
+    with open(f"{scratch}/nox.csv", "w", encoding="gb18030") as f:
+        f.write(",".join(names[::-1]) + "\n3.5,2,1.5,东路,5,0,1,3,2021,7\n")
+    (r,) = read_emission_csv(spark, f"{scratch}/nox.csv").collect()
+    assert (r.road_id, r.road_name, r.nox_small, r.nox_total) == (7, "东路", 1.5, 3.5)
+    assert spark.conf.get("spark.sql.legacy.javaCharsets", "false") == "false"
+
+
 def test_layer_projection_round_trip(spark, sf0001):
     roads = read_table(spark, sf0001, "roads")
     back = roads.select("road_id", "geometry", unproject_line(project_line(F.col("geometry"))).alias("b")).collect()
