@@ -61,6 +61,22 @@ FROM j GROUP BY road_id, year, month, day
 HAVING SUM(CASE WHEN small + 2 * large = 0 AND cong > 1 THEN 1 ELSE 0 END) > 0
 """
 
+CONGESTION_VOLUME_CURVE = """
+WITH c AS (SELECT road_id, year, month, day, weekday, hour, MAX(cong) AS cong
+           FROM (SELECT DISTINCT * FROM hourly_congestion) WHERE cong IS NOT NULL AND NOT isnan(cong)
+           GROUP BY ALL),
+v AS (SELECT road_id, year, month, day, weekday, hour, MIN(small + 2 * large) AS pcu
+      FROM (SELECT DISTINCT * FROM hourly_volume) WHERE small IS NOT NULL AND large IS NOT NULL
+      GROUP BY ALL HAVING COUNT(*) = 1),
+j AS (SELECT * FROM c JOIN v USING (road_id, year, month, day, weekday, hour)),
+t AS (SELECT road_id, CASE road_class WHEN 'rd00' THEN '高速公路' WHEN 'rd01' THEN '国道' WHEN 'rd02' THEN '都市高速环线'
+                                      WHEN 'rd03' THEN '省道' WHEN 'rd04' THEN '县道' WHEN 'rd05' THEN '乡镇道路' ELSE '0' END
+             AS road_type FROM roads)
+SELECT road_type, floor(cong * 2) / 2 AS cong_band, AVG(pcu) AS mean_pcu, COUNT(*) AS rows, COUNT(DISTINCT road_id) AS roads
+FROM j ANTI JOIN (SELECT * FROM j WHERE pcu = 0 AND cong > 1) USING (road_id, year, month, day)
+JOIN t USING (road_id) GROUP BY ALL
+"""
+
 CONGESTION_DATA_GAPS = """
 SELECT road_id, year, month, day,
        CAST(COUNT(DISTINCT CASE WHEN cong IS NOT NULL AND NOT isnan(cong) AND hour BETWEEN 0 AND 23 THEN hour END) AS INTEGER)

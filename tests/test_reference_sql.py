@@ -17,6 +17,7 @@ CASES = {
     "SPLIT_VEHICLE_FLOWS": traffic_tables.split_vehicle_flows,
     "FAULTY_ROAD_DAYS": traffic_tables.faulty_road_days,
     "CONGESTION_DATA_GAPS": traffic_tables.congestion_data_gaps,
+    "CONGESTION_VOLUME_CURVE": traffic_tables.congestion_volume_curve,
     "PERIOD_LABELS": traffic_tables.period_labels,
     "DECODE_ROAD_LABELS": traffic_tables.decode_road_labels,
     "ENCODE_ROAD_FEATURES": traffic_tables.encode_road_features,
