@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import cleaning, layers, outages
+from roadflow.operators.frames import spread
 from roadflow.session import run_dir, written
 from roadflow.sources.tables import read_table
 from roadflow.sources.text_files import read_emission_csv
@@ -26,7 +27,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
 
 def _checked(df: DataFrame) -> DataFrame:
     """The checked rows, written once for the clean table and the quarantine alike."""
-    return written(df, "checked_rows")
+    return spread(written(df, "checked_rows"))
 
 
 def _publish(spark: SparkSession, name: str, clean: DataFrame, quarantine: DataFrame,
