@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.operators.cleaning import Keep, as_planned
 
-def camera_outages(intervals: DataFrame, min_hours: int = 12) -> DataFrame:
+
+def camera_outages(intervals: DataFrame, min_hours: int = 12, keep: Keep = as_planned) -> DataFrame:
     """Outages of at least `min_hours` hours per device, from the current row of each device and interval.
 
     An hour counts if any device has a row in it, so months without data are no
@@ -14,9 +16,11 @@ def camera_outages(intervals: DataFrame, min_hours: int = 12) -> DataFrame:
     neither negative, and not both zero.  An outage runs from one live hour to the
     next, or begins with the device's first row, or lasts to the end of the table
     (`ongoing`).  `silent_hours` are those without any row of the device.
+    `keep` may write the hours of the devices, so that they are worked out once.
     """
     live = F.coalesce((F.col("small_plates") >= 0) & (F.col("large_plates") >= 0) & (F.col("small_plates") + F.col("large_plates") > 0), F.lit(False))
     hours = intervals.groupBy("device_code", F.date_trunc("hour", "analysis_time").cast("timestamp_ntz").alias("at")).agg(F.max(live).alias("live"))
+    hours = keep(hours)
     # At most one row per hour of the calendar.
     known = hours.select("at").distinct().select("at", F.row_number().over(Window.orderBy("at")).alias("k"))
     known = known.withColumn("last", F.max("k").over(Window.partitionBy()))

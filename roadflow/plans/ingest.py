@@ -75,8 +75,8 @@ def camera_hourly_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def camera_outages(spark: SparkSession, root: str, min_hours: int = 12) -> DataFrame:
     """Stretches of at least `min_hours` hours in which a counting device reported nothing usable."""
-    rows = cleaning.distinct_count_rows(read_table(spark, root, "camera_counts"))
-    return outages.camera_outages(cleaning.latest_interval_rows(rows), min_hours)
+    rows = cleaning.current_counts(read_table(spark, root, "camera_counts"))
+    return outages.camera_outages(rows, min_hours, keep=lambda hours: written(hours, "device_hours"))
 
 
 def camera_workbook_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 from datetime import datetime, timedelta
 
+from roadflow.operators.cleaning import current_counts, distinct_count_rows, latest_interval_rows
 from roadflow.operators.outages import camera_outages
+from roadflow.sources.tables import read_table
 
 START = datetime(2021, 3, 27, 20)
 SCHEMA = "device_code string, analysis_time timestamp_ntz, small_plates long, large_plates long"
@@ -51,3 +53,10 @@ def test_outages_equal_a_walk_over_all_hours(spark):
         got = sorted(tuple(r) for r in camera_outages(spark.createDataFrame(rows + rows[:50], SCHEMA), least).collect())
         assert got == walked(rows, least) and got
     assert camera_outages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_current_counts_are_those_of_the_latest_distinct_rows(spark, sf0001):
+    counts = read_table(spark, sf0001, "camera_counts")
+    got = current_counts(counts.unionByName(counts))
+    want = latest_interval_rows(distinct_count_rows(counts)).select(got.columns)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
