@@ -24,21 +24,28 @@ def _to_smallest(edges: DataFrame, smaller: bool) -> DataFrame:
     return out.where("u > v").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has only that one, which has no smaller neighbour itself."""
+    end = lambda node, smaller: F.struct(F.col(node).alias("node"), F.lit(smaller).alias("smaller"))
+    ends = edges.select(F.inline(F.array(end("u", 1), end("v", 0))))
+    return ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.min("smaller").alias("least")) \
+        .where("smaller > 1 or smaller = 1 and least = 0").isEmpty()
+
+
+def components(links: DataFrame, most: int | None = None) -> DataFrame:
     """The smallest node reachable from each linked node: node, component.
 
     `links` has columns u and v, in any order, repeated or not; nodes without a
-    link to another node are not in the result.  Alternating star contractions
+    link to another node are not in the result.  `most` tells how many links there
+    are at most, if that is known.  Alternating star contractions
     end in one star per component after a number of steps that grows with the
-    logarithm of its size; every step is written, and hub nodes are
-    pre-aggregated, so no group of neighbours is collected.
+    logarithm of its size; links that are stars already need none.  Every step
+    is written, and hub nodes are pre-aggregated, so no group of neighbours is
+    collected.
     """
     edges = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v").distinct()
-    edges, before = written(edges, "links"), None
-    while True:
-        sums = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if sums == before or not sums[0]:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
-                .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        before = sums
-        edges = written(_to_smallest(_to_smallest(edges, smaller=False), smaller=True), "links")
+    edges = written(edges, "links", most)
+    while not _are_stars(edges):
+        edges = written(_to_smallest(_to_smallest(edges, smaller=False), smaller=True), "links", edges.count())
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+        .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -177,7 +177,7 @@ def trial_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     The member follows from the key, so a document that shares many keys with a
     group is tried against many of its members, but never more than it has keys.
     """
-    rows = open_keys(grouped(members, groups))
+    rows = open_keys(grouped(members, groups), members.count())
     inside = F.col("component") == F.col("largest")
     chosen = rows.where(inside).groupBy("key").agg(F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("v"))
     return likely(rows.where(~inside).join(chosen, "key").select(F.col("doc_id").alias("u"), "v").distinct(), sets, percent)
@@ -236,12 +236,15 @@ def rare_shingles(texts: DataFrame, shingle_words: int, percent: int) -> DataFra
     return texts.select("doc_id", "component", "text").mapInArrow(rarest, "key long, doc_id long, component long")
 
 
-def open_keys(rows: DataFrame) -> DataFrame:
-    """The rows (key, doc_id, component) of keys with several groups, with the largest group and how many documents are outside it."""
+def open_keys(rows: DataFrame, most: int | None = None) -> DataFrame:
+    """The rows (key, doc_id, component) of keys with several groups, with the largest group and how many documents are outside it.
+
+    `most` is how many rows there are at most, if that is known.
+    """
     sizes = rows.groupBy("key", "component").agg(F.count("*").alias("size"))
     keys = sizes.groupBy("key").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("groups")) \
         .where("groups > 1").select("key", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.size")).alias("outside"))
-    return written(rows.join(keys, "key"), "open_keys")
+    return written(rows.join(keys, "key"), "open_keys", most)
 
 
 def pairs_within_keys(rows: DataFrame, sets: DataFrame, percent: int, table_keys: bool) -> DataFrame:
@@ -270,7 +273,7 @@ def pairs_across_groups(members: DataFrame, sets: DataFrame, groups: DataFrame,
     paired with all others.  The documents of all other keys are paired if they
     share one of their rarest shingles, as any two to be linked do.
     """
-    rows = open_keys(grouped(members, groups))
+    rows = open_keys(grouped(members, groups), members.count())
     found = pairs_within_keys(rows.where(F.col("outside") <= OUTSIDE), sets, percent, table_keys=True)
     crowded = rows.where(F.col("outside") > OUTSIDE).select("doc_id", "component").distinct()
     if not crowded.isEmpty():
@@ -310,7 +313,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
                     yield half.select(["u", "v"]).filter(pa.array(linked))
 
     # Written first, so that no task needs a Python process for the filter and another to compare.
-    texts = written(maybe_listed(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()), "texts_to_compare")
+    texts = written(maybe_listed(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()), "texts_to_compare", docs.count())
     one, two = texts.select(F.col("doc_id").alias("u"), "text"), texts.select(F.col("doc_id").alias("v"), F.col("text").alias("other_text"))
     # First the smaller ids and centres, which recur: rows that repeat a text compress well when they are shuffled again.
     return pairs.join(two, "v").join(one, "u").select("u", "v", "text", "other_text").mapInArrow(compare, "u long, v long")
@@ -334,22 +337,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     whole = ["n_shingles", "sum_hash", "xor_hash"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = written(usable.groupBy(*whole).agg(F.min(F.struct("doc_id", "bands", "parity", "sketch")).alias("first"), F.count("*").alias("copies"))
-                   .select(*whole, "first.*", "copies"), "distinct_sets")
+                   .select(*whole, "first.*", "copies"), "distinct_sets", signed.count())
+    most = sets.count()
     keyed = sets.select("doc_id", F.col("n_shingles").alias("n"), "bands", "parity", "sketch")
     members = written(table_members(keyed), "table_members")
-    central = written(central_pairs(members, keyed, percent), "central_pairs")
-    groups = written(components(confirmed(central, docs, shingle_words, percent)), "central_groups")
+    central = written(central_pairs(members, keyed, percent), "central_pairs", most)
+    groups = written(components(confirmed(central, docs, shingle_words, percent), most), "central_groups", most)
 
-    def joined(pairs: DataFrame) -> DataFrame:
+    def joined(pairs: DataFrame, at_most: int) -> DataFrame:
         """The groups with what the confirmed ones of these pairs link."""
+        pairs = written(pairs, "pairs_to_confirm", at_most)
+        n_pairs = pairs.count()
+        if not n_pairs:
+            return groups
         known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
-        return written(components(confirmed(written(pairs, "pairs_to_confirm"), docs, shingle_words, percent).unionByName(known)), "groups")
+        return written(components(confirmed(pairs, docs, shingle_words, percent).unionByName(known), n_pairs + most), "groups", most)
 
-    groups = joined(trial_pairs(members, keyed, groups, percent))
+    groups = joined(trial_pairs(members, keyed, groups, percent), members.count())
     across = written(pairs_across_groups(members, keyed, groups, docs, shingle_words, percent), "pairs_across_groups")
     # The nearest pairs join most groups, so few of the other pairs need their texts.
-    groups = joined(nearest_pairs(across))
-    groups = joined(still_apart(across, groups))
+    groups = joined(nearest_pairs(across), most)
+    groups = joined(still_apart(across, groups), across.count())
     # Only sets with copies or links lead to another document, and only those need a join.
     led = sets.join(groups, F.col("doc_id") == F.col("node"), "left").where("copies > 1 or component is not null") \
         .select(*whole, F.coalesce("component", "doc_id").alias("component"))
