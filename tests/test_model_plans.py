@@ -1,8 +1,11 @@
 """Model jobs end to end on the smallest table set with a small forest."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
+from roadflow.operators import modeling
 from roadflow.operators.modeling import ForestParams
 from roadflow.plans import cameras, city_emissions, models, traffic_tables
 from roadflow.sources.tables import read_table
@@ -53,6 +56,14 @@ def test_flows_from_camera_counts_alone(spark, sf0001, params):
     assert flows.where(wrong).count() == 0
 
 
+def test_forests_are_fitted_side_by_side(spark, sf0001, monkeypatch):
+    # Neither fit goes on before the other has begun.
+    both, train = threading.Barrier(2, timeout=60), modeling.train
+    monkeypatch.setattr(modeling, "train", lambda *a: both.wait() >= 0 and train(*a))
+    small = ForestParams(num_trees=2, max_depth=2)
+    assert models.final_vehicle_flows(spark, sf0001, small, small).count() == models.prediction_input(spark, sf0001).count()
+
+
 def test_results_are_made_anew_when_tables_change(spark, sf0001, scratch):
     tables = [read_table(spark, sf0001, t) for t in ("roads", "hourly_volume", "hourly_congestion")]
     for name, table in zip(("roads", "hourly_volume", "hourly_congestion"), tables):
