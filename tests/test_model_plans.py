@@ -5,7 +5,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import modeling
+from roadflow.operators import modeling, traffic
 from roadflow.operators.modeling import ForestParams
 from roadflow.plans import cameras, city_emissions, models, traffic_tables
 from roadflow.sources.tables import read_table
@@ -84,6 +84,15 @@ def test_emissions_follow_from_flows_and_factors(spark, sf0001, params):
     assert out.where("nox_total > 0").count() > 0
 
 
+def test_emissions_build_the_training_table_once(spark, sf0001, monkeypatch):
+    built, table = [], traffic.training_table
+    monkeypatch.setattr(traffic, "training_table", lambda *a: built.append(1) or table(*a))
+    monkeypatch.setattr(models, "_KEPT", {})
+    small = ForestParams(num_trees=2, max_depth=2)
+    city_emissions.city_emissions_from_flows(spark, sf0001, small, small)
+    assert built == [1]
+
+
 def test_emission_factors_of_unmeasured_types(spark):
     key = "road_id long, year int, month int, day int, weekday int, hour int"
     at = (2021, 3, 1, 0, 5)
