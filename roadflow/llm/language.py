@@ -28,10 +28,12 @@ SAMPLE_BYTES, LANGUAGE_BYTES, LEAST_BYTES = 1 << 17, 1 << 14, 1 << 11
 #: Bytes taken from one sample document, so that the sample holds many documents.
 EXCERPT_BYTES = 512
 PIECE = 256
+#: Text judged at once; working on it takes several times as much memory, which a Python worker keeps.
+SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 PAD, STRANGE, SPACE = 0, 1, 2  # codes of padding, of bytes that no sample has, and of blanks
-BREAK = 1 << 30
+BREAK = 1 << 15  # above every state, as an automaton has fewer than two states for each of at most LANGUAGE_BYTES
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -73,11 +75,14 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
 
 
 def parsing_table(codes: list[int], width: int) -> np.ndarray:
-    """The automaton with a move for every byte: where a phrase can't go on, BREAK and the first state of the next one."""
+    """The automaton with a move for every byte: where a phrase can't go on, BREAK and the first state of the next one.
+
+    Every task holds the tables of all languages, so a move takes two bytes.
+    """
     table = suffix_automaton(codes, width)
     table = np.where(table > 0, table, table[0] | BREAK)
     table[:, PAD] = np.arange(len(table))
-    return np.ascontiguousarray(table).ravel()
+    return table.astype(np.uint16).ravel()
 
 
 @dataclass
@@ -96,17 +101,17 @@ class LanguageModel:
         ends = np.minimum(starts + PIECE, offsets[rows + 1])
         codes = np.concatenate([self.byte_codes[data], np.zeros(PIECE, np.uint8)])
         out = np.zeros((len(lengths), len(self.languages)))
-        for at in range(0, len(rows), 8192):  # bounds the matrix of pieces
-            part = slice(at, at + 8192)
+        for at in range(0, len(rows), 4096):  # bounds the matrix of pieces
+            part = slice(at, at + 4096)
             steps = codes[starts[part, None] + np.arange(PIECE)]
             steps[np.arange(PIECE) >= (ends - starts)[part, None]] = PAD
             steps = np.ascontiguousarray(steps.T)
             for k, table in enumerate(self.tables):
                 state, count = np.zeros(steps.shape[1], np.int32), np.ones(steps.shape[1], np.int32)
                 for c in steps:
-                    state = table[state * self.width + c]
-                    count += state >> 30
-                    state &= BREAK - 1
+                    move = table[state * self.width + c]
+                    count += move >= BREAK
+                    np.bitwise_and(move, BREAK - 1, out=state)
                 out[:, k] += np.bincount(rows[part], count, minlength=len(lengths))
         return out
 
@@ -171,7 +176,7 @@ def identifier(spark: SparkSession, model: LanguageModel) -> Callable[[str], Col
         m = shared.value
         names = np.array([*m.languages, UNDETERMINED], dtype=object)
         out = []
-        for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text"):
+        for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text", SLICE_BYTES):
             data, offsets = fold(*utf8(part["text"]))
             in_rows = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[offsets])
             known = in_rows(data != 32) > 0

@@ -90,6 +90,13 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
             assert bool(state) == (word in inside)
 
 
+def test_language_tables_take_two_bytes_a_move():
+    # No text of this length has an automaton with more states.
+    table = language.parsing_table([3] + [4] * (language.LANGUAGE_BYTES - 2) + [5], 6)
+    assert table.itemsize == 2
+    assert (table & (language.BREAK - 1)).max() < len(table) // 6 <= language.BREAK
+
+
 def test_language_model_beats_word_frequencies_on_unseen_documents(spark, sf001):
     r = language_model.document_scores(spark, sf001).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert r[0] > r[1] + 0.05 * abs(r[1])
